@@ -93,3 +93,4 @@ def strictly_inside_edges(lon: Column, lat: Column, edges: Column) -> Column:
 
     n_cross = F.size(F.filter(edges, crosses))
     return F.coalesce(~F.exists(edges, on_edge) & ((n_cross % 2) == 1), F.lit(False))
+

@@ -5,7 +5,7 @@ from tripstream.operators.lines import accepted_trips, classify_lines, line_reje
 from tripstream.operators.quality import file_quality
 from tripstream.operators.lateness import flag_late, late_rows, late_rows_per_window, watermark_before
 from tripstream.operators.windows import window_counts
-from tripstream.operators.zones import ZoneSet, assign_zone, assign_zone_grid, assign_zone_literal, zone_catalog
+from tripstream.operators.zones import ZoneGrid, ZoneSet, assign_zone, cell_table, zone_catalog
 from tripstream.operators.trends import dense_pairs, pair_counts, trend_report, trend_rows, trend_rows_lag
 from tripstream.operators.actions import action_hourly_count, action_rejects, actions_typed
 from tripstream.operators.words import word_count
@@ -26,8 +26,8 @@ __all__ = [
     "window_counts",
     "ZoneSet",
     "assign_zone",
-    "assign_zone_grid",
-    "assign_zone_literal",
+    "ZoneGrid",
+    "cell_table",
     "zone_catalog",
     "dense_pairs",
     "pair_counts",

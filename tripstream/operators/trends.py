@@ -120,9 +120,10 @@ def trend_report(
 def trend_rows(pairs: DataFrame, min_count: int = MIN_COUNT, min_ratio: int = MIN_RATIO, others: str = OTHERS) -> DataFrame:
     """Alert table from sparse pairs: ``window_start, window_end, zone_id,
     cur, prev, ratio`` for trend rows of real zones."""
-    return pairs.where(
-        (F.col("zone_id") != others) & is_trend(F.col("cur"), F.col("prev"), min_count, min_ratio)
-    ).select(
+    # One expression over keys and counts, so the zone test is not pushed
+    # below the aggregation (where it would assign zones a second time).
+    keep = F.when(F.col("zone_id") != others, is_trend(F.col("cur"), F.col("prev"), min_count, min_ratio))
+    return pairs.where(F.coalesce(keep, F.lit(False))).select(
         "window_start",
         "window_end",
         "zone_id",
@@ -148,14 +149,15 @@ def trend_rows_lag(
     prev_start = F.lag("window_start").over(by_zone)
     prev_count = F.lag("count").over(by_zone)
     adjacent = prev_start == F.col("window_start") - F.expr(f"INTERVAL {width_minutes} minutes")
-    withprev = counts.where(F.col("zone_id") != others).select(
+    withprev = counts.select(
         "window_start",
         "window_end",
         "zone_id",
         F.col("count").alias("cur"),
         F.when(adjacent, prev_count).otherwise(F.lit(0)).alias("prev"),
     )
-    return withprev.where(is_trend(F.col("cur"), F.col("prev"), min_count, min_ratio)).select(
+    keep = F.when(F.col("zone_id") != others, is_trend(F.col("cur"), F.col("prev"), min_count, min_ratio))
+    return withprev.where(F.coalesce(keep, F.lit(False))).select(
         "window_start",
         "window_end",
         "zone_id",

@@ -9,20 +9,19 @@ Two membership rules:
 Where several zones match, the lowest ``priority`` wins, ties going to the
 lowest ``zone_id``.
 
-Two physical strategies, chosen by a checked size:
-
-* literal - when the zone table has at most ``MAX_LITERAL_ZONES`` rows, its
-  rows are collected once and turned into one ``CASE WHEN`` chain in priority
-  order, each branch guarded by the zone's box.  Assignment is then a
-  projection: no join, no shuffle, whole-stage code generation, and a hot
-  coordinate costs nothing extra.
-* grid - for larger zone tables, each zone's box is cut into grid cells; the
-  cell table holds, per cell, the candidate zones in priority order.  Points
-  compute their cell and equi-join the cell table (one match per point, so no
-  row is duplicated and nothing has to be regrouped), then the first
-  candidate that passes the exact test wins.  Adaptive execution broadcasts
-  the cell table when it is small at run time and splits skewed cells
-  otherwise.
+Assignment is a grid-cell equi-join.  Each zone's box is cut into square
+cells of ``cell_size`` degrees; the cell table holds, per cell, the zones
+whose box touches it, in win order.  A point computes its cell
+``(floor(lon / cell_size), floor(lat / cell_size))`` and joins the cell table
+on it - one match per point, so no row is duplicated and nothing has to be
+regrouped afterwards.  The exact test then runs on the candidates of that one
+cell only.  It is written out for the largest number of candidates in any cell
+and the largest number of corners, reading the candidates' edges from columns,
+so it is a short chain of arithmetic that stays in whole-stage code generation
+whatever the number of zones.  The cell table is counted first and broadcast
+when it is below ``BROADCAST_CELLS`` rows; a hot coordinate (one taxi stand
+taking a tenth of the drop-offs) then costs nothing extra.  Larger cell
+tables are joined by shuffle, where adaptive execution splits skewed cells.
 """
 
 from __future__ import annotations
@@ -32,15 +31,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstream.functions.geometry import in_box, ring_edges, strictly_inside_edges
-
-#: Zone rows that may be collected to build literal expressions.
+#: Zone rows that may be collected for the zone list and display names.
 MAX_LITERAL_ZONES = 1000
 
+#: Side of a grid cell in degrees.
+CELL_SIZE = 0.005
+
+#: Largest cell table sent to every task.
+BROADCAST_CELLS = 2_000_000
+
 #: Zone id given to points in no polygon.
 OTHERS = "others"
 
-
 def zone_catalog(zones: DataFrame) -> DataFrame:
     """Each zone's box and closed edge list, from its ordered corners."""
     corners = F.col("corners")
@@ -64,30 +66,179 @@ def zone_catalog(zones: DataFrame) -> DataFrame:
     )
 
 
+def cell_table(catalog: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+    """Per grid cell ``(cx, cy)``: ``candidates``, the zones whose box touches
+    the cell, in win order (priority, zone_id).
+
+    Every point of a zone's box lies in one of the listed cells, because
+    ``floor(v / cell_size)`` is monotone in ``v``.
+    """
+    cs = F.lit(cell_size)
+    cells = catalog.select(
+        "*", F.explode(F.sequence(F.floor(F.col("x0") / cs), F.floor(F.col("x1") / cs))).alias("cx")
+    ).select(
+        "*", F.explode(F.sequence(F.floor(F.col("y0") / cs), F.floor(F.col("y1") / cs))).alias("cy")
+    )
+    cand = F.struct("priority", "zone_id", "x0", "x1", "y0", "y1", "edges")
+    return cells.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(cand)).alias("candidates"))
+
+
+#: Per-edge constants carried in the flat cell table, as SQL over an edge
+#: struct ``e``: start point, end latitude, direction and the edge's extent.
+_EDGE_TERMS = {
+    "ax": "e.ax",
+    "ay": "e.ay",
+    "by": "e.by",
+    "dx": "e.bx - e.ax",
+    "dy": "e.by - e.ay",
+    "lox": "least(e.ax, e.bx)",
+    "hix": "greatest(e.ax, e.bx)",
+    "loy": "least(e.ay, e.by)",
+    "hiy": "greatest(e.ay, e.by)",
+}
+
+
+def _name(k: int, term: str, j: int | None = None) -> str:
+    return f"__k{k}_{term}" if j is None else f"__k{k}_e{j}_{term}"
+
+
+def _inside_sql(lon: str, lat: str, k: int, max_edges: int) -> str:
+    """Strict interior test of candidate slot ``k`` from its flat edge
+    columns, as SQL (the rule is described in
+    :mod:`tripstream.functions.geometry`); missing edges are null and count
+    as no edge."""
+    on_edges, crossings = [], []
+    for j in range(max_edges):
+        t = {term: _name(k, term, j) for term in _EDGE_TERMS}
+        c = f"({t['dx']} * ({lat} - {t['ay']}) - ({lon} - {t['ax']}) * {t['dy']})"
+        on_edges.append(
+            f"coalesce({c} = 0 AND {lon} >= {t['lox']} AND {lon} <= {t['hix']}"
+            f" AND {lat} >= {t['loy']} AND {lat} <= {t['hiy']}, false)"
+        )
+        crossings.append(
+            f"CASE WHEN coalesce(({t['ay']} > {lat}) <> ({t['by']} > {lat})"
+            f" AND (CASE WHEN {t['dy']} > 0 THEN {c} > 0 ELSE {c} < 0 END), false) THEN 1 ELSE 0 END"
+        )
+    return f"(NOT ({' OR '.join(on_edges)}) AND ({' + '.join(crossings)}) % 2 = 1)"
+
+
+@dataclass(frozen=True)
+class ZoneGrid:
+    """A zone table prepared for assignment: the cell table, flattened to one
+    column per candidate slot and edge term, and the bounds of that layout
+    (checked with one small aggregation of the cell table)."""
+
+    cells: DataFrame
+    n_cells: int
+    max_candidates: int
+    max_corners: int
+    cell_size: float
+
+    @classmethod
+    def build(cls, zones: DataFrame, cell_size: float = CELL_SIZE) -> ZoneGrid:
+        cells = cell_table(zone_catalog(zones), cell_size)
+        stats = cells.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(F.size("candidates")).alias("slots"),
+            F.max(
+                F.aggregate("candidates", F.lit(0), lambda acc, z: F.greatest(acc, F.size(z["edges"])))
+            ).alias("corners"),
+        ).first()
+        n, slots, corners = int(stats["n"]), int(stats["slots"] or 0), int(stats["corners"] or 0)
+        flat = ["cx AS __cx", "cy AS __cy"]
+        for k in range(slots):
+            z = f"get(candidates, {k})"
+            flat.append(f"{z}.zone_id AS {_name(k, 'zone')}")
+            flat += [f"{z}.{f} AS {_name(k, f)}" for f in ("x0", "x1", "y0", "y1")]
+            for j in range(corners):
+                edge = f"get({z}.edges, {j})"
+                flat += [
+                    f"{sql.replace('e.', edge + '.')} AS {_name(k, term, j)}" for term, sql in _EDGE_TERMS.items()
+                ]
+        return cls(cells.selectExpr(*flat), n, slots, corners, cell_size)
+
+    @property
+    def _flat_names(self) -> list[str]:
+        return [c for c in self.cells.columns if c not in ("__cx", "__cy")]
+
+    def _joined(self, df: DataFrame, lon: str, lat: str) -> DataFrame:
+        cs = F.lit(self.cell_size)
+        keyed = df.withColumn("__cx", F.floor(F.col(lon) / cs)).withColumn("__cy", F.floor(F.col(lat) / cs))
+        cells = F.broadcast(self.cells) if self.n_cells <= BROADCAST_CELLS else self.cells
+        return keyed.join(cells, ["__cx", "__cy"], "left")
+
+    def zone_expr(self, rule: str, lon: str, lat: str, others: str = OTHERS) -> Column:
+        """The zone of a joined row, by the ``box`` or ``polygon`` rule."""
+        lon, lat = f"`{lon}`", f"`{lat}`"
+        branches = []
+        for k in range(self.max_candidates):
+            test = (
+                f"{lon} >= {_name(k, 'x0')} AND {lon} <= {_name(k, 'x1')}"
+                f" AND {lat} >= {_name(k, 'y0')} AND {lat} <= {_name(k, 'y1')}"
+            )
+            if rule != "box":
+                test = f"{test} AND {_inside_sql(lon, lat, k, self.max_corners)}"
+            branches.append(f"WHEN coalesce({test}, false) THEN {_name(k, 'zone')}")
+        default = "CAST(NULL AS STRING)" if rule == "box" else "'" + others.replace("'", "''") + "'"
+        if not branches:
+            return F.expr(default)
+        return F.expr(f"CASE {' '.join(branches)} ELSE {default} END")
+
+    def assign(
+        self,
+        df: DataFrame,
+        rule: str,
+        lon: str = "dropoff_lon",
+        lat: str = "dropoff_lat",
+        out: str = "zone_id",
+        others: str = OTHERS,
+    ) -> DataFrame:
+        """Add ``out`` by the ``box`` rule (null when none) or the ``polygon``
+        rule (``others`` when none)."""
+        joined = self._joined(df, lon, lat)
+        zoned = joined.withColumn(out, self.zone_expr(rule, lon, lat, others))
+        return zoned.drop("__cx", "__cy", *self._flat_names)
+
+    def assign_both(
+        self, df: DataFrame, lon: str = "dropoff_lon", lat: str = "dropoff_lat", others: str = OTHERS
+    ) -> DataFrame:
+        """Add ``box_zone`` and ``polygon_zone`` through one join."""
+        joined = self._joined(df, lon, lat)
+        zoned = joined.select(
+            "*",
+            self.zone_expr("box", lon, lat).alias("box_zone"),
+            self.zone_expr("polygon", lon, lat, others).alias("polygon_zone"),
+        )
+        return zoned.drop("__cx", "__cy", *self._flat_names)
+
+
+def assign_zone(
+    df: DataFrame,
+    zones: DataFrame,
+    rule: str,
+    lon: str = "dropoff_lon",
+    lat: str = "dropoff_lat",
+    out: str = "zone_id",
+    cell_size: float = CELL_SIZE,
+) -> DataFrame:
+    """Add ``out``, the zone of each point by the ``box`` or ``polygon`` rule."""
+    return ZoneGrid.build(zones, cell_size).assign(df, rule, lon, lat, out)
+
+
 @dataclass(frozen=True)
 class Zone:
     zone_id: str
     display: str | None
     priority: int
-    corners: tuple[tuple[float, float], ...]
-
-    @property
-    def box(self) -> tuple[float, float, float, float]:
-        xs = [c[0] for c in self.corners]
-        ys = [c[1] for c in self.corners]
-        return min(xs), max(xs), min(ys), max(ys)
 
 
 class TooManyZones(ValueError):
-    """The zone table exceeds the size allowed for literal expressions."""
+    """The zone table exceeds the size allowed to be collected."""
 
 
 class ZoneSet:
-    """A zone table small enough to become literal expressions.
-
-    Built by :meth:`load`, which counts the table first and refuses one larger
-    than ``limit``; zones are kept in win order (priority, zone_id).
-    """
+    """The list of zones (ids, display names, priorities), collected once
+    after a size check; reports that list every zone use it."""
 
     def __init__(self, zones: list[Zone]):
         self.zones = sorted(zones, key=lambda z: (z.priority, z.zone_id))
@@ -96,162 +247,17 @@ class ZoneSet:
     def load(cls, zones: DataFrame, limit: int = MAX_LITERAL_ZONES) -> ZoneSet:
         n = zones.count()
         if n > limit:
-            raise TooManyZones(f"{n} zones exceed the literal limit of {limit}")
-        rows = zones.select("zone_id", "display", "priority", "corners").collect()
-        return cls(
-            [
-                Zone(
-                    r["zone_id"],
-                    r["display"],
-                    r["priority"],
-                    tuple((c["lon"], c["lat"]) for c in r["corners"] if c is not None),
-                )
-                for r in rows
-            ]
-        )
+            raise TooManyZones(f"{n} zones exceed the limit of {limit}")
+        rows = zones.select("zone_id", "display", "priority").collect()
+        return cls([Zone(r["zone_id"], r["display"], r["priority"]) for r in rows])
 
     @property
     def zone_ids(self) -> list[str]:
         return sorted(z.zone_id for z in self.zones)
 
-    def _literal_zones(self) -> Column:
-        """The zones in win order as one constant
-        ``array<struct<zone_id, edges array<struct<ax,ay,bx,by>>>>``."""
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(z.zone_id).alias("zone_id"),
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(ax).alias("ax"),
-                                F.lit(ay).alias("ay"),
-                                F.lit(bx).alias("bx"),
-                                F.lit(by).alias("by"),
-                            )
-                            for ax, ay, bx, by in ring_edges(z.corners)
-                        ]
-                    ).alias("edges"),
-                )
-                for z in self.zones
-            ]
-        )
-
-    def box_candidates(self, lon: Column, lat: Column) -> Column:
-        """Positions (in win order) of the zones whose box holds the point.
-
-        One short comparison chain per zone, compiled into the stage; the
-        array is empty for null coordinates.
-        """
-        return F.array_compact(
-            F.array(*[F.when(in_box(lon, lat, *z.box), F.lit(i)) for i, z in enumerate(self.zones)])
-        )
-
-    def box_zone(self, lon: Column, lat: Column) -> Column:
-        """Zone whose box holds the point, edges included; null if none."""
-        if not self.zones:
-            return F.lit(None).cast("string")
-        ids = F.array(*[F.lit(z.zone_id) for z in self.zones])
-        return F.get(ids, F.get(self.box_candidates(lon, lat), 0))
-
-    def polygon_zone(self, lon: Column, lat: Column, others: str = OTHERS) -> Column:
-        """Zone whose polygon strictly holds the point; ``others`` if none.
-
-        Only the box candidates (usually none or one or two) get the exact
-        edge test, so the per-row work stays small however many zones there
-        are, and the generated code stays small enough to compile.
-        """
-        if not self.zones:
-            return F.lit(others)
-        table = self._literal_zones()
-        hits = F.filter(
-            self.box_candidates(lon, lat),
-            lambda i: strictly_inside_edges(lon, lat, F.get(table, i)["edges"]),
-        )
-        return F.coalesce(F.get(table, F.get(hits, 0))["zone_id"], F.lit(others))
-
     def display_of(self, zone_id: Column) -> Column:
         """Display name of a zone, the id when the zone has none."""
         pairs = []
         for z in self.zones:
             pairs += [F.lit(z.zone_id), F.lit(z.display if z.display is not None else z.zone_id)]
         return F.coalesce(F.create_map(*pairs)[zone_id], zone_id) if pairs else zone_id
-
-    def edges_of(self, zone_id: str):
-        return ring_edges(next(z.corners for z in self.zones if z.zone_id == zone_id))
-
-
-def assign_zone_literal(
-    df: DataFrame, zones: ZoneSet, rule: str, lon: str = "dropoff_lon", lat: str = "dropoff_lat"
-) -> DataFrame:
-    """Add ``zone_id`` by the ``box`` or ``polygon`` rule as one projection."""
-    lon_c, lat_c = F.col(lon), F.col(lat)
-    zone = zones.box_zone(lon_c, lat_c) if rule == "box" else zones.polygon_zone(lon_c, lat_c)
-    return df.withColumn("zone_id", zone)
-
-
-def cell_table(catalog: DataFrame, cell_size: float) -> DataFrame:
-    """Per grid cell: candidate zones overlapping it, in win order.
-
-    ``cx = floor(lon / cell_size)``, ``cy = floor(lat / cell_size)``; a zone
-    is listed in every cell its box touches, so any point in its box finds it.
-    """
-    cs = F.lit(cell_size)
-    cells = catalog.select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("x0") / cs), F.floor(F.col("x1") / cs))
-        ).alias("cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("y0") / cs), F.floor(F.col("y1") / cs))).alias("cy"),
-    )
-    cand = F.struct("priority", "zone_id", "x0", "x1", "y0", "y1", "edges")
-    return cells.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(cand)).alias("candidates"))
-
-
-def assign_zone_grid(
-    df: DataFrame,
-    catalog: DataFrame,
-    rule: str,
-    cell_size: float = 0.01,
-    lon: str = "dropoff_lon",
-    lat: str = "dropoff_lat",
-    others: str = OTHERS,
-) -> DataFrame:
-    """Add ``zone_id`` through a grid-cell equi-join with the zone catalog."""
-    cs = F.lit(cell_size)
-    lon_c, lat_c = F.col(lon), F.col(lat)
-    keyed = df.withColumn("cx", F.floor(lon_c / cs)).withColumn("cy", F.floor(lat_c / cs))
-    joined = keyed.join(cell_table(catalog, cell_size), ["cx", "cy"], "left")
-
-    def box_ok(z):
-        return (lon_c >= z["x0"]) & (lon_c <= z["x1"]) & (lat_c >= z["y0"]) & (lat_c <= z["y1"])
-
-    if rule == "box":
-        test = box_ok
-    else:
-
-        def test(z):
-            return box_ok(z) & strictly_inside_edges(lon_c, lat_c, z["edges"])
-
-    first = F.get(F.filter(F.coalesce("candidates", F.array()), test), 0)["zone_id"]
-    zone = first if rule == "box" else F.coalesce(first, F.lit(others))
-    return joined.withColumn("zone_id", zone).drop("cx", "cy", "candidates")
-
-
-def assign_zone(
-    df: DataFrame,
-    zones_df: DataFrame,
-    rule: str,
-    lon: str = "dropoff_lon",
-    lat: str = "dropoff_lat",
-    limit: int = MAX_LITERAL_ZONES,
-) -> DataFrame:
-    """Add ``zone_id``: literal expressions for a small zone table, the grid
-    join beyond ``limit`` zones."""
-    try:
-        zones = ZoneSet.load(zones_df, limit)
-    except TooManyZones:
-        return assign_zone_grid(df, zone_catalog(zones_df), rule, lon=lon, lat=lat)
-    return assign_zone_literal(df, zones, rule, lon, lat)

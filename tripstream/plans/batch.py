@@ -26,6 +26,14 @@ def _zone_set(spark: SparkSession, base: str) -> zones.ZoneSet:
     return zones.ZoneSet.load(read_table(spark, base, "zones"))
 
 
+def _zone_grid(spark: SparkSession, base: str) -> zones.ZoneGrid:
+    return zones.ZoneGrid.build(read_table(spark, base, "zones"))
+
+
+def _zoned(spark: SparkSession, base: str, rule: str) -> DataFrame:
+    return _zone_grid(spark, base).assign(_dropoffs(spark, base), rule)
+
+
 def _dropoffs(spark: SparkSession, base: str) -> DataFrame:
     return dropoffs.trip_dropoffs(_records(spark, base))
 
@@ -109,20 +117,20 @@ def zone_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_zone_box(spark: SparkSession, base: str) -> DataFrame:
     """Each record's drop-off point with its zone by bounding box (or null)."""
-    zoned = zones.assign_zone_literal(_dropoffs(spark, base), _zone_set(spark, base), "box")
+    zoned = _zoned(spark, base, "box")
     return zoned.select("file_name", "dropoff_ts", "dropoff_lon", "dropoff_lat", "zone_id")
 
 
 def trip_zone_polygon(spark: SparkSession, base: str) -> DataFrame:
     """Each record's drop-off point with its zone by strict polygon interior,
     ``others`` when none."""
-    zoned = zones.assign_zone_literal(_dropoffs(spark, base), _zone_set(spark, base), "polygon")
+    zoned = _zoned(spark, base, "polygon")
     return zoned.select("file_name", "dropoff_ts", "dropoff_lon", "dropoff_lat", "zone_id")
 
 
 def zone_hourly_box_count(spark: SparkSession, base: str) -> DataFrame:
     """Drop-offs per hour and zone by bounding box, with the output line."""
-    zoned = zones.assign_zone_literal(_dropoffs(spark, base), _zone_set(spark, base), "box")
+    zoned = _zoned(spark, base, "box")
     counts = windows.window_counts(zoned.where(F.col("zone_id").isNotNull()), "dropoff_ts", "1 hour", ["zone_id"])
     return counts.withColumn("line", F.format_string("(%s, %d)", F.col("zone_id"), F.col("count")))
 
@@ -134,14 +142,8 @@ def write_zone_hourly_box_count(spark: SparkSession, base: str, output: str) ->
 
 def zone_box_vs_polygon_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Per hour and zone: drop-offs counted by box and by polygon interior."""
-    zs = _zone_set(spark, base)
     d = _dropoffs(spark, base).where(F.col("dropoff_ts").isNotNull())
-    lon, lat = F.col("dropoff_lon"), F.col("dropoff_lat")
-    both = d.select(
-        "dropoff_ts",
-        zs.box_zone(lon, lat).alias("box_zone"),
-        zs.polygon_zone(lon, lat).alias("poly_zone"),
-    )
+    both = _zone_grid(spark, base).assign_both(d)
     # One row per (point, rule) that names a zone; 'others' is not a zone here.
     tagged = both.select(
         "dropoff_ts",
@@ -149,7 +151,7 @@ def zone_box_vs_polygon_hourly(spark: SparkSession, base: str) -> DataFrame:
             F.array(
                 F.struct(F.col("box_zone").alias("zone_id"), F.lit(1).alias("b"), F.lit(0).alias("p")),
                 F.struct(
-                    F.when(F.col("poly_zone") != zones.OTHERS, F.col("poly_zone")).alias("zone_id"),
+                    F.when(F.col("polygon_zone") != zones.OTHERS, F.col("polygon_zone")).alias("zone_id"),
                     F.lit(0).alias("b"),
                     F.lit(1).alias("p"),
                 ),
@@ -170,7 +172,7 @@ def zone_box_vs_polygon_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_10min_polygon_count(spark: SparkSession, base: str) -> DataFrame:
     """Drop-offs per ten-minute window and polygon zone, ``others`` included."""
-    zoned = zones.assign_zone_literal(_dropoffs(spark, base), _zone_set(spark, base), "polygon")
+    zoned = _zoned(spark, base, "polygon")
     counts = windows.window_counts(zoned, "dropoff_ts", "10 minutes", ["zone_id"])
     return windows.with_epoch(counts).select("window_start", "window_end", "time", "zone_id", "count")
 
@@ -179,15 +181,15 @@ def zone_10min_polygon_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _polygon_pairs(spark: SparkSession, base: str):
-    zs = _zone_set(spark, base)
-    zoned = zones.assign_zone_literal(_dropoffs(spark, base), zs, "polygon")
-    return zs, trends.pair_counts(zoned.select("dropoff_ts", "zone_id"))
+    zoned = _zoned(spark, base, "polygon")
+    return trends.pair_counts(zoned.select("dropoff_ts", "zone_id"))
 
 
 def trending_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Per present ten-minute window and zone: arrivals now and before, trend
     flag, output line and alert message."""
-    zs, pairs = _polygon_pairs(spark, base)
+    zs = _zone_set(spark, base)
+    pairs = _polygon_pairs(spark, base)
     return trends.trend_report(trends.dense_pairs(pairs, zs.zone_ids), zs)
 
 
@@ -203,8 +205,7 @@ def write_trending_arrivals(spark: SparkSession, base: str, output: str) -> None
 
 def trend_rows(spark: SparkSession, base: str) -> DataFrame:
     """Zone and ten-minute windows whose arrivals at least doubled and reached ten."""
-    _, pairs = _polygon_pairs(spark, base)
-    return trends.trend_rows(pairs)
+    return trends.trend_rows(_polygon_pairs(spark, base))
 
 
 def trend_rows_by_lag(spark: SparkSession, base: str) -> DataFrame:
