@@ -30,7 +30,8 @@ def trip_record_stream(
 ) -> DataFrame:
     """Split feed records (22 text fields, ``file_name``, ``arrived_at``)
     landed as files under ``path``."""
-    return _stream(spark, TRIP_RECORD_SCHEMA, max_files).format(fmt).load(path)
+    stream = _stream(spark, TRIP_RECORD_SCHEMA, max_files).format(fmt).load(path)
+    return stream.select(*TRIP_RECORD_SCHEMA.fieldNames())
 
 
 def _csv_options(reader):
@@ -93,11 +94,11 @@ def action_log_stream(
     spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Action log rows ``(action, time)`` landed as files."""
-    return _stream(spark, ACTION_LOG_SCHEMA, max_files).format(fmt).load(path)
+    return _stream(spark, ACTION_LOG_SCHEMA, max_files).format(fmt).load(path).select("action", "time")
 
 
 def text_line_stream(
     spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Free text lines ``(value)`` landed as files."""
-    return _stream(spark, TEXT_LINE_SCHEMA, max_files).format(fmt).load(path)
+    return _stream(spark, TEXT_LINE_SCHEMA, max_files).format(fmt).load(path).select("value")
