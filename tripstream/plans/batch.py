@@ -251,3 +251,78 @@ def hourly_counts_ts(records: DataFrame) -> DataFrame:
 def merge_hourly_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Existing hourly counts with a new batch added in."""
     return upsert.merge_window_counts(existing, batch)
+
+
+# --- SQL statements of the results -------------------------------------------------
+#
+# DuckDB SQL over the tables registered as views under their names, stating
+# what some of the jobs above return.  The tests run them beside the jobs.
+
+#: Typed drop-off of every record (as ``trip_dropoffs``).
+TRIP_DROPOFFS_SQL = r"""
+WITH t AS (
+  SELECT file_name, col_1, col_4,
+         CASE WHEN col_1 = 'yellow' THEN col_11 WHEN col_1 = 'green' THEN col_9 END AS lon_text,
+         CASE WHEN col_1 = 'yellow' THEN col_12 WHEN col_1 = 'green' THEN col_10 END AS lat_text
+  FROM trip_records
+), s AS (
+  SELECT *,
+         regexp_replace(lon_text, '^\s+|\s+$', '', 'g') AS lon_s,
+         regexp_replace(lat_text, '^\s+|\s+$', '', 'g') AS lat_s
+  FROM t
+)
+SELECT file_name,
+       col_1 AS kind,
+       CASE WHEN regexp_full_match(col_4, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+            THEN try_strptime(regexp_replace(col_4, '^(.{10})T', '\1 '), '%Y-%m-%d %H:%M:%S') END AS dropoff_ts,
+       CASE WHEN regexp_full_match(lon_s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(lon_s AS DOUBLE) END AS dropoff_lon,
+       CASE WHEN regexp_full_match(lat_s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(lat_s AS DOUBLE) END AS dropoff_lat
+FROM s
+"""
+
+#: Records per one-hour drop-off window, bounds as text (as ``trip_hourly_count``).
+TRIP_HOURLY_COUNT_SQL = f"""
+WITH d AS ({TRIP_DROPOFFS_SQL})
+SELECT strftime(date_trunc('hour', dropoff_ts), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(date_trunc('hour', dropoff_ts) + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS window_end,
+       count(*) AS count
+FROM d WHERE dropoff_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+#: Records per one-hour drop-off window and raw kind (as ``trip_hourly_by_kind``).
+TRIP_HOURLY_BY_KIND_SQL = f"""
+WITH d AS ({TRIP_DROPOFFS_SQL})
+SELECT date_trunc('hour', dropoff_ts) AS window_start,
+       date_trunc('hour', dropoff_ts) + INTERVAL 1 HOUR AS window_end,
+       kind,
+       count(*) AS count
+FROM d WHERE dropoff_ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+#: Action log rows with their event time, headers skipped (as ``action_log_typed``).
+ACTION_LOG_TYPED_SQL = """
+SELECT action, time,
+       CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(time) AS TIMESTAMP) AS event_ts
+FROM action_log
+WHERE NOT coalesce(action = 'Action' AND time IS NULL, false)
+"""
+
+#: Action log rows per action and hour (as ``action_hourly_count``).
+ACTION_HOURLY_COUNT_SQL = f"""
+WITH a AS ({ACTION_LOG_TYPED_SQL})
+SELECT action,
+       date_trunc('hour', event_ts) AS window_start,
+       date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS count
+FROM a WHERE event_ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+#: Pieces between single spaces and their counts (as ``word_count``).
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines WHERE value IS NOT NULL)
+GROUP BY word
+"""
