@@ -38,8 +38,12 @@ def _strictly_inside(corners, x, y):
 def _brute(zone_rows, x, y, rule):
     if x is None or y is None:
         return None if rule == "box" else zones.OTHERS
-    test = _box_contains if rule == "box" else _strictly_inside
-    hits = sorted((z["priority"], z["zone_id"]) for z in zone_rows if test(z["corners"], x, y))
+    # The exact interior test runs only where the box holds the point: a
+    # polygon lies inside its box.
+    in_box = [z for z in zone_rows if _box_contains(z["corners"], x, y)]
+    if rule != "box":
+        in_box = [z for z in in_box if _strictly_inside(z["corners"], x, y)]
+    hits = sorted((z["priority"], z["zone_id"]) for z in in_box)
     if hits:
         return hits[0][1]
     return None if rule == "box" else zones.OTHERS
@@ -112,8 +116,12 @@ def test_table_points(spark, request, which, rule):
     job = batch.trip_zone_box if rule == "box" else batch.trip_zone_polygon
     got = job(spark, base).select("dropoff_lon", "dropoff_lat", "zone_id").collect()
     assert len(got) == read_table(spark, base, "trip_records").count()
+    want = {}
     for r in got:
-        assert r["zone_id"] == _brute(zone_rows, r["dropoff_lon"], r["dropoff_lat"], rule), r
+        key = (r["dropoff_lon"], r["dropoff_lat"])
+        if key not in want:
+            want[key] = _brute(zone_rows, *key, rule)
+        assert r["zone_id"] == want[key], r
 
 
 def test_polygon_inside_box(spark, small):
