@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+#: White space stripped around numbers: space, tab, newline, vertical tab,
+#: form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def _stripped(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def decimal_number(text: Column) -> Column:

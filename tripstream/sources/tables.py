@@ -12,13 +12,32 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer partitions.
+
+    A table stored as one file with one row group is read by a single task,
+    and so is every narrow step after it (field parsing, zone tests).  Only
+    then are the rows dealt round-robin over ``defaultParallelism``
+    partitions; a large table already has a partition per file split and is
+    left alone, so this adds no shuffle at scale.  Filters and column pruning
+    still reach the scan (Catalyst pushes them through the repartition), and
+    the round-robin exchange sorts rows first so a retried task after a lost
+    executor reproduces the same partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table; ``timestamp_ntz`` columns become UTC instants.
+    """Read a table, spread over the cores (see :func:`spread`);
+    ``timestamp_ntz`` columns become UTC instants.
 
     Feed tables store wall-clock UTC times without zone; the jobs pin the
     session to UTC, so the cast keeps the clock value.
     """
-    df = spark.read.parquet(table_path(base, name))
+    df = spread(spark.read.parquet(table_path(base, name)))
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     if not ntz:
         return df
