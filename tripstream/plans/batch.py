@@ -23,11 +23,11 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _zone_set(spark: SparkSession, base: str) -> zones.ZoneSet:
-    return zones.ZoneSet.load(read_table(spark, base, "zones"))
+    return zones.ZoneSet.load(read_table(spark, base, "zones", spread_rows=False))
 
 
 def _zone_grid(spark: SparkSession, base: str) -> zones.ZoneGrid:
-    return zones.ZoneGrid.build(read_table(spark, base, "zones"))
+    return zones.ZoneGrid.build(read_table(spark, base, "zones", spread_rows=False))
 
 
 def _zoned(spark: SparkSession, base: str, rule: str) -> DataFrame:
@@ -112,7 +112,7 @@ def trip_hourly_by_kind(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Each zone's bounding box and closed edge list."""
-    return zones.zone_catalog(read_table(spark, base, "zones"))
+    return zones.zone_catalog(read_table(spark, base, "zones", spread_rows=False))
 
 
 def trip_zone_box(spark: SparkSession, base: str) -> DataFrame:

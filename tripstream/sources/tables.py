@@ -30,14 +30,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table, spread over the cores (see :func:`spread`);
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read a table, spread over the cores (see :func:`spread`) unless
+    ``spread_rows`` is false (small lookup tables such as the zones);
     ``timestamp_ntz`` columns become UTC instants.
 
     Feed tables store wall-clock UTC times without zone; the jobs pin the
     session to UTC, so the cast keeps the clock value.
     """
-    df = spread(spark.read.parquet(table_path(base, name)))
+    df = spark.read.parquet(table_path(base, name))
+    if spread_rows:
+        df = spread(df)
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     if not ntz:
         return df
