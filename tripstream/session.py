@@ -9,10 +9,11 @@ instants).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -26,21 +27,32 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local run or a test) is a fresh local folder created and recorded in the
-    session, so later calls agree.
+    Taken from ``spark.checkpoint.dir``.  When the session names none, a run in
+    local mode gets a fresh local folder, recorded in the session so that later
+    calls agree; on a cluster that is an error, because a machine's own folder
+    is not seen by the others.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_DIR_KEY, None
     )
     if configured:
         return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tripstream-")
     spark.conf.set(CHECKPOINT_DIR_KEY, local)
     spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
     return local
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, its lineage cut."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
