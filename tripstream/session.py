@@ -56,3 +56,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet into the shared folder and read back.
+
+    Unlike :func:`checkpoint` this gives the planner the table's real size, so
+    it can tell whether a later join may broadcast it.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
