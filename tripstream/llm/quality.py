@@ -40,7 +40,7 @@ VIEWS = ("text_view", "metadata_view")
 def _views(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``doc`` beside the raw features of both views."""
     text = F.coalesce(F.col("doc.text"), F.lit(""))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    rows = docs.select(F.struct("*").alias("doc"))
     rows = rows.withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+|[^\p{L}\p{N}\s]+"), F.lit(0)))
     return rows.select(
         "doc",
@@ -155,7 +155,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     model = fit_quality(docs, labels, fit_rows)
     if model is None:
         nothing = [F.lit(None).cast("double").alias(c) for c in (*(f"{name}_score" for name in VIEWS), "score")]
-        scored = docs.select(F.struct(*docs.columns).alias("doc"), *nothing)
+        scored = docs.select(F.struct("*").alias("doc"), *nothing)
     else:
         scored = model.score(docs)
     return scored.withColumn("accepted", F.coalesce(F.col("score") >= MIN_SCORE, F.lit(True)))

@@ -158,9 +158,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     fingerprint, null where no row of it has a doc_id.  Only distinct
     fingerprints are compared, so the size of a group of copies costs nothing.
     """
+    return link_fingerprints(fingerprints(docs, shingle_words), max_bits)
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``prints`` (doc_id, fingerprint) with the ``component_id`` of each row."""
     if not 0 <= max_bits <= 3:
         raise ValueError("anchors cover differences of at most 3 bits")
-    rows = checkpoint(fingerprints(docs, shingle_words))
+    rows = checkpoint(prints)
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,5 +186,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """The rows of ``docs`` without those whose component holds a smaller
     doc_id; all columns stay.  Rows without doc_id stay."""
     groups = simhash_groups(docs, shingle_words, max_bits)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(stored(dropped, "near-duplicates"), F.col("doc_id") == F.col("dropped_id"), "left_anti")

@@ -1,26 +1,35 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
-Tokens are added up per cell (source, language, topic).  The cells' sampling
-probabilities are then scaled to the target of each source, each language and
-each topic in turn until all three agree, and documents are sampled by the
-probability of their cell.
+Spark adds up the tokens per cell (source, language, topic).  The cells'
+sampling probabilities are then scaled to the target of each source, each
+language and each topic in turn until all three agree, and documents are
+sampled by the probability of their cell.
+
+The cell table is small whatever the corpus: sources and languages that hold
+less than ``OWN_SHARE`` of all tokens are mixed as one value, and no more than
+``1 / OWN_SHARE`` others can exist.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstream.session import checkpoint, stored
+from tripstream.session import checkpoint
 
 DIMENSIONS = ("source", "lang", "topic")
 
+#: Share of all tokens from which on a source or language has its own target.
+OWN_SHARE = 0.005
+
 #: Values larger than the mean keep this power of their excess over it.
 TEMPER = 0.7
 
 #: Fitting ends when every target is met within this share, or after so many rounds.
 TOLERANCE = 0.005
-MAX_ROUNDS = 20
+MAX_ROUNDS = 200
 
 #: Text marks that put a document into a topic, the first topic that fits.
 TOPIC_MARKS = {
@@ -30,8 +39,9 @@ TOPIC_MARKS = {
 }
 OTHER_TOPIC = "general"
 
-#: Name of the cell dimension value for null.
+#: Names of the cell values for null and for all small sources or languages.
 UNKNOWN = "unknown"
+SMALL = "(small)"
 
 
 def topic_of(text: Column) -> Column:
@@ -50,61 +60,59 @@ def token_count(text: Column) -> Column:
     return F.size(F.split(F.coalesce(text, F.lit("")), r"\s+")).cast("long")
 
 
-def tempered_targets(cells: DataFrame, temper: float = TEMPER) -> dict[str, DataFrame]:
-    """Per dimension the ``target`` tokens of each value: values up to the mean
+def tempered_targets(cells: pd.DataFrame, temper: float = TEMPER) -> dict[str, pd.Series]:
+    """Per dimension the target tokens of each value: values up to the mean
     size keep all their tokens, larger ones fewer the larger they are.  All
     dimensions are scaled to the same total, so no target exceeds its supply."""
-    targets, totals = {}, {}
+    targets = {}
     for name in DIMENSIONS:
-        supply = checkpoint(cells.groupBy(name).agg(F.sum("tokens").alias("supply")))
-        mean = supply.agg(F.avg("supply")).first()[0] or 1.0
-        kept = F.col("supply") * F.least(F.lit(1.0), F.pow(mean / F.col("supply"), 1 - temper))
-        targets[name] = supply.select(name, kept.alias("target"))
-        totals[name] = targets[name].agg(F.sum("target")).first()[0] or 1.0
-    least = min(totals.values())
-    return {
-        name: table.withColumn("target", F.col("target") * (least / totals[name])) for name, table in targets.items()
-    }
+        supply = cells.groupby(name)["tokens"].sum()
+        targets[name] = supply * np.minimum(1.0, (supply.mean() / supply) ** (1 - temper))
+    least = min(target.sum() for target in targets.values())
+    return {name: target * (least / target.sum()) for name, target in targets.items()}
 
 
-def fit_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """``cells`` (the dimensions and their ``tokens``) with the sampling
-    ``probability`` at which each dimension's expected tokens meet ``targets``.
+def fit_cells(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
+    """The sampling probability of each row of ``cells`` (the dimensions and
+    their ``tokens``) at which every dimension's expected tokens meet
+    ``targets``.
 
     Targets that contradict each other can't all be met; fitting then stops
     after ``MAX_ROUNDS`` with the last probabilities.
     """
-    chance = F.least(F.lit(1.0), F.col("weight"))
-    fitted = checkpoint(cells.withColumn("weight", F.lit(1.0)))
+    weight = np.ones(len(cells))
     for _ in range(MAX_ROUNDS):
-        fitted = fitted.withColumn("off", F.lit(0.0))
-        for name in DIMENSIONS:
-            reached = fitted.groupBy(name).agg(F.sum(F.col("tokens") * chance).alias("reached"))
-            ratio = reached.join(targets[name], name).select(name, (F.col("target") / F.col("reached")).alias("ratio"))
-            fitted = fitted.join(ratio, name).select(
-                *DIMENSIONS,
-                "tokens",
-                (F.col("weight") * F.col("ratio")).alias("weight"),
-                F.greatest("off", F.abs(F.col("ratio") - 1)).alias("off"),
-            )
-        fitted = checkpoint(fitted)
-        if (fitted.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+        off = 0.0
+        for name, target in targets.items():
+            reached = (cells["tokens"] * np.minimum(weight, 1.0)).groupby(cells[name]).sum()
+            ratio = target / reached
+            weight *= cells[name].map(ratio).to_numpy()
+            off = max(off, (ratio - 1).abs().max())
+        if off <= TOLERANCE:
             break
-    return fitted.select(*DIMENSIONS, chance.alias("probability"))
+    return np.minimum(weight, 1.0)
+
+
+def _large_values(cells: DataFrame, name: str) -> list[str]:
+    """The values of a dimension that hold at least ``OWN_SHARE`` of all tokens."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    held = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
+    return [row[name] for row in held.filter(F.col("tokens") >= total * OWN_SHARE).collect()]
 
 
 def sample_mixture(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text, source, lang) as the
-    struct ``doc``, with ``topic``, ``tokens``, the ``probability`` of their
-    cell and whether they are ``sampled``.
+    struct ``doc``, with the ``source``, ``lang`` and ``topic`` they are mixed
+    by, their ``tokens``, the ``probability`` of their cell and whether they
+    are ``sampled``.
 
     A null source or lang is a value of its own, a null text has one token.
     The draw depends on doc_id and text only, so repeated rows share their fate
-    and a rerun samples the same documents.
+    and a rerun samples the same documents.  An empty table gives no rows.
     """
     value = {c: F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit(UNKNOWN)) for c in ("source", "lang")}
     text = F.col("doc.text")
-    rows = docs.select(F.struct(*docs.columns).alias("doc")).select(
+    rows = docs.select(F.struct("*").alias("doc")).select(
         "doc",
         value["source"].alias("source"),
         value["lang"].alias("lang"),
@@ -112,6 +120,14 @@ def sample_mixture(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> Da
         token_count(text).alias("tokens"),
     )
     cells = checkpoint(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    chances = stored(fit_cells(cells, tempered_targets(cells, temper)), "mixture")
+    pooled = {
+        name: F.when(F.col(name).isin(_large_values(cells, name)), F.col(name)).otherwise(SMALL)
+        for name in ("source", "lang")
+    }
+    few = cells.withColumns(pooled).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
+    few["probability"] = fit_cells(few, tempered_targets(few, temper)) if len(few) else 0.0
+    schema = ", ".join(f"{name} string" for name in DIMENSIONS) + ", probability double"
+    chances = docs.sparkSession.createDataFrame(few[[*DIMENSIONS, "probability"]].values.tolist(), schema)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), F.lit(1 << 40)) / float(1 << 40)
-    return rows.join(chances, list(DIMENSIONS)).withColumn("sampled", draw < F.col("probability"))
+    mixed = rows.withColumns(pooled).join(F.broadcast(chances), list(DIMENSIONS))
+    return mixed.withColumn("sampled", draw < F.col("probability"))
