@@ -81,10 +81,11 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def _listed(kinds: tuple[str, ...]) -> Column:
     """kind:start:end of all spans of ``kinds``, comma-joined."""
-    parts = [
-        F.transform(kind, lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"])) for kind in kinds
-    ]
-    return F.array_join(F.concat(*parts), ",")
+
+    def of(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    return F.array_join(F.concat(*map(of, kinds)), ",")
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
