@@ -193,5 +193,5 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: fl
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` in which no test item is found; all columns stay.
     Rows that share a doc_id share their fate; rows without one stay."""
-    found = find_benchmark_passages(docs, benchmark, min_score).select(F.col("doc_id").alias("found_id"))
-    return docs.join(stored(found.distinct(), "contaminated"), F.col("doc_id") == F.col("found_id"), "left_anti")
+    found = stored(find_benchmark_passages(docs, benchmark, min_score).select("doc_id").distinct(), "contaminated")
+    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")

@@ -104,10 +104,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     picked = known.filter(_part(F.col("doc_id"), 1) < share)
     rest = min(1.0, fit_rows / max(1, docs.count()))
     # Both samples hold about fit_rows short rows.
-    rows = docs.join(F.broadcast(picked), "doc_id", "left").filter(
+    used = docs.select("doc_id", "text", "source", "lang")
+    rows = used.join(F.broadcast(picked), "doc_id", "left").filter(
         F.col("label").isNotNull() | (_part(F.col("doc_id"), 2) < rest)
     )
-    raw = stored(_views(rows.select("doc_id", "text", "source", "lang", "label")), "quality")
+    raw = stored(_views(rows), "quality")
     words = CountVectorizer(inputCol="words", outputCol="counts", binary=True, minDF=LEAST_SHARE, vocabSize=VOCABULARY)
     features = PipelineModel(
         [

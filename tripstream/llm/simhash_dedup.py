@@ -186,5 +186,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """The rows of ``docs`` without those whose component holds a smaller
     doc_id; all columns stay.  Rows without doc_id stay."""
     groups = simhash_groups(docs, shingle_words, max_bits)
-    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(stored(dropped, "near-duplicates"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = stored(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
