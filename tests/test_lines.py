@@ -63,3 +63,13 @@ def test_rejects_and_accepted_split_the_lines(spark, odd):
     rejected = batch.trip_line_rejects(spark, odd).select("file_name", "line_no")
     accepted = batch.trip_line_accepted(spark, odd).select("file_name", "line_no")
     assert sorted(spark_rows(rejected) + spark_rows(accepted), key=repr) == spark_rows(parsed)
+
+
+def test_very_long_quoted_fields(spark):
+    plain, doubled = "a,b" * 40_000, 'say ""x"", ' * 10_000
+    rows = [("f", 1, f'yellow,"{plain}",z'), ("f", 2, f'yellow,"{doubled}",z')]
+    found = lines.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    assert {r["line_no"]: (r["col_2"], r["col_3"]) for r in found} == {
+        1: (plain, "z"),
+        2: (doubled.replace('""', '"'), "z"),
+    }

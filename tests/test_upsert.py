@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from tripstream.operators.upsert import WindowCountTable
+from tripstream.operators.upsert import SCHEMA, WindowCountTable
 from tripstream.plans import batch
 from tripstream.sources import read_table
 
 from helpers import spark_rows
 
-SCHEMA = "window_start timestamp, window_end timestamp, count bigint"
-
 
 def _h(hour):
     return dt.datetime(2031, 4, 6, hour)
@@ -24,14 +23,20 @@ def test_merge_sums_and_inserts(spark, scratch):
     assert table.read().count() == 0
     existing = spark.createDataFrame([(_h(1), _h(2), 5), (_h(2), _h(3), 1)], SCHEMA)
     new = spark.createDataFrame([(_h(2), _h(3), 4), (_h(3), _h(4), 2)], SCHEMA)
-    assert table.merge(existing, "a")
-    assert table.merge(new, "b")
-    assert not table.merge(new, "b")
-    assert table.merge(spark.createDataFrame([], SCHEMA), "empty")
-    assert table.applied() == ["a", "b", "empty"]
+    table.merge(existing, "a")
+    table.merge(new, "b")
+    table.merge(new, "b")
+    table.merge(spark.createDataFrame([], SCHEMA), "empty")
     assert spark_rows(table.read()) == [(_h(1), _h(2), 5), (_h(2), _h(3), 5), (_h(3), _h(4), 2)]
 
 
+def test_writers_of_different_batches_lose_nothing(spark, scratch):
+    batches = [spark.createDataFrame([(_h(1), _h(2), n)], SCHEMA) for n in range(1, 7)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda k: WindowCountTable(spark, f"{scratch}/counts").merge(batches[k], f"b/{k}"), range(6)))
+    assert spark_rows(WindowCountTable(spark, f"{scratch}/counts").read()) == [(_h(1), _h(2), 21)]
+
+
 def test_split_merge_equals_whole(spark, odd, scratch):
     records = read_table(spark, odd, "trip_records")
     first = records.where(F.col("arrived_at") < F.lit("2031-04-09").cast("timestamp"))

@@ -3,6 +3,7 @@ zone, done in exact rational arithmetic on the double values."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import pytest
@@ -124,8 +125,28 @@ def test_table_points(spark, request, which, rule):
         assert r["zone_id"] == want[key], r
 
 
+def test_many_zones_and_corners(spark):
+    """A grid of 1,100 squares, and a ring of 2,000 corners around them."""
+    ring = [(0.5 + math.cos(k * math.pi / 1000), 0.2 + math.sin(k * math.pi / 1000)) for k in range(2000)]
+    squares = [
+        (f"z{i}-{j}", None, 1, [(i / 50, j / 50), (i / 50 + 0.01, j / 50), (i / 50 + 0.01, j / 50 + 0.01), (i / 50, j / 50 + 0.01)])
+        for i in range(50)
+        for j in range(22)
+    ]
+    rows = [(z, d, p, [{"lon": a, "lat": b} for a, b in c]) for z, d, p, c in [*squares, ("ring", None, 9, ring)]]
+    zone_df = spark.createDataFrame(
+        rows, "zone_id string, display string, priority int, corners array<struct<lon:double,lat:double>>"
+    )
+    points = [(0.005, 0.005), (0.985, 0.425), (0.015, 0.015), (0.5, 1.19), (0.5, 1.21), (-0.49, 0.2), (1.3, 0.9)]
+    df = spark.createDataFrame(points, "dropoff_lon double, dropoff_lat double")
+    found = {(r[0], r[1]): r[2] for r in zones.assign_zone(df, zone_df, "polygon").collect()}
+    assert [found[p] for p in points] == ["z0-0", "z49-21", "ring", "ring", "others", "ring", "others"]
+
+
 def test_polygon_inside_box(spark, small):
-    both = zones.ZoneGrid.build(read_table(spark, small, "zones")).assign_both(batch.trip_dropoffs(spark, small))
+    both = zones.ZoneGrid.build(read_table(spark, small, "zones")).assign(
+        batch.trip_dropoffs(spark, small), {"box_zone": "box", "polygon_zone": "polygon"}
+    )
     bad = both.where((F.col("polygon_zone") != zones.OTHERS) & F.col("box_zone").isNull())
     assert bad.count() == 0
 

@@ -5,7 +5,7 @@ same in batch and streaming plans."""
 from tripstream.functions.times import epoch_seconds, feed_time, floor_seconds_between, utc_text
 from tripstream.functions.numbers import decimal_number, whole_number
 from tripstream.functions.csvline import split_fields, strip_one_cr, is_blank
-from tripstream.functions.geometry import in_box, strictly_inside
+from tripstream.functions.geometry import strictly_inside
 from tripstream.functions.text import split_words
 
 __all__ = [
@@ -18,7 +18,6 @@ __all__ = [
     "split_fields",
     "strip_one_cr",
     "is_blank",
-    "in_box",
     "strictly_inside",
     "split_words",
 ]

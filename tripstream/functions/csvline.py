@@ -13,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: One field with the comma before it: a quoted field that ends at a comma or
-#: at the end of the line, else everything up to the next comma.
-FIELD_TOKEN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+#: at the end of the line, else everything up to the next comma.  The loops
+#: never give back what they matched, so long fields need no stack.
+FIELD_TOKEN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 #: A token that is a well-formed quoted field.
-QUOTED_FIELD = r'^"(?:[^"]|"")*"\z'
+QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def strip_one_cr(line: Column) -> Column:

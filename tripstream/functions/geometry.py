@@ -1,4 +1,4 @@
-"""Point-in-box and strict point-in-polygon tests as Spark expressions.
+"""Strict point-in-polygon test as a Spark expression.
 
 A polygon is a closed ring of corners; it may be concave.  A point is inside
 only when it lies strictly in the interior: points on an edge or at a corner
@@ -16,81 +16,26 @@ values without tolerance.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Point = tuple[float, float]
-
-
-def in_box(lon: Column, lat: Column, x0: float, x1: float, y0: float, y1: float) -> Column:
-    """Point within ``[x0, x1] x [y0, y1]``, edges included; null-safe
-    (null coordinates give false)."""
-    return (
-        F.coalesce(
-            (lon >= F.lit(x0)) & (lon <= F.lit(x1)) & (lat >= F.lit(y0)) & (lat <= F.lit(y1)),
-            F.lit(False),
-        )
-    )
-
-
-def ring_edges(corners: Sequence[Point]) -> list[tuple[float, float, float, float]]:
-    """Edges ``(ax, ay, bx, by)`` from corner ``i`` to ``i + 1``, the last back
-    to the first (one corner gives one edge to itself)."""
-    n = len(corners)
-    return [(*corners[i], *corners[(i + 1) % n]) for i in range(n)]
 
+def strictly_inside(lon: Column, lat: Column, edges: Column) -> Column:
+    """Point strictly inside the polygon with the given ``array<struct<ax, ay,
+    bx, by>>``; false for null coordinates."""
 
-def _edge_terms(lon: Column, lat: Column, edge):
-    ax, ay, bx, by = edge
-    c = F.lit(bx - ax) * (lat - F.lit(ay)) - (lon - F.lit(ax)) * F.lit(by - ay)
-    on_edge = (
-        (c == 0)
-        & (lon >= F.lit(min(ax, bx)))
-        & (lon <= F.lit(max(ax, bx)))
-        & (lat >= F.lit(min(ay, by)))
-        & (lat <= F.lit(max(ay, by)))
-    )
-    straddles = (F.lit(ay) > lat) != (F.lit(by) > lat)
-    crosses = straddles & ((c > 0) if by > ay else (c < 0))
-    return on_edge, crosses
-
-
-def strictly_inside(lon: Column, lat: Column, corners: Sequence[Point]) -> Column:
-    """Point strictly inside the polygon with the given literal corners;
-    false for null coordinates."""
-    edges = ring_edges(corners)
-    on_any = F.lit(False)
-    parity = F.lit(0)
-    for edge in edges:
-        on_edge, crosses = _edge_terms(lon, lat, edge)
-        on_any = on_any | on_edge
-        parity = parity + F.when(crosses, 1).otherwise(0)
-    return F.coalesce(~on_any & ((parity % 2) == 1), F.lit(False))
-
-
-def strictly_inside_edges(lon: Column, lat: Column, edges: Column) -> Column:
-    """Same test against an ``array<struct<ax,ay,bx,by>>`` column, for zone
-    tables too large to turn into literals (used after a grid-cell join)."""
-
-    def c_of(e):
+    def side(e: Column) -> Column:
         return (e["bx"] - e["ax"]) * (lat - e["ay"]) - (lon - e["ax"]) * (e["by"] - e["ay"])
 
-    def on_edge(e):
-        return (
-            (c_of(e) == 0)
-            & (lon >= F.least(e["ax"], e["bx"]))
-            & (lon <= F.greatest(e["ax"], e["bx"]))
-            & (lat >= F.least(e["ay"], e["by"]))
-            & (lat <= F.greatest(e["ay"], e["by"]))
+    def holds_point(e: Column) -> Column:
+        in_extent = lon.between(F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"])) & lat.between(
+            F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])
         )
+        return in_extent & (side(e) == 0)
 
-    def crosses(e):
+    def crosses(e: Column) -> Column:
         straddles = (e["ay"] > lat) != (e["by"] > lat)
-        side = F.when(e["by"] > e["ay"], c_of(e) > 0).otherwise(c_of(e) < 0)
-        return straddles & side
-
-    n_cross = F.size(F.filter(edges, crosses))
-    return F.coalesce(~F.exists(edges, on_edge) & ((n_cross % 2) == 1), F.lit(False))
+        return straddles & F.when(e["by"] > e["ay"], side(e) > 0).otherwise(side(e) < 0)
 
+    odd = F.size(F.filter(edges, crosses)) % 2 == 1
+    return F.coalesce(odd & ~F.exists(edges, holds_point), F.lit(False))

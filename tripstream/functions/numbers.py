@@ -22,8 +22,9 @@ def decimal_number(text: Column) -> Column:
     """The decimal number in a text field as double, surrounding white space
     ignored; null for null, empty or any other text (``abc``, ``1e5``,
     ``NaN``)."""
-    s = _stripped(text)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    # Without other characters the cast accepts plain decimal numbers only.
+    others = F.translate(text, WHITE_SPACE + "0123456789.+-", "")
+    return F.when(others == "", text.try_cast("double"))
 
 
 def whole_number(text: Column) -> Column:

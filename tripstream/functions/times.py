@@ -21,13 +21,9 @@ def feed_time(text: Column) -> Column:
     """Parse a feed time as a UTC instant; null when malformed or impossible.
 
     The zone offset is appended to the text so the result does not depend on
-    the session time zone; strict parsing rejects impossible dates.
+    the session time zone; the cast rejects impossible dates.
     """
-    normalized = F.regexp_replace(text, r"^(.{10})T", "$1 ")
-    parsed = F.try_to_timestamp(
-        F.concat(normalized, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")
-    )
-    return F.when(text.rlike(FEED_TIME_PATTERN), parsed)
+    return F.when(text.rlike(FEED_TIME_PATTERN), F.concat(text, F.lit("+00:00")).try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column) -> Column:

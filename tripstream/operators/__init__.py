@@ -5,11 +5,11 @@ from tripstream.operators.lines import accepted_trips, classify_lines, line_reje
 from tripstream.operators.quality import file_quality
 from tripstream.operators.lateness import flag_late, late_rows, late_rows_per_window, watermark_before
 from tripstream.operators.windows import window_counts
-from tripstream.operators.zones import ZoneGrid, ZoneSet, assign_zone, cell_table, zone_catalog
+from tripstream.operators.zones import ZoneGrid, assign_zone, cell_table, zone_catalog
 from tripstream.operators.trends import dense_pairs, pair_counts, trend_report, trend_rows, trend_rows_lag
 from tripstream.operators.actions import action_hourly_count, action_rejects, actions_typed
 from tripstream.operators.words import word_count
-from tripstream.operators.upsert import WindowCountTable, merge_window_counts
+from tripstream.operators.upsert import WindowCountTable
 
 __all__ = [
     "trip_canonical",
@@ -24,7 +24,6 @@ __all__ = [
     "late_rows_per_window",
     "watermark_before",
     "window_counts",
-    "ZoneSet",
     "assign_zone",
     "ZoneGrid",
     "cell_table",
@@ -39,5 +38,4 @@ __all__ = [
     "actions_typed",
     "word_count",
     "WindowCountTable",
-    "merge_window_counts",
 ]

@@ -41,8 +41,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``bad_time`` (no readable drop-off time), ``bad_point`` (a drop-off
     coordinate unreadable).
     """
+    # Exploding a single element keeps the split in one place: a filter on the
+    # fields is not moved below it, where the line would be split again.
     split = _non_blank(lines).select(
-        "file_name", "line_no", "line", split_fields(F.col("line")).alias("f")
+        "file_name", "line_no", "line", F.explode(F.array(split_fields(F.col("line")))).alias("f")
     )
     fields = split.select(
         "file_name",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstream.functions import epoch_seconds
-from tripstream.operators.zones import OTHERS, ZoneSet
+from tripstream.operators.zones import OTHERS
 
 #: Width of a trend window.
 TREND_WIDTH_MINUTES = 10
@@ -62,49 +62,33 @@ def is_trend(cur: Column, prev: Column, min_count: int = MIN_COUNT, min_ratio: i
     return (prev > 0) & (cur >= min_count) & (cur >= F.lit(min_ratio) * prev)
 
 
-def dense_pairs(pairs: DataFrame, zone_ids: list[str]) -> DataFrame:
+def dense_pairs(pairs: DataFrame, zones: DataFrame) -> DataFrame:
     """For every present window (one with any current arrival, ``others``
-    included) one row per listed zone, zeros filled in.
+    included) one row per zone of ``zones``, zeros filled in, with the zone's
+    ``display`` name (its id when it has none).
 
-    Per window the sparse rows are folded into a map of at most one entry per
-    zone (bounded by the zone list), then the zone list is laid out with
-    ``inline`` - a fixed fan-out per window, not a join.
+    ``pairs`` is read twice, so keep it first.
     """
-    per_window = pairs.groupBy("window_start", "window_end").agg(
-        F.sum("cur").alias("any_cur"),
-        F.map_from_entries(F.collect_list(F.struct("zone_id", F.struct("cur", "prev")))).alias("m"),
-    )
-    ids = F.array(*[F.lit(z) for z in zone_ids])
-    rows = F.transform(
-        ids,
-        lambda z: F.struct(
-            z.alias("zone_id"),
-            F.coalesce(F.col("m")[z]["cur"], F.lit(0)).cast("bigint").alias("cur"),
-            F.coalesce(F.col("m")[z]["prev"], F.lit(0)).cast("bigint").alias("prev"),
-        ),
-    )
-    return per_window.where(F.col("any_cur") > 0).select(
-        "window_start", "window_end", F.inline(rows)
+    windows = pairs.where("cur > 0").select("window_start", "window_end").distinct()
+    names = zones.select("zone_id", F.coalesce("display", "zone_id").alias("display"))
+    # The report has a row for each window and zone, so all of them are laid out.
+    every = windows.crossJoin(names)
+    counted = every.join(pairs.drop("window_end"), ["window_start", "zone_id"], "left")
+    return counted.select(
+        "window_start",
+        "window_end",
+        "zone_id",
+        "display",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cur", "prev")),
     )
 
 
-def trend_report(
-    dense: DataFrame, zones: ZoneSet, min_count: int = MIN_COUNT, min_ratio: int = MIN_RATIO
-) -> DataFrame:
+def trend_report(dense: DataFrame, min_count: int = MIN_COUNT, min_ratio: int = MIN_RATIO) -> DataFrame:
     """Dense pairs with ``time``, ``is_trend``, output ``line`` and alert
     ``message`` (null unless a trend)."""
     trend = is_trend(F.col("cur"), F.col("prev"), min_count, min_ratio)
     time = epoch_seconds(F.col("window_start"))
-    message = F.when(
-        trend,
-        F.format_string(
-            "The number of arrivals to %s has doubled from %d to %d at %d!",
-            zones.display_of(F.col("zone_id")),
-            F.col("prev"),
-            F.col("cur"),
-            time,
-        ),
-    )
+    text = "The number of arrivals to %s has doubled from %d to %d at %d!"
     return dense.select(
         "window_start",
         time.alias("time"),
@@ -112,8 +96,8 @@ def trend_report(
         "cur",
         "prev",
         trend.alias("is_trend"),
-        F.format_string("(%s, (%d, %d, %d))", F.col("zone_id"), F.col("cur"), time, F.col("prev")).alias("line"),
-        message.alias("message"),
+        F.format_string("(%s, (%d, %d, %d))", "zone_id", "cur", time, "prev").alias("line"),
+        F.when(trend, F.format_string(text, "display", "prev", "cur", time)).alias("message"),
     )
 
 

@@ -1,72 +1,36 @@
-"""Merging a batch of window counts into a stored count table.
+"""A window count table to which batches of counts are added.
 
-Without a transactional table format, the table is a series of snapshots
-``v00000001, v00000002, ...`` under one folder plus a commit log
-``_commits/<seq>-<batch id>``.  A merge reads the newest committed snapshot,
-adds the batch (sum where windows match, insert where they do not), writes the
-next snapshot and then commits it.  A batch id already in the log is not
-applied again, so a retried batch cannot double its counts, and a crash before
-the commit leaves the old snapshot current.  All file operations go through
-the Hadoop file system of the path, so the table may live on any shared store.
+Each batch is a folder of its own, named by the batch id, and the table is the
+sum over all of them: windows in several batches add up, others pass through.
+A retried batch rewrites its folder, so it can't count twice, and writers of
+different batches don't meet.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEYS = ("window_start", "window_end")
-
+from tripstream.session import ensure_folder
 
-def merge_window_counts(existing: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
-    """Sum counts of equal windows; windows only on one side pass through."""
-    both = existing.select(*keys, "count").unionByName(batch.select(*keys, "count"))
-    return both.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
+SCHEMA = "window_start timestamp, window_end timestamp, count bigint"
 
 
 class WindowCountTable:
     """A window count table updated batch by batch, each batch at most once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = "window_start timestamp, window_end timestamp, count bigint"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        ensure_folder(spark, self.path)
 
-    def _commits(self) -> list[tuple[int, str]]:
-        log = self._Path(f"{self.path}/_commits")
-        if not self._fs.exists(log):
-            return []
-        out = []
-        for status in self._fs.listStatus(log):
-            seq, _, batch_id = status.getPath().getName().partition("-")
-            out.append((int(seq), batch_id))
-        return sorted(out)
-
-    def applied(self) -> list[str]:
-        """Batch ids merged so far, oldest first."""
-        return [b for _, b in self._commits()]
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Add the counts of ``batch``; the same id again replaces them."""
+        rows = batch.select("window_start", "window_end", "count")
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={quote(batch_id, safe='')}")
 
     def read(self) -> DataFrame:
-        """The newest committed snapshot (empty before the first merge)."""
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{commits[-1][0]:08d}")
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` unless ``batch_id`` was merged before; returns
-        whether it was applied."""
-        if "-" in batch_id or "/" in batch_id:
-            raise ValueError("batch id may not contain '-' or '/'")
-        commits = self._commits()
-        if batch_id in {b for _, b in commits}:
-            return False
-        seq = (commits[-1][0] if commits else 0) + 1
-        merged = merge_window_counts(self.read(), batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{seq:08d}")
-        marker = self._fs.create(self._Path(f"{self.path}/_commits/{seq:08d}-{batch_id}"), False)
-        marker.close()
-        return True
+        """One row per window; none before the first merge."""
+        rows = self.spark.read.schema(SCHEMA).parquet(self.path)
+        return rows.groupBy("window_start", "window_end").agg(F.sum("count").alias("count"))

@@ -10,18 +10,15 @@ Where several zones match, the lowest ``priority`` wins, ties going to the
 lowest ``zone_id``.
 
 Assignment is a grid-cell equi-join.  Each zone's box is cut into square
-cells of ``cell_size`` degrees; the cell table holds, per cell, the zones
-whose box touches it, in win order.  A point computes its cell
-``(floor(lon / cell_size), floor(lat / cell_size))`` and joins the cell table
-on it - one match per point, so no row is duplicated and nothing has to be
-regrouped afterwards.  The exact test then runs on the candidates of that one
-cell only.  It is written out for the largest number of candidates in any cell
-and the largest number of corners, reading the candidates' edges from columns,
-so it is a short chain of arithmetic that stays in whole-stage code generation
-whatever the number of zones.  The cell table is counted first and broadcast
-when it is below ``BROADCAST_CELLS`` rows; a hot coordinate (one taxi stand
-taking a tenth of the drop-offs) then costs nothing extra.  Larger cell
-tables are joined by shuffle, where adaptive execution splits skewed cells.
+cells; the cell table holds, per cell, the zones whose box touches it, in win
+order, each with only those edges that can decide a point of that cell.  A
+point computes its cell and joins the cell table on it - one match per point,
+so no row is duplicated and nothing has to be regrouped afterwards.  The exact
+test then runs on the candidates of that one cell.  Spark broadcasts the cell
+table when it is small in bytes, which a few thousand zones are; a hot
+coordinate (one taxi stand taking a tenth of the drop-offs) then costs nothing
+extra.  A larger table is joined by shuffle, where adaptive execution splits
+skewed cells.
 """
 
 from __future__ import annotations
@@ -31,18 +28,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Zone rows that may be collected for the zone list and display names.
-MAX_LITERAL_ZONES = 1000
-
-#: Side of a grid cell in degrees.
-CELL_SIZE = 0.005
-
-#: Largest cell table sent to every task.
-BROADCAST_CELLS = 2_000_000
+from tripstream.functions import strictly_inside
 
 #: Zone id given to points in no polygon.
 OTHERS = "others"
 
+
 def zone_catalog(zones: DataFrame) -> DataFrame:
     """Each zone's box and closed edge list, from its ordered corners."""
     corners = F.col("corners")
@@ -66,150 +57,79 @@ def zone_catalog(zones: DataFrame) -> DataFrame:
     )
 
 
-def cell_table(catalog: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+def cell_size_for(catalog: DataFrame) -> float:
+    """A quarter of the root mean square of the zones' longer sides, in
+    degrees.  At this size the cell table has at most some 25 rows per zone,
+    however large a single zone is."""
+    side = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
+    return (catalog.agg(F.sqrt(F.avg(side * side))).first()[0] or 1.0) / 4
+
+
+def _cell(value: Column, cell_size: float) -> Column:
+    return F.floor(value / F.lit(cell_size))
+
+
+def cell_table(catalog: DataFrame, cell_size: float) -> DataFrame:
     """Per grid cell ``(cx, cy)``: ``candidates``, the zones whose box touches
     the cell, in win order (priority, zone_id).
 
-    Every point of a zone's box lies in one of the listed cells, because
-    ``floor(v / cell_size)`` is monotone in ``v``.
+    Every point of a zone's box lies in one of the listed cells, because a
+    coordinate's cell is monotone in the coordinate.  For the same reason an
+    edge above, below or wholly left of a cell neither holds a point of the
+    cell nor crosses the ray to the right of it, and is left out there.
     """
-    cs = F.lit(cell_size)
-    cells = catalog.select(
-        "*", F.explode(F.sequence(F.floor(F.col("x0") / cs), F.floor(F.col("x1") / cs))).alias("cx")
-    ).select(
-        "*", F.explode(F.sequence(F.floor(F.col("y0") / cs), F.floor(F.col("y1") / cs))).alias("cy")
-    )
-    cand = F.struct("priority", "zone_id", "x0", "x1", "y0", "y1", "edges")
-    return cells.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(cand)).alias("candidates"))
-
-
-#: Per-edge constants carried in the flat cell table, as SQL over an edge
-#: struct ``e``: start point, end latitude, direction and the edge's extent.
-_EDGE_TERMS = {
-    "ax": "e.ax",
-    "ay": "e.ay",
-    "by": "e.by",
-    "dx": "e.bx - e.ax",
-    "dy": "e.by - e.ay",
-    "lox": "least(e.ax, e.bx)",
-    "hix": "greatest(e.ax, e.bx)",
-    "loy": "least(e.ay, e.by)",
-    "hiy": "greatest(e.ay, e.by)",
-}
-
-
-def _name(k: int, term: str, j: int | None = None) -> str:
-    return f"__k{k}_{term}" if j is None else f"__k{k}_e{j}_{term}"
-
-
-def _inside_sql(lon: str, lat: str, k: int, max_edges: int) -> str:
-    """Strict interior test of candidate slot ``k`` from its flat edge
-    columns, as SQL (the rule is described in
-    :mod:`tripstream.functions.geometry`); missing edges are null and count
-    as no edge."""
-    on_edges, crossings = [], []
-    for j in range(max_edges):
-        t = {term: _name(k, term, j) for term in _EDGE_TERMS}
-        c = f"({t['dx']} * ({lat} - {t['ay']}) - ({lon} - {t['ax']}) * {t['dy']})"
-        on_edges.append(
-            f"coalesce({c} = 0 AND {lon} >= {t['lox']} AND {lon} <= {t['hix']}"
-            f" AND {lat} >= {t['loy']} AND {lat} <= {t['hiy']}, false)"
-        )
-        crossings.append(
-            f"CASE WHEN coalesce(({t['ay']} > {lat}) <> ({t['by']} > {lat})"
-            f" AND (CASE WHEN {t['dy']} > 0 THEN {c} > 0 ELSE {c} < 0 END), false) THEN 1 ELSE 0 END"
-        )
-    return f"(NOT ({' OR '.join(on_edges)}) AND ({' + '.join(crossings)}) % 2 = 1)"
+
+    def span(low: str, high: str) -> Column:
+        return F.explode(F.sequence(_cell(F.col(low), cell_size), _cell(F.col(high), cell_size)))
+
+    def in_band(e: Column) -> Column:
+        low, high = F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])
+        return F.col("cy").between(_cell(low, cell_size), _cell(high, cell_size))
+
+    def not_left(e: Column) -> Column:
+        return _cell(F.greatest(e["ax"], e["bx"]), cell_size) >= F.col("cx")
+
+    # Bands of latitude first: each keeps few of a long ring's edges.
+    bands = catalog.withColumn("cy", span("y0", "y1")).withColumn("edges", F.filter("edges", in_band))
+    cells = bands.withColumn("cx", span("x0", "x1")).withColumn("edges", F.filter("edges", not_left))
+    candidate = F.struct("priority", "zone_id", "x0", "x1", "y0", "y1", "edges")
+    return cells.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
 
 
 @dataclass(frozen=True)
 class ZoneGrid:
-    """A zone table prepared for assignment: the cell table, flattened to one
-    column per candidate slot and edge term, and the bounds of that layout
-    (checked with one small aggregation of the cell table)."""
+    """A zone table prepared for assignment."""
 
     cells: DataFrame
-    n_cells: int
-    max_candidates: int
-    max_corners: int
     cell_size: float
 
     @classmethod
-    def build(cls, zones: DataFrame, cell_size: float = CELL_SIZE) -> ZoneGrid:
-        cells = cell_table(zone_catalog(zones), cell_size)
-        stats = cells.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.size("candidates")).alias("slots"),
-            F.max(
-                F.aggregate("candidates", F.lit(0), lambda acc, z: F.greatest(acc, F.size(z["edges"])))
-            ).alias("corners"),
-        ).first()
-        n, slots, corners = int(stats["n"]), int(stats["slots"] or 0), int(stats["corners"] or 0)
-        flat = ["cx AS __cx", "cy AS __cy"]
-        for k in range(slots):
-            z = f"get(candidates, {k})"
-            flat.append(f"{z}.zone_id AS {_name(k, 'zone')}")
-            flat += [f"{z}.{f} AS {_name(k, f)}" for f in ("x0", "x1", "y0", "y1")]
-            for j in range(corners):
-                edge = f"get({z}.edges, {j})"
-                flat += [
-                    f"{sql.replace('e.', edge + '.')} AS {_name(k, term, j)}" for term, sql in _EDGE_TERMS.items()
-                ]
-        return cls(cells.selectExpr(*flat), n, slots, corners, cell_size)
-
-    @property
-    def _flat_names(self) -> list[str]:
-        return [c for c in self.cells.columns if c not in ("__cx", "__cy")]
-
-    def _joined(self, df: DataFrame, lon: str, lat: str) -> DataFrame:
-        cs = F.lit(self.cell_size)
-        keyed = df.withColumn("__cx", F.floor(F.col(lon) / cs)).withColumn("__cy", F.floor(F.col(lat) / cs))
-        cells = F.broadcast(self.cells) if self.n_cells <= BROADCAST_CELLS else self.cells
-        return keyed.join(cells, ["__cx", "__cy"], "left")
-
-    def zone_expr(self, rule: str, lon: str, lat: str, others: str = OTHERS) -> Column:
-        """The zone of a joined row, by the ``box`` or ``polygon`` rule."""
-        lon, lat = f"`{lon}`", f"`{lat}`"
-        branches = []
-        for k in range(self.max_candidates):
-            test = (
-                f"{lon} >= {_name(k, 'x0')} AND {lon} <= {_name(k, 'x1')}"
-                f" AND {lat} >= {_name(k, 'y0')} AND {lat} <= {_name(k, 'y1')}"
-            )
-            if rule != "box":
-                test = f"{test} AND {_inside_sql(lon, lat, k, self.max_corners)}"
-            branches.append(f"WHEN coalesce({test}, false) THEN {_name(k, 'zone')}")
-        default = "CAST(NULL AS STRING)" if rule == "box" else "'" + others.replace("'", "''") + "'"
-        if not branches:
-            return F.expr(default)
-        return F.expr(f"CASE {' '.join(branches)} ELSE {default} END")
+    def build(cls, zones: DataFrame, cell_size: float | None = None) -> ZoneGrid:
+        catalog = zone_catalog(zones)
+        size = cell_size or cell_size_for(catalog)
+        return cls(cell_table(catalog, size).toDF("__cx", "__cy", "__zones"), size)
 
     def assign(
-        self,
-        df: DataFrame,
-        rule: str,
-        lon: str = "dropoff_lon",
-        lat: str = "dropoff_lat",
-        out: str = "zone_id",
-        others: str = OTHERS,
-    ) -> DataFrame:
-        """Add ``out`` by the ``box`` rule (null when none) or the ``polygon``
-        rule (``others`` when none)."""
-        joined = self._joined(df, lon, lat)
-        zoned = joined.withColumn(out, self.zone_expr(rule, lon, lat, others))
-        return zoned.drop("__cx", "__cy", *self._flat_names)
-
-    def assign_both(
-        self, df: DataFrame, lon: str = "dropoff_lon", lat: str = "dropoff_lat", others: str = OTHERS
+        self, df: DataFrame, rules: dict[str, str], lon: str = "dropoff_lon", lat: str = "dropoff_lat"
     ) -> DataFrame:
-        """Add ``box_zone`` and ``polygon_zone`` through one join."""
-        joined = self._joined(df, lon, lat)
-        zoned = joined.select(
-            "*",
-            self.zone_expr("box", lon, lat).alias("box_zone"),
-            self.zone_expr("polygon", lon, lat, others).alias("polygon_zone"),
-        )
-        return zoned.drop("__cx", "__cy", *self._flat_names)
+        """Add a zone column for each name of ``rules``, by the ``box`` rule
+        (null when none) or the ``polygon`` rule (``others`` when none), all
+        through one join."""
+        x, y = F.col(lon), F.col(lat)
+        keyed = df.withColumn("__cx", _cell(x, self.cell_size)).withColumn("__cy", _cell(y, self.cell_size))
+
+        def in_box(z: Column) -> Column:
+            return x.between(z["x0"], z["x1"]) & y.between(z["y0"], z["y1"])
+
+        def in_polygon(z: Column) -> Column:
+            return in_box(z) & strictly_inside(x, y, z["edges"])
+
+        def zone(rule: str) -> Column:
+            first = F.get(F.filter("__zones", in_box if rule == "box" else in_polygon), F.lit(0))["zone_id"]
+            return first if rule == "box" else F.coalesce(first, F.lit(OTHERS))
+
+        joined = keyed.join(self.cells, ["__cx", "__cy"], "left")
+        return joined.select(*df.columns, *(zone(rule).alias(name) for name, rule in rules.items()))
 
 
 def assign_zone(
@@ -218,46 +138,7 @@ def assign_zone(
     rule: str,
     lon: str = "dropoff_lon",
     lat: str = "dropoff_lat",
-    out: str = "zone_id",
-    cell_size: float = CELL_SIZE,
+    cell_size: float | None = None,
 ) -> DataFrame:
-    """Add ``out``, the zone of each point by the ``box`` or ``polygon`` rule."""
-    return ZoneGrid.build(zones, cell_size).assign(df, rule, lon, lat, out)
-
-
-@dataclass(frozen=True)
-class Zone:
-    zone_id: str
-    display: str | None
-    priority: int
-
-
-class TooManyZones(ValueError):
-    """The zone table exceeds the size allowed to be collected."""
-
-
-class ZoneSet:
-    """The list of zones (ids, display names, priorities), collected once
-    after a size check; reports that list every zone use it."""
-
-    def __init__(self, zones: list[Zone]):
-        self.zones = sorted(zones, key=lambda z: (z.priority, z.zone_id))
-
-    @classmethod
-    def load(cls, zones: DataFrame, limit: int = MAX_LITERAL_ZONES) -> ZoneSet:
-        n = zones.count()
-        if n > limit:
-            raise TooManyZones(f"{n} zones exceed the limit of {limit}")
-        rows = zones.select("zone_id", "display", "priority").collect()
-        return cls([Zone(r["zone_id"], r["display"], r["priority"]) for r in rows])
-
-    @property
-    def zone_ids(self) -> list[str]:
-        return sorted(z.zone_id for z in self.zones)
-
-    def display_of(self, zone_id: Column) -> Column:
-        """Display name of a zone, the id when the zone has none."""
-        pairs = []
-        for z in self.zones:
-            pairs += [F.lit(z.zone_id), F.lit(z.display if z.display is not None else z.zone_id)]
-        return F.coalesce(F.create_map(*pairs)[zone_id], zone_id) if pairs else zone_id
+    """Add ``zone_id``, the zone of each point by the ``box`` or ``polygon`` rule."""
+    return ZoneGrid.build(zones, cell_size).assign(df, {"zone_id": rule}, lon, lat)

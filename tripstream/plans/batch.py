@@ -1,9 +1,7 @@
 """Batch reports over the feed tables.
 
-Each function reads only the columns it needs (Catalyst prunes the Parquet
-scan to them) and returns a lazy DataFrame.  Zone reports load the zone table
-once per call through :class:`tripstream.operators.zones.ZoneSet`, which
-checks its size before turning it into expressions.
+Each function reads only the columns it needs: Catalyst prunes the Parquet
+scan to them.
 """
 
 from __future__ import annotations
@@ -12,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream import sinks
-from tripstream.operators import actions, dropoffs, lateness, lines, quality, trends, upsert, windows, words, zones
-from tripstream.session import use_utc
+from tripstream.operators import actions, dropoffs, lateness, lines, quality, trends, windows, words, zones
+from tripstream.session import checkpoint, use_utc
 from tripstream.sources import read_table
 
 
@@ -22,16 +20,12 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "trip_records")
 
 
-def _zone_set(spark: SparkSession, base: str) -> zones.ZoneSet:
-    return zones.ZoneSet.load(read_table(spark, base, "zones", spread_rows=False))
-
-
 def _zone_grid(spark: SparkSession, base: str) -> zones.ZoneGrid:
-    return zones.ZoneGrid.build(read_table(spark, base, "zones", spread_rows=False))
+    return zones.ZoneGrid.build(read_table(spark, base, "zones"))
 
 
 def _zoned(spark: SparkSession, base: str, rule: str) -> DataFrame:
-    return _zone_grid(spark, base).assign(_dropoffs(spark, base), rule)
+    return _zone_grid(spark, base).assign(_dropoffs(spark, base), {"zone_id": rule})
 
 
 def _dropoffs(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +106,7 @@ def trip_hourly_by_kind(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Each zone's bounding box and closed edge list."""
-    return zones.zone_catalog(read_table(spark, base, "zones", spread_rows=False))
+    return zones.zone_catalog(read_table(spark, base, "zones"))
 
 
 def trip_zone_box(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +137,7 @@ def write_zone_hourly_box_count(spark: SparkSession, base: str, output: str) ->
 def zone_box_vs_polygon_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Per hour and zone: drop-offs counted by box and by polygon interior."""
     d = _dropoffs(spark, base).where(F.col("dropoff_ts").isNotNull())
-    both = _zone_grid(spark, base).assign_both(d)
+    both = _zone_grid(spark, base).assign(d, {"box_zone": "box", "polygon_zone": "polygon"})
     # One row per (point, rule) that names a zone; 'others' is not a zone here.
     tagged = both.select(
         "dropoff_ts",
@@ -188,9 +182,8 @@ def _polygon_pairs(spark: SparkSession, base: str):
 def trending_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Per present ten-minute window and zone: arrivals now and before, trend
     flag, output line and alert message."""
-    zs = _zone_set(spark, base)
-    pairs = _polygon_pairs(spark, base)
-    return trends.trend_report(trends.dense_pairs(pairs, zs.zone_ids), zs)
+    pairs = checkpoint(_polygon_pairs(spark, base))
+    return trends.trend_report(trends.dense_pairs(pairs, read_table(spark, base, "zones")))
 
 
 def write_trending_arrivals(spark: SparkSession, base: str, output: str) -> None:
@@ -248,11 +241,6 @@ def hourly_counts_ts(records: DataFrame) -> DataFrame:
     return windows.window_counts(dropoffs.trip_dropoffs(records), "dropoff_ts", "1 hour")
 
 
-def merge_hourly_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Existing hourly counts with a new batch added in."""
-    return upsert.merge_window_counts(existing, batch)
-
-
 # --- SQL statements of the results -------------------------------------------------
 #
 # DuckDB SQL over the tables registered as views under their names, stating
