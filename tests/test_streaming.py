@@ -8,8 +8,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tripstream.streaming import jobs
+from tripstream.streaming.__main__ import main
 
 from helpers import spark_rows
 
@@ -48,7 +50,8 @@ def test_hourly_stream_restart(spark, scratch):
     _land(landing, "f4", [_t(0, 10), _t(3, 10), _t(3, 45)], arrived, 4)
     first = jobs.hourly_count_stream(spark, landing, ck, out, max_files=1)
     assert first.input_rows == 10
-    assert first.dropped_by_watermark == 1
+    late = jobs.hourly_late_report(spark, landing, out, f"{scratch}/reports").first()
+    assert (late["closed_rows"], late["emitted"], late["dropped"]) == (8, 7, 1)
     got = spark_rows(jobs.read_hourly_counts(spark, out))
     assert {r[0][11:13]: r[2] for r in got} == {"00": 2, "01": 2, "02": 3}
     assert got[0][:2] == ("2031-04-06 00:00:00", "2031-04-06 01:00:00")
@@ -73,3 +76,91 @@ def test_dropoff_stream_keeps_every_row(spark, scratch):
     rows = spark_rows(jobs.read_dropoffs(spark, out), ["file_name", "dropoff_ts"])
     t = dt.datetime(2031, 4, 6, 0, 5)
     assert rows == sorted([("f1", t), ("f1", None), ("f1", None), ("f2", t), ("f2", t)], key=repr)
+
+
+# Made-up zones: two squares side by side.
+ZONES = [
+    ("west", "West Side", 1, [(0.0, 0.0), (0.1, 0.0), (0.1, 0.1), (0.0, 0.1)]),
+    ("east", None, 1, [(0.1, 0.0), (0.2, 0.0), (0.2, 0.1), (0.1, 0.1)]),
+]
+
+
+def _zones(spark, path: str) -> str:
+    rows = [(z, d, p, [{"lon": a, "lat": b} for a, b in c]) for z, d, p, c in ZONES]
+    kind = "zone_id string, display string, priority int, corners array<struct<lon:double,lat:double>>"
+    spark.createDataFrame(rows, kind).write.parquet(path)
+    return path
+
+
+def _csv_line(minute: int, lon: float) -> str:
+    fields = ["yellow", *[""] * 21]
+    fields[3], fields[10], fields[11] = _t(minute // 60, minute % 60), str(lon), "0.05"
+    return ",".join(fields)
+
+
+def _land_csv(folder: str, minutes: range) -> None:
+    """Feed files of ten minutes each: arrivals in the west double every window,
+    with a header, junk and short lines between them."""
+    for start in minutes:
+        lines = [_csv_line(start, 0.05)] * (5 * 2 ** (start // 10 % 3)) + [_csv_line(start + 5, 0.15)]
+        path = os.path.join(folder, f"part-{start:04d}.csv")
+        with open(path, "w") as out:
+            out.write("\n".join(["VendorID,time", *lines, "", "green,1", 'junk "']) + "\n")
+        os.utime(path, (1_900_000_000 + start, 1_900_000_000 + start))
+
+
+def _expected(last_minute: int) -> dict:
+    """Zone counts now and before per ten-minute window that has closed."""
+    count = {(m, "west"): 5 * 2 ** (m // 10 % 3) for m in range(0, last_minute, 10)}
+    count |= {(m, "east"): 1 for m in range(0, last_minute, 10)}
+    closed = (last_minute - 10 + 5 - 30) // 10 * 10
+    return {
+        (m, zone): (count[m, zone], count.get((m - 10, zone), 0)) for m in range(0, closed, 10) for zone in ("east", "west")
+    }
+
+
+@pytest.mark.parametrize("max_files", ["1", "4"])
+def test_trend_job_over_csv_files_with_a_restart(spark, scratch, max_files):
+    landing, out, zones = f"{scratch}/in", f"{scratch}/out", _zones(spark, f"{scratch}/zones")
+    os.makedirs(landing)
+    arguments = ["--input", landing, "--zones", zones, "--checkpoint", f"{scratch}/ck", "--output", out]
+    for minutes in (range(0, 120, 10), range(120, 240, 10)):
+        _land_csv(landing, minutes)
+        main([*arguments, "--format", "csv", "--max-files", max_files])
+        rows = jobs.read_trending_arrivals(spark, out).collect()
+        day = dt.datetime(2031, 4, 6)
+        found = {((r["window_start"] - day).seconds // 60, r["zone_id"]): (r["cur"], r["prev"]) for r in rows}
+        assert len(rows) == len(found) and found == _expected(minutes.stop)
+    for r in rows:
+        with open(f"{out}/windows/time={r['time']}/{r['zone_id']}.txt") as lines:
+            assert lines.read() == r["line"] + "\n"
+    alerts = sorted(r["value"] for r in spark.read.text(f"{out}/alerts").select("value").collect())
+    trends = {k: v for k, v in found.items() if v[1] and v[0] >= 10 and v[0] >= 2 * v[1]}
+    assert trends and alerts == sorted(r["message"] for r in rows if r["is_trend"]) and len(alerts) == len(trends)
+    assert any(a.startswith("The number of arrivals to West Side has doubled from 5 to 10 at ") for a in alerts)
+
+
+def test_tables_can_be_read_before_a_window_closes(spark, scratch):
+    landing, zones = f"{scratch}/in", _zones(spark, f"{scratch}/zones")
+    os.makedirs(landing)
+    _land(landing, "f1", [_t(0, 5)], dt.datetime(2031, 4, 6, tzinfo=dt.timezone.utc), 1)
+    for name, job, read in (
+        ("box", jobs.zone_box_stream, jobs.read_zone_box_counts),
+        ("polygon", jobs.polygon_10min_stream, jobs.read_polygon_10min),
+        ("trends", jobs.trend_rows_stream, jobs.read_trend_rows),
+        ("report", jobs.trending_arrivals_stream, jobs.read_trending_arrivals),
+    ):
+        job(spark, landing, zones, f"{scratch}/ck-{name}", f"{scratch}/{name}")
+        table = read(spark, f"{scratch}/{name}")
+        assert table.count() == 0 and dict(table.dtypes).get("time", "bigint") == "bigint"
+
+
+def test_four_late_rows_of_one_window_count_four(spark, scratch):
+    landing, ck, out = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out"
+    os.makedirs(landing)
+    arrived = dt.datetime(2031, 4, 6, tzinfo=dt.timezone.utc)
+    for k, times in enumerate([[_t(0, 5)], [_t(5, 0)], [_t(5, 1)], [_t(0, 6)] * 4 + [_t(5, 2)]]):
+        _land(landing, f"f{k}", times, arrived + dt.timedelta(minutes=k), k)
+    jobs.hourly_count_stream(spark, landing, ck, out, max_files=1)
+    report = jobs.hourly_late_report(spark, landing, out, f"{scratch}/reports").first()
+    assert report.asDict() == {"closed_rows": 5, "emitted": 1, "dropped": 4, "late_rows": 4}

@@ -46,3 +46,8 @@ def split_fields(line: Column) -> Column:
             F.lit(""),
         ),
     )
+
+
+def field_columns(fields: Column, names: list[str]) -> list[Column]:
+    """The fields one by one under ``names``; missing ones are null."""
+    return [F.get(fields, i).alias(name) for i, name in enumerate(names)]

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstream.functions import is_blank, split_fields, strip_one_cr
+from tripstream.functions import field_columns, is_blank, split_fields, strip_one_cr
 from tripstream.operators.dropoffs import dropoff_columns
-from tripstream.schema import FEED_FIELDS, GREEN, YELLOW
+from tripstream.schema import FIELD_NAMES, GREEN, YELLOW
 
 
 def _non_blank(lines: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return fields.select(
         "file_name",
         "line_no",
-        *[F.get(F.col("f"), i).alias(f"col_{i + 1}") for i in range(FEED_FIELDS)],
+        *field_columns(F.col("f"), FIELD_NAMES),
     )
 
 
@@ -50,7 +50,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        *[F.get(F.col("f"), i).alias(f"col_{i + 1}") for i in range(FEED_FIELDS)],
+        *field_columns(F.col("f"), FIELD_NAMES),
     )
     typed = fields.select("file_name", "line_no", "line", *fields.columns[3:], *dropoff_columns())
     reason = (

@@ -191,7 +191,7 @@ def write_trending_arrivals(spark: SparkSession, base: str, output: str) -> None
     report = trending_arrivals(spark, base).persist()
     try:
         sinks.write_window_zone_lines(report, f"{output}/windows")
-        sinks.write_alerts(report, f"{output}/alerts")
+        sinks.write_part(sinks.alert_messages(report), f"{output}/alerts", "all", "text")
     finally:
         report.unpersist()
 

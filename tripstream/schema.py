@@ -45,38 +45,6 @@ ACTION_LOG_SCHEMA = T.StructType(
 #: Free text, one line per row.
 TEXT_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
-#: Zone table: id, display name, priority (lower wins) and polygon corners.
-ZONE_SCHEMA = T.StructType(
-    [
-        T.StructField("zone_id", T.StringType(), True),
-        T.StructField("display", T.StringType(), True),
-        T.StructField("priority", T.IntegerType(), True),
-        T.StructField(
-            "corners",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("lon", T.DoubleType(), True),
-                        T.StructField("lat", T.DoubleType(), True),
-                    ]
-                )
-            ),
-            True,
-        ),
-    ]
-)
-
-#: Typed drop-off events.
-DROPOFF_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("kind", T.StringType(), True),
-        T.StructField("dropoff_ts", T.TimestampType(), True),
-        T.StructField("dropoff_lon", T.DoubleType(), True),
-        T.StructField("dropoff_lat", T.DoubleType(), True),
-    ]
-)
-
 #: Canonical trip: yellow and green layouts mapped onto named fields.
 #: Each entry is (name, type, yellow field number, green field number);
 #: ``None`` means the layout has no such field.

@@ -9,8 +9,11 @@ clustered by their folder keys first so each folder gets one file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,11 @@ from tripstream.operators.windows import hour_label, window_date
 def write_folders(df: DataFrame, path: str, keys: Sequence[str], fmt: str) -> None:
     """Write ``df`` as one folder per distinct ``keys`` value, replacing only
     those folders."""
+    # With a stated number adaptive execution does not merge small partitions,
+    # so folders are written by many tasks at once.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(*keys)
+        df.repartition(tasks, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -50,11 +56,36 @@ def write_hourly_lines(counts: DataFrame, path: str) -> None:
 
 
 def write_window_zone_lines(report: DataFrame, path: str) -> None:
-    """Trend lines: one folder per window (epoch ``time``), one file per zone."""
-    write_folders(report.select("time", "zone_id", "line"), path, ["time", "zone_id"], "text")
-
-
-def write_alerts(report: DataFrame, path: str) -> None:
-    """Alert messages of trend rows, one folder per window."""
-    alerts = report.where(F.col("message").isNotNull()).select("time", F.col("message").alias("value"))
-    write_folders(alerts, path, ["time"], "text")
+    """Trend lines: one folder per window (epoch ``time``), one file per zone.
+
+    Each file holds one short line, so tasks write them straight to their
+    final names instead of through Spark's commit protocol, whose renames
+    would take most of the time.  A repeated task or batch writes the same
+    files again.
+    """
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(path)
+        made: set[str] = set()
+        for batch in batches:
+            for time, zone_id, line in batch.itertuples(index=False):
+                folder = f"{root}/time={time}"
+                if folder not in made:
+                    store.create_dir(folder)
+                    made.add(folder)
+                with store.open_output_stream(f"{folder}/{quote(zone_id, safe='')}.txt") as out:
+                    out.write(f"{line}\n".encode())
+            yield pd.DataFrame({"files": [len(batch)]})
+
+    report.select("time", "zone_id", "line").mapInPandas(write, "files long").agg(F.sum("files")).collect()
+
+
+def write_part(df: DataFrame, path: str, part: int | str, fmt: str = "parquet") -> None:
+    """``df`` as the folder ``part`` of the table at ``path``; writing the same
+    part again replaces it, others are untouched."""
+    df.write.mode("overwrite").format(fmt).save(f"{path}/part={part}")
+
+
+def alert_messages(report: DataFrame) -> DataFrame:
+    """The messages of trend rows, one text line each."""
+    return report.where(F.col("message").isNotNull()).select(F.col("message").alias("value"))

@@ -4,8 +4,7 @@ from tripstream.sources.tables import read_table, table_path
 from tripstream.sources.feed import (
     action_log_stream,
     raw_line_stream,
-    ragged_csv,
-    ragged_csv_stream,
+    landed_trip_records,
     text_line_stream,
     trip_record_stream,
 )
@@ -15,8 +14,7 @@ __all__ = [
     "table_path",
     "action_log_stream",
     "raw_line_stream",
-    "ragged_csv",
-    "ragged_csv_stream",
+    "landed_trip_records",
     "text_line_stream",
     "trip_record_stream",
 ]

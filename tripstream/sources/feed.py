@@ -1,104 +1,65 @@
 """Landed feed files read as batch or as streams, always with a declared schema.
 
-Files are taken oldest first (``latestFirst=false``) so a stream sees them in
-arrival order; ``maxFilesPerTrigger`` bounds a micro-batch.  Results of the
-jobs do not depend on it.
+Streams take files oldest first, so they see them in arrival order, and
+``max_files`` bounds a micro-batch.  Results of the jobs do not depend on it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripstream.schema import (
-    ACTION_LOG_SCHEMA,
-    RAW_TRIP_SCHEMA,
-    TEXT_LINE_SCHEMA,
-    TRIP_RECORD_SCHEMA,
-)
+from tripstream.functions import field_columns, is_blank, split_fields, strip_one_cr
+from tripstream.schema import ACTION_LOG_SCHEMA, FIELD_NAMES, TEXT_LINE_SCHEMA, TRIP_LINE_SCHEMA, TRIP_RECORD_SCHEMA
 
 
-def _stream(spark: SparkSession, schema, max_files: int | None):
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+def _stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None, fmt: str) -> DataFrame:
+    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader
+    return reader.load(path)
 
 
-def trip_record_stream(
-    spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Split feed records (22 text fields, ``file_name``, ``arrived_at``)
-    landed as files under ``path``."""
-    stream = _stream(spark, TRIP_RECORD_SCHEMA, max_files).format(fmt).load(path)
-    return stream.select(*TRIP_RECORD_SCHEMA.fieldNames())
-
-
-def _csv_options(reader):
-    return (
-        reader.option("mode", "PERMISSIVE")
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-    )
-
-
-def _with_file_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        *RAW_TRIP_SCHEMA.fieldNames(),
+def split_csv_records(lines: DataFrame) -> DataFrame:
+    """Feed records from the lines of ragged CSV files (read as text): short
+    lines get null trailing fields, extra fields are dropped, blank lines give
+    no record.  File name and arrival are those of the file itself."""
+    line = strip_one_cr(F.col("value"))
+    split = lines.where(~is_blank(line)).select(
+        F.explode(F.array(split_fields(line))).alias("f"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
+    return split.select(*field_columns(F.col("f"), FIELD_NAMES), "file_name", "arrived_at")
 
 
-def ragged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of ragged trip CSV files: short lines get null trailing
-    fields, extra fields are dropped; ``file_name`` and ``arrived_at`` come
-    from the file itself (name and modification time)."""
-    reader = _csv_options(spark.read.schema(RAW_TRIP_SCHEMA))
-    return _with_file_columns(reader.csv(path))
+def trip_record_stream(spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Feed records (22 text fields, ``file_name``, ``arrived_at``) landed
+    under ``path`` as Parquet tables or, with ``fmt="csv"``, as raw CSV files."""
+    if fmt == "csv":
+        return split_csv_records(_stream(spark, path, TEXT_LINE_SCHEMA, max_files, "text"))
+    return _stream(spark, path, TRIP_RECORD_SCHEMA, max_files, fmt).select(*TRIP_RECORD_SCHEMA.fieldNames())
 
 
-def ragged_csv_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Streaming twin of :func:`ragged_csv`."""
-    reader = _csv_options(_stream(spark, RAW_TRIP_SCHEMA, max_files))
-    return _with_file_columns(reader.csv(path))
+def landed_trip_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Batch twin of :func:`trip_record_stream`."""
+    if fmt == "csv":
+        return split_csv_records(spark.read.text(path))
+    return spark.read.schema(TRIP_RECORD_SCHEMA).format(fmt).load(path).select(*TRIP_RECORD_SCHEMA.fieldNames())
 
 
 def raw_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Raw feed lines ``(file_name, line_no, line)`` from landed text files.
-
-    Each file is read whole (feed files are minute files) and cut at ``\\n``;
-    the final newline of a file ends its last line rather than starting a new
-    one.  The feed file name is the ``file_name=`` folder when files are laid
-    out one folder per feed file, else the file's own name.
-    """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("latestFirst", "false")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    raw = reader.load(path)
-    if "file_name" in raw.columns:
-        name = F.col("file_name")
-    else:
-        name = F.col("_metadata.file_name")
-    pieces = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(
-        F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)
-    ).otherwise(pieces)
-    return raw.select(name.alias("file_name"), F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    """Raw feed lines ``(file_name, line_no, line)`` landed as Parquet files."""
+    return _stream(spark, path, TRIP_LINE_SCHEMA, max_files, "parquet")
 
 
-def action_log_stream(
-    spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet"
-) -> DataFrame:
+def action_log_stream(spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Action log rows ``(action, time)`` landed as files."""
-    return _stream(spark, ACTION_LOG_SCHEMA, max_files).format(fmt).load(path).select("action", "time")
+    return _stream(spark, path, ACTION_LOG_SCHEMA, max_files, fmt)
 
 
-def text_line_stream(
-    spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Free text lines ``(value)`` landed as files."""
-    return _stream(spark, TEXT_LINE_SCHEMA, max_files).format(fmt).load(path).select("value")
+def text_line_stream(spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Free text lines ``(value)`` landed as Parquet or, with ``fmt="text"``,
+    as plain text files."""
+    return _stream(spark, path, TEXT_LINE_SCHEMA, max_files, fmt)

@@ -1,7 +1,7 @@
 """Command line for the trend job.
 
     python -m tripstream.streaming --input DIR --zones PATH --checkpoint DIR --output DIR
-        [--max-files N] [--continuous SECONDS]
+        [--format parquet|csv] [--max-files N] [--continuous SECONDS]
 
 Runs the ten-minute trending-arrivals job over the feed files landed in
 ``--input``.  Without ``--continuous`` it processes what is there and stops;
@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--zones", required=True, help="zone table (Parquet)")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
     parser.add_argument("--output", required=True, help="output folder")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="split records or raw CSV files")
     parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     parser.add_argument("--continuous", type=float, default=None, help="run this many seconds with a 1 minute trigger")
     args = parser.parse_args(argv)
@@ -31,9 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.continuous:
         kw = {"trigger": {"processingTime": "1 minute"}, "timeout_seconds": args.continuous}
     report = jobs.trending_arrivals_stream(
-        spark, args.input, args.zones, args.checkpoint, args.output, max_files=args.max_files, **kw
+        spark, args.input, args.zones, args.checkpoint, args.output, max_files=args.max_files, fmt=args.format, **kw
     )
-    print(f"batches={report.batches} rows={report.input_rows} late_dropped={report.dropped_by_watermark}")
+    print(f"batches={report.batches} rows={report.input_rows}")
 
 
 if __name__ == "__main__":

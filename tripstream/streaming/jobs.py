@@ -7,9 +7,13 @@ memory between micro-batches - open windows, running counts, the previous
 window's arrivals - is Spark state kept in the checkpoint, so a stop and
 restart neither loses nor repeats anything.  Windowed jobs use a 30-minute
 event-time watermark and append output: each window is emitted once, when it
-closes.  Per-window outputs are written with dynamic partition overwrite, so a
-micro-batch replayed after a failure rewrites its folders instead of adding
-to them.  Each job has a ``read_*`` twin that reads its final table back.
+closes.  Result tables have one folder per micro-batch and reports one per
+window, so a micro-batch replayed after a failure rewrites its folders instead
+of adding to them.  Each job has a ``read_*`` twin that reads its table back,
+also while no window has closed yet.
+
+Jobs over trip records read Parquet tables or, with ``fmt="csv"``, the feed's
+raw CSV files.
 """
 
 from __future__ import annotations
@@ -18,55 +22,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream import sinks
-from tripstream.operators import actions, dropoffs, lines, trends, windows, words, zones
+from tripstream.operators import actions, dropoffs, lateness, lines, trends, windows, words, zones
 from tripstream.operators.lateness import WATERMARK_DELAY
-from tripstream.session import use_utc
+from tripstream.schema import FIELD_NAMES
+from tripstream.session import checkpoint as checkpoint_table
+from tripstream.session import ensure_folder, use_utc
 from tripstream.sources import feed
 from tripstream.streaming.runner import RunReport, run
 
+DROPOFF_SCHEMA = "file_name string, kind string, dropoff_ts timestamp, dropoff_lon double, dropoff_lat double"
 HOURLY_SCHEMA = "window_start string, window_end string, count bigint"
-
-
-def _dropoff_stream(spark: SparkSession, input_path: str, max_files: int | None) -> DataFrame:
+ZONE_HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, zone_id string, count bigint, line string"
+ZONE_10MIN_SCHEMA = "window_start timestamp, window_end timestamp, time bigint, zone_id string, count bigint"
+TREND_REPORT_SCHEMA = (
+    "window_start timestamp, time bigint, zone_id string, cur bigint, prev bigint, is_trend boolean, line string,"
+    " message string"
+)
+TREND_ROW_SCHEMA = (
+    "window_start timestamp, window_end timestamp, zone_id string, cur bigint, prev bigint, ratio double"
+)
+
+
+def _dropoff_stream(spark: SparkSession, input_path: str, max_files: int | None, fmt: str) -> DataFrame:
     use_utc(spark)
-    return dropoffs.trip_dropoffs(feed.trip_record_stream(spark, input_path, max_files))
+    return dropoffs.trip_dropoffs(feed.trip_record_stream(spark, input_path, max_files, fmt))
 
 
-def _overwrite_table(df: DataFrame, path: str, keys: list[str]) -> None:
-    sinks.write_folders(df, path, keys, "parquet")
+def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    columns = [part.split()[0] for part in schema.split(", ")]
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 # --- typed and raw tables ---------------------------------------------------
 
 
 def dropoffs_stream(
-    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, **kw
+    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, fmt: str = "parquet", **kw
 ) -> RunReport:
     """Append every feed record, typed, to a Parquet drop-off table; no
     window, no watermark, nothing dropped.  The file sink's own log makes
     each batch visible exactly once."""
-    stream = _dropoff_stream(spark, input_path, max_files)
+    stream = _dropoff_stream(spark, input_path, max_files, fmt)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", output)
-    return run(spark, writer, "trip_dropoffs", checkpoint, **kw)
+    return run(writer, "trip_dropoffs", checkpoint, **kw)
 
 
 def read_dropoffs(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("file_name", "kind", "dropoff_ts", "dropoff_lon", "dropoff_lat")
+    return _read_table(spark, output, DROPOFF_SCHEMA)
 
 
 def feed_ingest_stream(
     spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, **kw
 ) -> RunReport:
-    """Split raw feed files into the 22 positional text fields and append
+    """Split raw feed lines into the 22 positional text fields and append
     them, with file name and line number, to a raw trip table."""
     use_utc(spark)
     parsed = lines.parse_lines(feed.raw_line_stream(spark, input_path, max_files))
     writer = parsed.writeStream.format("parquet").outputMode("append").option("path", output)
-    return run(spark, writer, "trip_feed_ingest", checkpoint, **kw)
+    return run(writer, "trip_feed_ingest", checkpoint, **kw)
 
 
 def read_feed_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    return _read_table(spark, output, "file_name string, line_no int, " + ", ".join(f"{c} string" for c in FIELD_NAMES))
 
 
 # --- hourly counts ------------------------------------------------------------
@@ -79,24 +96,51 @@ def hourly_count_stream(
     output: str,
     max_files: int | None = None,
     delay: str = WATERMARK_DELAY,
+    fmt: str = "parquet",
     **kw,
 ) -> RunReport:
     """Hourly feed row counts; each closed hour written once as its own JSON
     folder labelled by date and ``(hour + 1) * 360000``."""
-    stream = _dropoff_stream(spark, input_path, max_files).withWatermark("dropoff_ts", delay)
+    stream = _dropoff_stream(spark, input_path, max_files, fmt).withWatermark("dropoff_ts", delay)
     counts = windows.window_counts(stream, "dropoff_ts", "1 hour")
+    ensure_folder(spark, output)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         sinks.write_hourly_json(windows.as_text_bounds(batch), output)
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return run(spark, writer, "trip_hourly_count", checkpoint, **kw)
+    return run(writer, "trip_hourly_count", checkpoint, **kw)
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(HOURLY_SCHEMA).json(output).select("window_start", "window_end", "count")
 
 
+def hourly_late_report(
+    spark: SparkSession, input_path: str, output: str, reports: str, delay: str = WATERMARK_DELAY, fmt: str = "parquet"
+) -> DataFrame:
+    """How many rows a finished run of :func:`hourly_count_stream` dropped as
+    late: the landed rows of all closed hours (``closed_rows``) less those it
+    ``emitted``.  ``late_rows`` counts the rows that the watermark makes late
+    file by file.  Spark's own metric counts groups of rows, not rows.  Each
+    report is added to the table at ``reports``.
+    """
+    use_utc(spark)
+    records = feed.landed_trip_records(spark, input_path, fmt)
+    counts = checkpoint_table(windows.window_counts(lateness.flag_late(records, delay), "dropoff_ts", "1 hour", ["is_late"]))
+    latest = dropoffs.trip_dropoffs(records).agg((F.max("dropoff_ts") - F.expr(f"INTERVAL {delay}")).alias("t")).first()["t"]
+    rows = F.col("count")
+    figures = counts.agg(
+        F.coalesce(F.sum(F.when(F.col("window_end") <= F.lit(latest), rows)), F.lit(0)).alias("closed_rows"),
+        F.coalesce(F.sum(F.when(F.col("is_late"), rows)), F.lit(0)).alias("late_rows"),
+    ).first()
+    emitted = read_hourly_counts(spark, output).agg(F.sum("count")).first()[0] or 0
+    row = (figures["closed_rows"], emitted, figures["closed_rows"] - emitted, figures["late_rows"])
+    report = spark.createDataFrame([row], "closed_rows bigint, emitted bigint, dropped bigint, late_rows bigint")
+    report.write.mode("append").parquet(reports)
+    return report
+
+
 def zone_box_stream(
     spark: SparkSession,
     input_path: str,
@@ -105,32 +149,34 @@ def zone_box_stream(
     output: str,
     max_files: int | None = None,
     delay: str = WATERMARK_DELAY,
+    fmt: str = "parquet",
     **kw,
 ) -> RunReport:
     """Hourly drop-offs per zone by bounding box; each closed hour written
     once as text lines ``(zone, count)`` in its own folder (``lines/``), and
     as rows of a table (``table/``)."""
     grid = zones.ZoneGrid.build(spark.read.parquet(zones_path))
-    stream = _dropoff_stream(spark, input_path, max_files).withWatermark("dropoff_ts", delay)
-    zoned = grid.assign(stream, "box").where(F.col("zone_id").isNotNull())
+    stream = _dropoff_stream(spark, input_path, max_files, fmt).withWatermark("dropoff_ts", delay)
+    zoned = grid.assign(stream, {"zone_id": "box"}).where(F.col("zone_id").isNotNull())
     counts = windows.window_counts(zoned, "dropoff_ts", "1 hour", ["zone_id"]).withColumn(
         "line", F.format_string("(%s, %d)", F.col("zone_id"), F.col("count"))
     )
+    ensure_folder(spark, f"{output}/table")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             sinks.write_hourly_lines(batch, f"{output}/lines")
-            _overwrite_table(sinks.with_hour_folder(batch), f"{output}/table", ["date", "hour_label"])
+            sinks.write_part(batch, f"{output}/table", epoch_id)
         finally:
             batch.unpersist()
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return run(spark, writer, "zone_hourly_box_count", checkpoint, **kw)
+    return run(writer, "zone_hourly_box_count", checkpoint, **kw)
 
 
 def read_zone_box_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/table").select("window_start", "window_end", "zone_id", "count", "line")
+    return _read_table(spark, f"{output}/table", ZONE_HOURLY_SCHEMA)
 
 
 def polygon_10min_stream(
@@ -141,34 +187,36 @@ def polygon_10min_stream(
     output: str,
     max_files: int | None = None,
     delay: str = WATERMARK_DELAY,
+    fmt: str = "parquet",
     **kw,
 ) -> RunReport:
     """Ten-minute drop-offs per polygon zone (``others`` included); each
-    closed window written once as a folder of the count table."""
+    closed window written once."""
     grid = zones.ZoneGrid.build(spark.read.parquet(zones_path))
-    stream = _dropoff_stream(spark, input_path, max_files).withWatermark("dropoff_ts", delay)
-    zoned = grid.assign(stream, "polygon")
+    stream = _dropoff_stream(spark, input_path, max_files, fmt).withWatermark("dropoff_ts", delay)
+    zoned = grid.assign(stream, {"zone_id": "polygon"})
     counts = windows.with_epoch(windows.window_counts(zoned, "dropoff_ts", "10 minutes", ["zone_id"]))
+    ensure_folder(spark, f"{output}/table")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _overwrite_table(batch, f"{output}/table", ["time"])
+        sinks.write_part(batch, f"{output}/table", epoch_id)
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return run(spark, writer, "zone_10min_polygon_count", checkpoint, **kw)
+    return run(writer, "zone_10min_polygon_count", checkpoint, **kw)
 
 
 def read_polygon_10min(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/table").select("window_start", "window_end", "time", "zone_id", "count")
+    return _read_table(spark, f"{output}/table", ZONE_10MIN_SCHEMA)
 
 
 # --- trends -----------------------------------------------------------------------
 
 
-def _pair_stream(spark, input_path, zones_path, max_files, delay):
+def _pair_stream(spark, input_path, zones_path, max_files, delay, fmt):
     zones_df = spark.read.parquet(zones_path)
     grid = zones.ZoneGrid.build(zones_df)
-    stream = _dropoff_stream(spark, input_path, max_files).withWatermark("dropoff_ts", delay)
-    zoned = grid.assign(stream, "polygon").select("dropoff_ts", "zone_id")
+    stream = _dropoff_stream(spark, input_path, max_files, fmt).withWatermark("dropoff_ts", delay)
+    zoned = grid.assign(stream, {"zone_id": "polygon"}).select("dropoff_ts", "zone_id")
     return zones_df, trends.pair_counts(zoned)
 
 
@@ -180,41 +228,35 @@ def trending_arrivals_stream(
     output: str,
     max_files: int | None = None,
     delay: str = WATERMARK_DELAY,
+    fmt: str = "parquet",
     **kw,
 ) -> RunReport:
     """The trend job: per closed ten-minute window and zone, arrivals now and
     in the previous window, from one sliding-window aggregation whose state
     lives in the checkpoint.  Writes, once per closed window:
 
-    * ``windows/time=<epoch>/zone_id=<zone>/`` - the zone's line
+    * ``windows/time=<epoch>/<zone>.txt`` - the zone's line
       ``(zone, (cur, time, prev))``;
-    * ``alerts/time=<epoch>/`` - one alert message per trend row;
-    * ``table/time=<epoch>/`` - the report rows.
+    * ``alerts`` - one alert message per trend row;
+    * ``table`` - the report rows.
     """
-    zones_df, pairs = _pair_stream(spark, input_path, zones_path, max_files, delay)
-    zone_set = zones.ZoneSet.load(zones_df)
+    zones_df, pairs = _pair_stream(spark, input_path, zones_path, max_files, delay, fmt)
+    ensure_folder(spark, f"{output}/table")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        report = trends.trend_report(trends.dense_pairs(batch, zone_set.zone_ids), zone_set).persist()
-        try:
-            sinks.write_window_zone_lines(report, f"{output}/windows")
-            sinks.write_alerts(report, f"{output}/alerts")
-            _overwrite_table(report, f"{output}/table", ["time"])
-        finally:
-            report.unpersist()
+        batch = batch.persist()
+        sinks.write_part(trends.trend_report(trends.dense_pairs(batch, zones_df)), f"{output}/table", epoch_id)
+        batch.unpersist()
+        report = spark.read.schema(TREND_REPORT_SCHEMA).parquet(f"{output}/table/part={epoch_id}")
+        sinks.write_window_zone_lines(report, f"{output}/windows")
+        sinks.write_part(sinks.alert_messages(report), f"{output}/alerts", epoch_id, "text")
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write)
-    return run(spark, writer, "trending_arrivals", checkpoint, **kw)
+    return run(writer, "trending_arrivals", checkpoint, **kw)
 
 
 def read_trending_arrivals(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/table").select(
-        "window_start", "time", "zone_id", "cur", "prev", "is_trend", "line", "message"
-    )
-
-
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.text(f"{output}/alerts").select(F.col("value").alias("message"))
+    return _read_table(spark, f"{output}/table", TREND_REPORT_SCHEMA)
 
 
 def trend_rows_stream(
@@ -225,25 +267,23 @@ def trend_rows_stream(
     output: str,
     max_files: int | None = None,
     delay: str = WATERMARK_DELAY,
+    fmt: str = "parquet",
     **kw,
 ) -> RunReport:
     """Alert table of doubled ten-minute arrivals, each trend row written
-    once when its window closes (folder per window of ``table/``)."""
-    _, pairs = _pair_stream(spark, input_path, zones_path, max_files, delay)
+    once when its window closes."""
+    _, pairs = _pair_stream(spark, input_path, zones_path, max_files, delay, fmt)
+    ensure_folder(spark, f"{output}/table")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = trends.trend_rows(batch).withColumn("time", F.unix_seconds("window_start"))
-        _overwrite_table(rows, f"{output}/table", ["time"])
+        sinks.write_part(trends.trend_rows(batch), f"{output}/table", epoch_id)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write)
-    return run(spark, writer, "trend_rows", checkpoint, **kw)
+    return run(writer, "trend_rows", checkpoint, **kw)
 
 
 def read_trend_rows(spark: SparkSession, output: str) -> DataFrame:
-    schema = "window_start timestamp, window_end timestamp, zone_id string, cur bigint, prev bigint, ratio double, time bigint"
-    return spark.read.schema(schema).parquet(f"{output}/table").select(
-        "window_start", "window_end", "zone_id", "cur", "prev", "ratio"
-    )
+    return _read_table(spark, f"{output}/table", TREND_ROW_SCHEMA)
 
 
 # --- running, fully restated results ---------------------------------------------
@@ -278,15 +318,15 @@ def read_latest(spark: SparkSession, output: str) -> DataFrame:
 
 
 def action_count_complete(
-    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, **kw
+    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, fmt: str = "parquet", **kw
 ) -> RunReport:
     """Running hourly count per action over the action log read as a stream,
     no watermark (every row counts whenever it arrives), the whole table
     restated after each update."""
     use_utc(spark)
-    typed = actions.actions_typed(feed.action_log_stream(spark, input_path, max_files))
+    typed = actions.actions_typed(feed.action_log_stream(spark, input_path, max_files, fmt))
     counts = actions.action_hourly_count(typed)
-    return run(spark, _restated(counts, output), "action_hourly_count", checkpoint, **kw)
+    return run(_restated(counts, output), "action_hourly_count", checkpoint, **kw)
 
 
 def register_latest(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -297,10 +337,10 @@ def register_latest(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 
 def word_count_stream(
-    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, **kw
+    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, fmt: str = "parquet", **kw
 ) -> RunReport:
     """Running word count over text lines read as a stream, restated whole
     after each update."""
     use_utc(spark)
-    counts = words.word_count(feed.text_line_stream(spark, input_path, max_files))
-    return run(spark, _restated(counts, output), "word_count", checkpoint, **kw)
+    counts = words.word_count(feed.text_line_stream(spark, input_path, max_files, fmt))
+    return run(_restated(counts, output), "word_count", checkpoint, **kw)

@@ -7,13 +7,13 @@ stop - the same code then runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import time
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-#: Progress reports kept per query, enough to sum metrics over a whole run.
-PROGRESS_KEPT = 100_000
+#: Seconds between looks at the progress.  Spark keeps the last 100 reports.
+LOOK_SECONDS = 2
 
 
 @dataclass
@@ -23,12 +23,18 @@ class RunReport:
     name: str
     batches: int = 0
     input_rows: int = 0
-    dropped_by_watermark: int = 0
-    progress: list = field(default_factory=list, repr=False)
+    seen: str = ""
+
+    def add(self, query: StreamingQuery) -> None:
+        """Add up the progress since the last look."""
+        for progress in query.recentProgress:
+            if progress.timestamp > self.seen:
+                self.seen = progress.timestamp
+                self.batches += 1
+                self.input_rows += int(progress.numInputRows or 0)
 
 
 def run(
-    spark: SparkSession,
     writer: DataStreamWriter,
     name: str,
     checkpoint: str,
@@ -37,29 +43,23 @@ def run(
 ) -> RunReport:
     """Start ``writer`` with its checkpoint and wait for it.
 
-    ``trigger`` defaults to ``{"availableNow": True}``; with another trigger
-    the query runs until ``timeout_seconds`` and is then stopped.  The report
-    sums input rows and rows the watermark dropped as late over all batches.
+    ``trigger`` defaults to ``{"availableNow": True}``, which ends by itself;
+    it is an error if it has not within ``timeout_seconds``.  With another
+    trigger the query runs for that time, a minute by default, and is stopped.
     """
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(PROGRESS_KEPT))
     trigger = trigger or {"availableNow": True}
+    ends = "availableNow" in trigger or "once" in trigger
+    until = time.monotonic() + (timeout_seconds or (float("inf") if ends else 60))
+    report = RunReport(name)
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
-        if "availableNow" in trigger or "once" in trigger:
-            query.awaitTermination(timeout_seconds)
-        else:
-            query.awaitTermination(timeout_seconds or 60)
+        while not query.awaitTermination(LOOK_SECONDS):
+            report.add(query)
+            if time.monotonic() > until:
+                if ends:
+                    raise TimeoutError(f"{name} has not read all files within {timeout_seconds} s")
+                break
     finally:
-        if query.isActive:
-            query.stop()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query {name} failed: {error}")
-    report = RunReport(name)
-    for p in query.recentProgress:
-        report.progress.append(p)
-        report.batches += 1
-        report.input_rows += int(p.numInputRows or 0)
-        for op in p.stateOperators or []:
-            report.dropped_by_watermark += int(op.numRowsDroppedByWatermark or 0)
+        query.stop()
+    report.add(query)
     return report
