@@ -3,7 +3,9 @@ zone, done in exact rational arithmetic on the double values."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -156,3 +158,19 @@ def test_catalog_closes_ring(spark, small):
         edges = r["edges"]
         assert edges[-1]["bx"] == edges[0]["ax"] and edges[-1]["by"] == edges[0]["ay"]
         assert r["x0"] <= r["x1"] and r["y0"] <= r["y1"]
+
+
+def test_flows_and_kinds_add_up_to_the_zone_counts(spark, odd):
+    hourly = batch.zone_box_vs_polygon_hourly(spark, odd).where("polygon_count > 0").collect()
+    want = {(r["window_start"], r["zone_id"]): r["polygon_count"] for r in hourly}
+    flows, kinds = batch.zone_flow_hourly(spark, odd).collect(), batch.zone_hourly_polygon_by_kind(spark, odd).collect()
+    into, by_kind = Counter(), Counter()
+    for r in flows:
+        if r["to_zone"] != zones.OTHERS:
+            into[r["window_start"], r["to_zone"]] += r["trips"]
+    for r in kinds:
+        by_kind[r["window_start"], r["zone_id"]] += r["count"]
+    assert into == want and by_kind == want
+    count = {(r["window_start"], r["zone_id"], r["kind"]): r["count"] for r in kinds}
+    hour = dt.timedelta(hours=1)
+    assert all(r["prev"] == count.get((r["window_start"] - hour, r["zone_id"], r["kind"]), 0) for r in kinds)

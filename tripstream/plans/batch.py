@@ -164,6 +164,38 @@ def zone_box_vs_polygon_hourly(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def zone_hourly_polygon_by_kind(spark: SparkSession, base: str) -> DataFrame:
+    """Polygon drop-offs per hour, zone and record layout, beside the hour
+    before, to see which feed drives a zone's trend."""
+    zoned = _zoned(spark, base, "polygon").where(F.col("zone_id") != zones.OTHERS)
+    counts = checkpoint(windows.window_counts(zoned, "dropoff_ts", "1 hour", ["zone_id", "kind"]))
+    before = counts.select(F.col("window_end").alias("window_start"), "zone_id", "kind", F.col("count").alias("prev"))
+    joined = counts.join(before, ["window_start", "zone_id", "kind"], "left")
+    prev = F.coalesce("prev", F.lit(0)).alias("prev")
+    return joined.select("window_start", "window_end", "zone_id", "kind", "count", prev)
+
+
+def zone_flow_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Trips and their mean minutes between pickup and drop-off zones per hour
+    of drop-off, to see where a zone's arrivals come from."""
+    trips = trip_canonical(spark, base).where(F.col("dropoff_ts").isNotNull())
+    grid = _zone_grid(spark, base)
+    placed = grid.assign(trips, {"from_zone": "polygon"}, "pickup_lon", "pickup_lat")
+    placed = grid.assign(placed, {"to_zone": "polygon"})
+    minutes = (F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / 60_000_000
+    flows = placed.groupBy(F.window("dropoff_ts", "1 hour").alias("w"), "from_zone", "to_zone").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(minutes).alias("avg_minutes")
+    )
+    return flows.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "from_zone",
+        "to_zone",
+        "trips",
+        "avg_minutes",
+    )
+
+
 def zone_10min_polygon_count(spark: SparkSession, base: str) -> DataFrame:
     """Drop-offs per ten-minute window and polygon zone, ``others`` included."""
     zoned = _zoned(spark, base, "polygon")
