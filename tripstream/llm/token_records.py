@@ -22,6 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ NO_ID = np.iinfo(np.int64).min
 
 MASK_DELTA = 0xA282EAD8
 
-#: Words remembered by a task; their encodings take some 100 bytes each.
+#: Words remembered by a Python worker; their encodings take some 100 bytes each.
 MAX_WORDS = 500_000
 
 MANIFEST = "shard long, path string, records long, tokens long, id_bytes int"
@@ -112,6 +113,14 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def load_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker.  Spark reuses its workers, so words that
+    one task has encoded are known to the next."""
+    tokenizer = load_tokenizer(path)
+    return WordEncoder(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> str:
     """Encode every text of ``docs`` (doc_id, text), end it with ``end_id`` and
     write the shards, their indexes and the manifest into ``folder``.
@@ -126,9 +135,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     store.create_dir(root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        id_type = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        encoder, end = WordEncoder(tokenizer, id_type), np.array([end_id], id_type).tobytes()
+        encoder = load_encoder(tokenizer_path)
+        end = np.array([end_id], encoder.id_type).tobytes()
         shard = TaskContext.get().partitionId()
         path, index, offset = f"{shard:06d}-{uuid.uuid4().hex}", [], 0
         to, at = fs.FileSystem.from_uri(folder)
