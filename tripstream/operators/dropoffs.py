@@ -37,13 +37,14 @@ def trip_dropoffs(records: DataFrame) -> DataFrame:
     return records.select(F.col("file_name"), *dropoff_columns())
 
 
-def trip_canonical(records: DataFrame) -> DataFrame:
-    """Yellow and green records on one typed schema with named fields.
+def trip_canonical(records: DataFrame, *keep: str) -> DataFrame:
+    """Yellow and green records on one typed schema with named fields, after
+    the columns ``keep``.
 
     Records of any other kind are left out; unreadable values become null.
     """
     kind = F.col("col_1")
-    cols = [F.col("file_name"), kind.alias("kind")]
+    cols = [*keep, "file_name", kind.alias("kind")]
     for name, typ, y, g in CANONICAL_FIELDS:
         raw = routed(y, g)
         if typ == "timestamp":

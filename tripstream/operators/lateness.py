@@ -41,9 +41,9 @@ def file_arrivals(records: DataFrame) -> DataFrame:
     )
 
 
-def watermark_before(files: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Add ``prior_max``: latest drop-off over files strictly before each file
-    in ``(arrival, file_name)`` order (null when there is none)."""
+def max_before(files: DataFrame, column: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``prior_max``: the greatest ``column`` over the files strictly before
+    each one in ``(arrival, file_name)`` order (null when there is none)."""
     bucket = F.floor(F.unix_seconds(F.col("arrival")) / F.lit(bucket_seconds)).cast("bigint")
     files = files.withColumn("bucket", bucket)
     in_bucket = (
@@ -51,17 +51,17 @@ def watermark_before(files: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         .orderBy("arrival", "file_name")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = files.withColumn("within_max", F.max("file_max").over(in_bucket))
-    buckets = files.groupBy("bucket").agg(F.max("file_max").alias("bucket_max"))
+    within = files.withColumn("within_max", F.max(column).over(in_bucket))
+    buckets = files.groupBy("bucket").agg(F.max(column).alias("bucket_max"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = buckets.select("bucket", F.max("bucket_max").over(earlier).alias("before_max"))
-    joined = within.join(before, "bucket", "left")
-    return joined.select(
-        "file_name",
-        "arrival",
-        "file_max",
-        F.greatest("within_max", "before_max").alias("prior_max"),
-    )
+    joined = within.join(before, "bucket", "left").withColumn("prior_max", F.greatest("within_max", "before_max"))
+    return joined.drop("bucket", "within_max", "before_max")
+
+
+def watermark_before(files: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``prior_max``: latest drop-off over files strictly before each file."""
+    return max_before(files, "file_max", bucket_seconds)
 
 
 def flag_late(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -107,11 +107,37 @@ def late_rows_per_window(
     )
 
 
+def delay_profile(records: DataFrame) -> DataFrame:
+    """For each delay in minutes that some row needs to be in time: how many rows
+    need exactly it, and how many need more and so would be late under it."""
+    behind = F.unix_seconds("watermark") - F.unix_seconds("dropoff_ts")
+    need = F.greatest(F.lit(0), F.coalesce(F.ceil(behind / 60), F.lit(0))).cast("bigint")
+    timed = flag_late(records, "0 minutes").where(F.col("dropoff_ts").isNotNull())
+    counts = timed.groupBy(need.alias("delay_minutes")).agg(F.count(F.lit(1)).alias("rows"))
+    # One row per minute of delay, so ordering them in one task is cheap.
+    longer = Window.orderBy(F.desc("delay_minutes")).rowsBetween(Window.unboundedPreceding, -1)
+    late = F.coalesce(F.sum("rows").over(longer), F.lit(0))
+    every = Window.orderBy(F.desc("delay_minutes")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.select("delay_minutes", "rows", late.alias("late"), (late / F.sum("rows").over(every)).alias("late_share"))
+
+
+def arrival_gaps(records: DataFrame) -> DataFrame:
+    """Per file: its arrival, the file before it and the minutes between the two."""
+    files = file_arrivals(records).select("file_name", "arrival", F.struct("arrival", "file_name").alias("place"))
+    # The greatest place before a file is that of the file just before it.
+    placed = max_before(files, "place")
+    gap = (F.unix_micros("arrival") - F.unix_micros("prior_max.arrival")) / 60_000_000
+    return placed.select("file_name", "arrival", F.col("prior_max.file_name").alias("prev_file"), gap.alias("gap_minutes"))
+
+
 __all__ = [
     "WATERMARK_DELAY",
     "file_arrivals",
+    "max_before",
     "watermark_before",
     "flag_late",
     "late_rows",
     "late_rows_per_window",
+    "delay_profile",
+    "arrival_gaps",
 ]

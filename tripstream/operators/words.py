@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstream.functions import split_words
@@ -18,3 +18,18 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
         F.explode(split_words(F.col(column))).alias("word")
     )
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def text_words(lines: DataFrame) -> DataFrame:
+    """``word, count`` of the non-empty pieces between spaces and line ends."""
+    pieces = lines.select(F.explode(F.split("value", "[ \\n\\r]")).alias("word")).where("word != ''")
+    return pieces.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` most frequent words, equal counts by word, each with its share
+    of all words counted."""
+    total = counts.agg(F.sum("count").alias("total"))
+    first = counts.orderBy(F.desc("count"), "word").limit(n)
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), "word"))
+    return first.join(total).select(rank.alias("rank"), "word", "count", (F.col("count") / F.col("total")).alias("share"))

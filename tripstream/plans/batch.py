@@ -10,8 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream import sinks
-from tripstream.operators import actions, dropoffs, lateness, lines, quality, trends, windows, words, zones
-from tripstream.session import checkpoint, use_utc
+from tripstream.operators import (
+    actions,
+    daily_pattern,
+    dropoffs,
+    feed_load,
+    lateness,
+    lines,
+    quality,
+    trends,
+    windows,
+    words,
+    zones,
+)
+from tripstream.session import checkpoint, run_dir, stored, use_utc
 from tripstream.sources import read_table
 
 
@@ -63,6 +75,15 @@ def trip_line_accepted(spark: SparkSession, base: str) -> DataFrame:
     return lines.accepted_trips(read_table(spark, base, "trip_lines"))
 
 
+def trip_feed_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the raw feed lines into an accepted and a quarantine table; gives
+    the control totals per file."""
+    use_utc(spark)
+    output = run_dir(spark, "feed")
+    feed_load.load_feed(read_table(spark, base, "trip_lines"), output, load=1)
+    return feed_load.read_totals(spark, output).drop("part")
+
+
 def trip_file_quality(spark: SparkSession, base: str) -> DataFrame:
     """Per feed file: rows, defects, drop-off range and arrival delay."""
     return quality.file_quality(_records(spark, base))
@@ -81,6 +102,16 @@ def late_rows_per_window(spark: SparkSession, base: str) -> DataFrame:
     return lateness.late_rows_per_window(_records(spark, base))
 
 
+def watermark_delay_profile(spark: SparkSession, base: str) -> DataFrame:
+    """For each watermark delay in minutes, how many rows would come too late."""
+    return lateness.delay_profile(_records(spark, base))
+
+
+def trip_file_arrival_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes between consecutive feed files in arrival order."""
+    return lateness.arrival_gaps(_records(spark, base))
+
+
 # --- hourly counts ------------------------------------------------------------
 
 
@@ -175,6 +206,31 @@ def zone_hourly_polygon_by_kind(spark: SparkSession, base: str) -> DataFrame:
     return joined.select("window_start", "window_end", "zone_id", "kind", "count", prev)
 
 
+def _zone_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Drop-offs per hour and polygon zone, ``others`` included."""
+    return checkpoint(windows.window_counts(_zoned(spark, base, "polygon"), "dropoff_ts", "1 hour", ["zone_id"]))
+
+
+def zone_surge_vs_usual(spark: SparkSession, base: str) -> DataFrame:
+    """Each zone's hourly arrivals beside its mean at that clock hour over the
+    seven days before, to tell surges from daily rush hours."""
+    return daily_pattern.surge_vs_usual(_zone_hours(spark, base))
+
+
+def zone_arrival_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Every zone's arrivals in each of the feed's last 24 hours, beside what the
+    days before let expect.  The learned pattern is kept as a table."""
+    counts = _zone_hours(spark, base)
+    last = counts.agg(F.max("window_start")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "window_start timestamp, zone_id string, actual bigint, forecast double")
+    first = F.lit(last) - F.expr("INTERVAL 23 HOURS")
+    pattern = stored(daily_pattern.learn_pattern(counts, first), "zone-pattern")
+    forecast = daily_pattern.forecast_day(pattern, read_table(spark, base, "zones"), first)
+    actual = F.coalesce("count", F.lit(0)).alias("actual")
+    return forecast.join(counts, ["window_start", "zone_id"], "left").select("window_start", "zone_id", actual, "forecast")
+
+
 def zone_flow_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Trips and their mean minutes between pickup and drop-off zones per hour
     of drop-off, to see where a zone's arrivals come from."""

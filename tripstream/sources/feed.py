@@ -14,8 +14,19 @@ from tripstream.functions import field_columns, is_blank, split_fields, strip_on
 from tripstream.schema import ACTION_LOG_SCHEMA, FIELD_NAMES, TEXT_LINE_SCHEMA, TRIP_LINE_SCHEMA, TRIP_RECORD_SCHEMA
 
 
-def _stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None, fmt: str) -> DataFrame:
-    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+#: Stands for a quoted empty field while an action log is read: Spark gives null
+#: both for it and for a field with nothing in it, unless told otherwise.
+EMPTY = "\x00"
+
+#: Action logs have a header line, and doubled quotes inside quoted fields, which
+#: may hold line ends.
+ACTION_CSV = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "emptyValue": EMPTY}
+
+
+def _stream(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None, fmt: str, **options
+) -> DataFrame:
+    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false").options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.load(path)
@@ -38,14 +49,14 @@ def trip_record_stream(spark: SparkSession, path: str, max_files: int | None = N
     """Feed records (22 text fields, ``file_name``, ``arrived_at``) landed
     under ``path`` as Parquet tables or, with ``fmt="csv"``, as raw CSV files."""
     if fmt == "csv":
-        return split_csv_records(_stream(spark, path, TEXT_LINE_SCHEMA, max_files, "text"))
+        return split_csv_records(_stream(spark, path, TEXT_LINE_SCHEMA, max_files, "text", lineSep="\n"))
     return _stream(spark, path, TRIP_RECORD_SCHEMA, max_files, fmt).select(*TRIP_RECORD_SCHEMA.fieldNames())
 
 
 def landed_trip_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Batch twin of :func:`trip_record_stream`."""
     if fmt == "csv":
-        return split_csv_records(spark.read.text(path))
+        return split_csv_records(spark.read.text(path, lineSep="\n"))
     return spark.read.schema(TRIP_RECORD_SCHEMA).format(fmt).load(path).select(*TRIP_RECORD_SCHEMA.fieldNames())
 
 
@@ -55,10 +66,22 @@ def raw_line_stream(spark: SparkSession, path: str, max_files: int | None = None
 
 
 def action_log_stream(spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Action log rows ``(action, time)`` landed as files."""
+    """Action log rows ``(action, time)`` landed as Parquet tables or, with
+    ``fmt="csv"``, as CSV files that each begin with a header line."""
+    if fmt == "csv":
+        return _with_empty_text(_stream(spark, path, ACTION_LOG_SCHEMA, max_files, fmt, **ACTION_CSV))
     return _stream(spark, path, ACTION_LOG_SCHEMA, max_files, fmt)
 
 
+def action_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the action log's CSV files under ``path``."""
+    return _with_empty_text(spark.read.schema(ACTION_LOG_SCHEMA).options(**ACTION_CSV).csv(path))
+
+
+def _with_empty_text(log: DataFrame) -> DataFrame:
+    return log.withColumn("action", F.when(F.col("action") == EMPTY, "").otherwise(F.col("action")))
+
+
 def text_line_stream(spark: SparkSession, path: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Free text lines ``(value)`` landed as Parquet or, with ``fmt="text"``,
     as plain text files."""

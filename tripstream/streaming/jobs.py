@@ -18,11 +18,13 @@ raw CSV files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream import sinks
-from tripstream.operators import actions, dropoffs, lateness, lines, trends, windows, words, zones
+from tripstream.operators import action_load, actions, dropoffs, lateness, lines, trends, windows, words, zones
 from tripstream.operators.lateness import WATERMARK_DELAY
 from tripstream.schema import FIELD_NAMES
 from tripstream.session import checkpoint as checkpoint_table
@@ -38,6 +40,7 @@ TREND_REPORT_SCHEMA = (
     "window_start timestamp, time bigint, zone_id string, cur bigint, prev bigint, is_trend boolean, line string,"
     " message string"
 )
+FIRST_SEEN_SCHEMA = ", ".join(f"{c} string" for c in (*FIELD_NAMES, "file_name")) + ", arrival timestamp"
 TREND_ROW_SCHEMA = (
     "window_start timestamp, window_end timestamp, zone_id string, cur bigint, prev bigint, ratio double"
 )
@@ -86,6 +89,37 @@ def read_feed_table(spark: SparkSession, output: str) -> DataFrame:
     return _read_table(spark, output, "file_name string, line_no int, " + ", ".join(f"{c} string" for c in FIELD_NAMES))
 
 
+def dedup_stream(
+    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, fmt: str = "parquet", **kw
+) -> RunReport:
+    """Append each record (all 22 fields equal, null equal to null) to a trip
+    table once, with the first file that holds it and that file's arrival.
+
+    Records may be sent again at any time, so all of them stay in the state:
+    set RocksDB as the session's state store for a long feed.
+    """
+    use_utc(spark)
+    records = feed.trip_record_stream(spark, input_path, max_files, fmt).withColumn("batch_time", F.current_timestamp())
+    seen = records.groupBy(*FIELD_NAMES).agg(
+        F.min(F.struct("arrived_at", "file_name")).alias("first"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"),
+    )
+    ensure_folder(spark, output)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        # Spark gives every record of this batch; those also in an earlier one are known.
+        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        rows = new.select(*FIELD_NAMES, "first.file_name", F.col("first.arrived_at").alias("arrival"))
+        sinks.write_part(rows, output, epoch_id)
+
+    return run(seen.writeStream.outputMode("update").foreachBatch(write), "trip_dedup", checkpoint, **kw)
+
+
+def read_first_seen(spark: SparkSession, output: str) -> DataFrame:
+    return _read_table(spark, output, FIRST_SEEN_SCHEMA)
+
+
 # --- hourly counts ------------------------------------------------------------
 
 
@@ -289,13 +323,15 @@ def read_trend_rows(spark: SparkSession, output: str) -> DataFrame:
 # --- running, fully restated results ---------------------------------------------
 
 
-def _restated(result: DataFrame, output: str):
-    """foreachBatch writer for complete output: each update is written whole
-    as the next version folder ``v<epoch>``; a replayed epoch rewrites its
-    own folder."""
+def _restated(result: DataFrame, output: str, report: Callable[[DataFrame], DataFrame] = lambda whole: whole):
+    """foreachBatch writer for complete output: each update is written whole,
+    as ``report`` makes it, as the next version folder ``v<epoch>``; a replayed
+    epoch rewrites its own folder."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/v{epoch_id:012d}")
+        batch = batch.persist()
+        report(batch).write.mode("overwrite").parquet(f"{output}/v{epoch_id:012d}")
+        batch.unpersist()
 
     return result.writeStream.outputMode("complete").foreachBatch(write)
 
@@ -344,3 +380,29 @@ def word_count_stream(
     use_utc(spark)
     counts = words.word_count(feed.text_line_stream(spark, input_path, max_files, fmt))
     return run(_restated(counts, output), "word_count", checkpoint, **kw)
+
+
+def top_words_stream(
+    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, n: int = 100, **kw
+) -> RunReport:
+    """The ``n`` most frequent words of all plain text files read so far,
+    ranked anew after each update."""
+    use_utc(spark)
+    counts = words.text_words(feed.text_line_stream(spark, input_path, max_files, "text"))
+    return run(_restated(counts, output, lambda whole: words.top_words(whole, n)), "top_words", checkpoint, **kw)
+
+
+def action_load_stream(
+    spark: SparkSession, input_path: str, checkpoint: str, output: str, max_files: int | None = None, **kw
+) -> RunReport:
+    """Load the action log's CSV files as they arrive into the tables
+    ``accepted`` and ``quarantine`` (see :func:`action_load.load_actions`)."""
+    use_utc(spark)
+    for table in ("accepted", "quarantine"):
+        ensure_folder(spark, f"{output}/{table}")
+    log = feed.action_log_stream(spark, input_path, max_files, "csv")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        action_load.load_actions(batch, output, epoch_id)
+
+    return run(log.writeStream.foreachBatch(write), "action_load", checkpoint, **kw)
