@@ -18,6 +18,7 @@ so files left by a failed task attempt are never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -44,6 +45,12 @@ MASK_DELTA = 0xA282EAD8
 #: Words remembered by a Python worker; their encodings take some 100 bytes each.
 MAX_WORDS = 500_000
 
+#: Letters, then an ASCII character that is none, and the rest.
+LETTERS_AND_TAIL = re.compile(r"([^\W\d_]+)([\0-@\[-`{-\x7f].*)", re.DOTALL)
+
+SPACE_AFTER_SPACE = re.compile(r"\s ")
+CUT = re.compile(r"(?<=\S) ")
+
 MANIFEST = "shard long, path string, records long, tokens long, id_bytes int"
 
 
@@ -74,36 +81,44 @@ class WordEncoder(dict):
 
     Such a tokenizer never joins a space to the text before it, so a text can
     be cut in front of each space that follows a visible character, and the
-    ids of its pieces joined.
+    ids of its pieces joined.  Keys are the pieces without that space.
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
         self.tokenizer, self.id_type = tokenizer, id_type
+        self.code = np.dtype(id_type).char
+        self.tails: dict[str, bytes] = {}
 
     def _ids(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.id_type).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        # Letters and a punctuation mark behind them are encoded apart in any case.
-        if piece[-1:] in ".,!?;:" and piece[1:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
-        else:
-            ids = self._ids(piece)
-        if len(piece) <= 64:
-            self[piece] = ids
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def _tail(self, tail: str) -> bytes:
+        ids = self.tails.get(tail)
+        if ids is None:
+            ids = self._ids(tail)
+            if len(tail) <= 64:
+                self.tails[tail] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        # Letters and what follows them are encoded apart in any case.
+        parts = LETTERS_AND_TAIL.fullmatch(word)
+        if parts and parts[1].isalpha():
+            return self[parts[1]] + self._tail(parts[2])
+        ids = self._ids(" " + word)
+        if len(word) <= 64:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > MAX_WORDS:
+        if len(self) + len(self.tails) > MAX_WORDS:
             self.clear()
-        words = text.split(" ")
-        pieces = [words[0]]
-        for word in words[1:]:
-            if pieces[-1] and not pieces[-1][-1].isspace():
-                pieces.append(" " + word)
-            else:
-                pieces[-1] += " " + word
-        return b"".join(map(self.__getitem__, pieces))
+            self.tails.clear()
+        # Nearly all texts have single spaces only, which a plain split cuts faster.
+        odd = text[:1] == " " or SPACE_AFTER_SPACE.search(text)
+        first, *words = CUT.split(text) if odd else text.split(" ")
+        return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
 def load_tokenizer(path: str) -> Tokenizer:
