@@ -194,6 +194,7 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     # One row per shard, so the running total over all of them is small.
     before = F.sum("tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    placed = shards.withColumn("start", F.coalesce(before, F.lit(0))).repartition(F.col("shard"))
-    records = placed.mapInPandas(read, "doc_id long, start long, ids binary")
+    placed = shards.withColumn("start", F.coalesce(before, F.lit(0)))
+    # With a stated number adaptive execution leaves a task for each shard.
+    records = placed.repartition(max(1, shards.count())).mapInPandas(read, "doc_id long, start long, ids binary")
     return records.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))

@@ -168,7 +168,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 yield pd.DataFrame(held, columns=columns)
 
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    return shards.repartition(F.col("path")).mapInPandas(read, RECORD)
+    # With a stated number adaptive execution leaves a task for each archive.
+    return shards.repartition(max(1, shards.count())).mapInPandas(read, RECORD)
 
 
 class _Lines:
