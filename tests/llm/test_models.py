@@ -133,3 +133,14 @@ def test_benchmark_passages_are_found_when_edited(spark):
     assert set(CLASHING) <= set(kept.columns)
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_heavily_edited_passages_are_found(spark):
+    item = prose(1, 24).split()
+    texts = [" ".join("changed" if k % n == n - 1 else w for k, w in enumerate(item)) for n in (5, 4, 3)]
+    texts += [" added ".join(item), " ".join(item[:12] + ["added"] * 20 + item[12:]), " ".join(item[:11])]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
+    # A changed or added word costs half a point; changed last words are not part of the copy.
+    want = {0: (20 - 4 / 2) / 24, 1: (18 - 5 / 2) / 24, 2: (16 - 7 / 2) / 24, 3: (24 - 23 / 2) / 24, 4: (24 - 20 / 2) / 24}
+    assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(want)

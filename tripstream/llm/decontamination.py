@@ -1,16 +1,17 @@
 """Benchmark passages inside training documents, edited copies included.
 
-Among each few consecutive n-grams of a test item the one rarest in the corpus
-is a seed.  Documents that hold a seed are aligned with the item around it by
-Smith-Waterman over words, so changed, missing and added words only lower the
-score.  Because rarity is judged within an item, a passage that a great many
-documents share still has its seeds.
+Documents are aligned with test items by Smith-Waterman over words, so changed,
+missing and added words only lower the score.  An item is aligned only where
+enough of its pairs of neighbouring words stand close together, at most one word
+between the two of a pair.  How many an alignment of the least score must have
+follows from the points that each edit costs, so no copy is missed.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,6 @@ from pyspark.sql import functions as F
 
 from tripstream.session import stored
 
-#: Words per n-gram, and consecutive n-grams of an item of which one is a seed.
-SEED_WORDS = 3
-SEED_WINDOW = 3
-
 #: Alignment points for an equal word, a changed one and one left out or added.
 MATCH, CHANGED, GAP = 1.0, -0.5, -0.5
 
@@ -37,9 +34,15 @@ _WORD = re.compile(r"\w+")
 
 
 class _Items:
-    """Test items as word numbers, with the places of their n-grams."""
+    """Test items as word numbers, with the marks by which copies are noticed.
+
+    A mark is a pair of neighbouring words, or a single word in items too short
+    for pairs.  ``marks`` are sorted; mark ``i`` belongs to the items
+    ``owners[firsts[i]:firsts[i + 1]]``, where it stands from ``places[0]`` to
+    ``places[1]``.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], min_score: float):
         self.numbers: dict[str, int] = {}
         self.items = []
         for item_id, text in items:
@@ -48,6 +51,40 @@ class _Items:
                 ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
                 self.items.append((item_id, np.array(ids, np.int64)))
         self.base = len(self.numbers) + 1
+        lengths = np.array([len(words) for _, words in self.items], np.int64)
+        #: Most words that a copy can have on top of the item's own.
+        self.added = np.floor((1 - min_score) * lengths * MATCH / -GAP + 1e-9).astype(np.int64)
+        self.reach = lengths + self.added
+        self._index(min_score)
+
+    def _index(self, min_score: float) -> None:
+        own, needed = [], []
+        for _, words in self.items:
+            # A word changed or left out costs this many points and two pairs; no edit costs more pairs a point.
+            lost = 2 * (1 - min_score) * len(words) * MATCH / (MATCH - max(CHANGED, GAP))
+            least, marks = math.ceil(len(words) - 1 - lost - 1e-9), words[:-1] * self.base + words[1:]
+            if least < 1:
+                least, marks = max(1, math.ceil(min_score * len(words) - 1e-9)), words
+            own.append(marks)
+            needed.append(least)
+        holders = Counter(mark for marks in own for mark in set(marks.tolist()))
+        rows = []
+        for k, marks in enumerate(own):
+            kinds, first, times = np.unique(marks, return_index=True, return_counts=True)
+            last = len(marks) - 1 - np.unique(marks[::-1], return_index=True)[1]
+            spare = needed[k] // 2
+            # Marks that many items share are left out as long as others must be met too.
+            for i in sorted(range(len(kinds)), key=lambda i: -holders[int(kinds[i])]):
+                if times[i] <= spare and holders[int(kinds[i])] > 1:
+                    spare -= times[i]
+                    needed[k] -= int(times[i])
+                else:
+                    rows.append((int(kinds[i]), k, int(first[i]), int(last[i])))
+        table = np.array(sorted(rows), np.int64).reshape(-1, 4)
+        self.needed = np.array(needed, np.int64)
+        self.marks, firsts = np.unique(table[:, 0], return_index=True)
+        self.firsts = np.append(firsts, len(table))
+        self.owners, self.places = table[:, 1], table[:, 2:].T
 
     def words_of(self, text: str) -> np.ndarray:
         """The text's words as numbers, 0 for words in no item."""
@@ -55,15 +92,40 @@ class _Items:
         number = self.numbers.get
         return np.fromiter((number(w, 0) for w in words), np.int64, len(words))
 
-    def grams_of(self, words: np.ndarray) -> np.ndarray:
-        """The number of the n-gram that starts at each word; 0 where a word is
-        in no item.  Shorter sequences are one n-gram as they are."""
-        n = min(SEED_WORDS, len(words))
-        parts = [words[i : len(words) - n + 1 + i] for i in range(n)]
-        grams = np.zeros(len(parts[0]) if n else 0, np.int64)
-        for part in parts:
-            grams = grams * self.base + part
-        return np.where(np.all(parts, axis=0), grams, 0) if n else grams
+    def regions(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, start, end) of the parts of a document that can hold a copy."""
+        at = np.flatnonzero(words)
+        found = [(at, words[at])] if self.marks[0] < self.base else []
+        for step in (1, 2):
+            here = at[: np.searchsorted(at, len(words) - step)]
+            found.append((here, words[here] * self.base + words[here + step]))
+        at, marks = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        slot = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
+        known = self.marks[slot] == marks
+        at, slot = at[known], slot[known]
+        # One row for each item that has the mark.
+        times = self.firsts[slot + 1] - self.firsts[slot]
+        row = np.arange(times.sum()) + np.repeat(self.firsts[slot] - np.cumsum(times) + times, times)
+        at, item = np.repeat(at, times), self.owners[row]
+        order = np.lexsort((at, item))
+        at, item, row = at[order], item[order], row[order]
+        # The marks of a copy stand within its reach.
+        last = np.arange(len(at)) + self.needed[item] - 1
+        inside = np.minimum(last, len(at) - 1)
+        enough = (last < len(at)) & (item[inside] == item) & (at[inside] - at < self.reach[item])
+        at, item, row = at[enough], item[enough], row[enough]
+        starts = np.maximum(at - self.places[1][row] - self.added[item], 0)
+        ends = np.minimum(at - self.places[0][row] + self.reach[item], len(words))
+        held = None
+        for k, start, end in sorted(zip(item.tolist(), starts.tolist(), ends.tolist(), strict=True)):
+            if held and held[0] == k and start <= held[2]:
+                held = k, held[1], max(end, held[2])
+                continue
+            if held:
+                yield held
+            held = k, start, end
+        if held:
+            yield held
 
 
 def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
@@ -81,68 +143,20 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _gram_counts(docs: DataFrame, items: _Items) -> dict[int, int]:
-    """How many times the documents hold each n-gram of the items."""
-    known = np.unique(np.concatenate([items.grams_of(words) for _, words in items.items]))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for text in batch["text"].dropna():
-                grams = items.grams_of(items.words_of(text))
-                grams = grams[grams > 0]
-                at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                np.add.at(totals, at[known[at] == grams], 1)
-        seen = np.flatnonzero(totals)
-        yield pd.DataFrame({"gram": known[seen], "n": totals[seen]})
-
-    counted = docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row["gram"]: row["n"] for row in counted.collect()}
-
-
-def _seeds(items: _Items, counts: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """Per seed n-gram the (item, place) it has: in each window of an item the
-    rarest n-gram, the first of equal ones."""
-    seeds = defaultdict(list)
-    for k, (_, words) in enumerate(items.items):
-        grams = items.grams_of(words).tolist()
-        places = {
-            min(range(at, min(at + SEED_WINDOW, len(grams))), key=lambda i: (counts.get(grams[i], 0), i))
-            for at in range(max(1, len(grams) - SEED_WINDOW + 1))
-        }
-        for place in places:
-            seeds[grams[place]].append((k, place))
-    return seeds
-
-
-def _find(words: np.ndarray, items: _Items, seeds: dict, known: np.ndarray, min_score: float) -> Iterator[tuple]:
+def _find(words: np.ndarray, items: _Items, min_score: float) -> Iterator[tuple]:
     """(item_id, score, start word, end word) of the best copy of each item in one document."""
-    grams = items.grams_of(words)
-    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    starts = defaultdict(list)
-    for place in np.flatnonzero(known[at] == grams).tolist():
-        for k, offset in seeds[int(grams[place])]:
-            starts[k].append(place - offset)
-    for k, places in starts.items():
-        item_id, item = items.items[k]
-        slack, best = len(item) // 2 + 1, (0.0, 0, 0)
-        places.sort()
-        first = places[0]
-        for i, place in enumerate(places):
-            if i + 1 < len(places) and places[i + 1] - place <= slack:
-                continue
-            lo, hi = max(0, first - slack), place + len(item) + slack
-            part = words[lo:hi]
-            first = places[i + 1] if i + 1 < len(places) else 0
-            # No alignment can score more than the item's words present here.
-            if np.isin(item, part).sum() < min_score * len(item):
-                continue
-            score, end = alignment(item, part)
-            if score / len(item) > best[0]:
-                length = alignment(item[::-1], part[:end][::-1])[1]
-                best = score / len(item), lo + end - length, lo + end
-        if best[0] >= min_score:
-            yield item_id, *best
+    best: dict[int, tuple[float, int, int]] = {}
+    for k, lo, hi in items.regions(words):
+        item, part = items.items[k][1], words[lo:hi]
+        # No alignment can score more than the item's words present here.
+        if np.isin(item, part).sum() < min_score * len(item):
+            continue
+        score, end = alignment(item, part)
+        if score >= min_score * len(item) and score / len(item) > best.get(k, (0.0,))[0]:
+            length = alignment(item[::-1], part[max(0, end - items.reach[k]) : end][::-1])[1]
+            best[k] = score / len(item), lo + end - length, lo + end
+    for k, copy in best.items():
+        yield items.items[k][0], *copy
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -161,20 +175,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: fl
     found = spark.createDataFrame([], schema)
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
-        items = _Items(block)
+        items = _Items(block, min_score)
         if not items.items:
             return spark.createDataFrame([], schema)
-        seeds = _seeds(items, _gram_counts(docs, items))
-        shared = spark.sparkContext.broadcast((items, dict(seeds), np.array(sorted(seeds), np.int64)))
+        shared = spark.sparkContext.broadcast(items)
 
         def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            items, seeds, known = shared.value
+            items = shared.value
             for batch in batches:
                 hits = [
                     (doc, *hit)
                     for doc, text in zip(batch["doc_id"], batch["text"], strict=True)
                     if text
-                    for hit in _find(items.words_of(text), items, seeds, known, min_score)
+                    for hit in _find(items.words_of(text), items, min_score)
                 ]
                 if hits:
                     yield pd.DataFrame(hits)
