@@ -13,7 +13,7 @@ from made_up import CLASHING, ODD_TEXTS, documents, prose, with_odd_rows
 from tripstream.llm.decontamination import alignment, drop_contaminated, find_benchmark_passages
 from tripstream.llm.language_id import DISCOUNT, identify_language, kneser_ney
 from tripstream.llm.quality import score_quality
-from tripstream.llm.source_mixing import DIMENSIONS, fit_cells, sample_mixture, tempered_targets
+from tripstream.llm.source_mixing import DIMENSIONS, cell_chances, fit_cells, sample_mixture, tempered_targets
 
 SYLLABLES = {"en": "tha ing ough sto wer ly", "fr": "eau ois que é ment lle", "fi": "ää kka yö sta nen lli"}
 
@@ -100,6 +100,26 @@ def test_mixture_samples_by_probability(spark):
     assert sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_small_sources_have_targets_of_their_own(spark):
+    rows = [(k, "word", "en", f"small{k}" if k < 400 else "large") for k in range(600)]
+    mixed = sample_mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    chances = {r["source"]: r["probability"] for r in mixed.select("source", "probability").distinct().collect()}
+    assert len(chances) == 401
+    assert chances.pop("large") == pytest.approx((600 / 401 / 200) ** 0.3, rel=0.02)
+    assert min(chances.values()) > 0.98
+
+
+def test_large_cell_tables_are_fitted_alike(spark):
+    pick = random.Random(6)
+    rows = [(s, c, t, pick.randrange(1, 900) * (1 + 9 * (s == "a"))) for s in "abcdef" for c in "xyz" for t in "pq"]
+    cells = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in DIMENSIONS) + ", tokens long")
+    held, spread = (
+        {tuple(r[c] for c in DIMENSIONS): r["probability"] for r in cell_chances(cells, held_cells=n).collect()}
+        for n in (len(rows), 0)
+    )
+    assert spread == pytest.approx(held)
+
+
 def _plain_alignment(a: list[int], b: list[int]) -> float:
     rows = np.zeros((len(a) + 1, len(b) + 1))
     for i, x in enumerate(a, 1):

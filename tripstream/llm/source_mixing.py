@@ -5,9 +5,8 @@ sampling probabilities are then scaled to the target of each source, each
 language and each topic in turn until all three agree, and documents are
 sampled by the probability of their cell.
 
-The cell table is small whatever the corpus: sources and languages that hold
-less than ``OWN_SHARE`` of all tokens are mixed as one value, and no more than
-``1 / OWN_SHARE`` others can exist.
+Every source and language has a target of its own.  A cell table of up to
+``HELD_CELLS`` rows is fitted in memory, a larger one in the same way by Spark.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ from tripstream.session import checkpoint
 
 DIMENSIONS = ("source", "lang", "topic")
 
-#: Share of all tokens from which on a source or language has its own target.
-OWN_SHARE = 0.005
+#: Most cells that are fitted in the driver's memory.
+HELD_CELLS = 100_000
 
 #: Values larger than the mean keep this power of their excess over it.
 TEMPER = 0.7
@@ -39,9 +38,8 @@ TOPIC_MARKS = {
 }
 OTHER_TOPIC = "general"
 
-#: Names of the cell values for null and for all small sources or languages.
+#: Name of the cell value for null.
 UNKNOWN = "unknown"
-SMALL = "(small)"
 
 
 def topic_of(text: Column) -> Column:
@@ -93,11 +91,50 @@ def fit_cells(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
     return np.minimum(weight, 1.0)
 
 
-def _large_values(cells: DataFrame, name: str) -> list[str]:
-    """The values of a dimension that hold at least ``OWN_SHARE`` of all tokens."""
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    held = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [row[name] for row in held.filter(F.col("tokens") >= total * OWN_SHARE).collect()]
+def _spread_targets(cells: DataFrame, temper: float) -> dict[str, DataFrame]:
+    """``tempered_targets`` as tables of each dimension's values and ``target``."""
+    targets, totals = {}, {}
+    for name in DIMENSIONS:
+        supply = checkpoint(cells.groupBy(name).agg(F.sum("tokens").alias("supply")))
+        mean = supply.agg(F.avg("supply")).first()[0]
+        kept = F.least(F.lit(1.0), F.pow(F.lit(mean) / F.col("supply"), F.lit(1 - temper)))
+        targets[name] = supply.select(name, (F.col("supply") * kept).alias("target"))
+        totals[name] = targets[name].agg(F.sum("target")).first()[0]
+    least = min(totals.values())
+    return {
+        name: target.withColumn("target", F.col("target") * (least / totals[name])) for name, target in targets.items()
+    }
+
+
+def _fit_spread(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """``cells`` with the ``probability`` that ``fit_cells`` gives them."""
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for _ in range(MAX_ROUNDS):
+        cells = cells.withColumn("off", F.lit(0.0))
+        for name, target in targets.items():
+            reached = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.least("weight", F.lit(1.0))).alias("reached"))
+            ratio = reached.join(target, name).select(name, (F.col("target") / F.col("reached")).alias("ratio"))
+            cells = cells.join(ratio, name).select(
+                *DIMENSIONS,
+                "tokens",
+                (F.col("weight") * F.col("ratio")).alias("weight"),
+                F.greatest("off", F.abs(F.col("ratio") - 1)).alias("off"),
+            )
+        cells = checkpoint(cells)
+        if cells.agg(F.max("off")).first()[0] <= TOLERANCE:
+            break
+    return cells.select(*DIMENSIONS, F.least("weight", F.lit(1.0)).alias("probability"))
+
+
+def cell_chances(cells: DataFrame, temper: float = TEMPER, held_cells: int = HELD_CELLS) -> DataFrame:
+    """The sampling ``probability`` of each cell (the dimensions and their ``tokens``)."""
+    if cells.count() > held_cells:
+        return _fit_spread(cells, _spread_targets(cells, temper))
+    held = cells.toPandas()
+    held["probability"] = fit_cells(held, tempered_targets(held, temper)) if len(held) else 0.0
+    schema = ", ".join(f"{name} string" for name in DIMENSIONS) + ", probability double"
+    rows = held[[*DIMENSIONS, "probability"]].values.tolist()
+    return F.broadcast(cells.sparkSession.createDataFrame(rows, schema))
 
 
 def sample_mixture(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> DataFrame:
@@ -120,14 +157,6 @@ def sample_mixture(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> Da
         token_count(text).alias("tokens"),
     )
     cells = checkpoint(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    pooled = {
-        name: F.when(F.col(name).isin(_large_values(cells, name)), F.col(name)).otherwise(SMALL)
-        for name in ("source", "lang")
-    }
-    few = cells.withColumns(pooled).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
-    few["probability"] = fit_cells(few, tempered_targets(few, temper)) if len(few) else 0.0
-    schema = ", ".join(f"{name} string" for name in DIMENSIONS) + ", probability double"
-    chances = docs.sparkSession.createDataFrame(few[[*DIMENSIONS, "probability"]].values.tolist(), schema)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), F.lit(1 << 40)) / float(1 << 40)
-    mixed = rows.withColumns(pooled).join(F.broadcast(chances), list(DIMENSIONS))
+    mixed = rows.join(cell_chances(cells, temper), list(DIMENSIONS))
     return mixed.withColumn("sampled", draw < F.col("probability"))
