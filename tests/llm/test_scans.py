@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import textwrap
 
 from made_up import ODD_TEXTS, documents, prose, with_odd_rows
 from plain import personal_spans, phrase_places, words_of
@@ -53,6 +54,21 @@ def test_templates_match_comparison_with_every_line(spark):
     assert labels == set(TEMPLATES)
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    long = [(label, text) for label, group in TEMPLATES.items() for text in group if len(text) > 72]
+    texts = [
+        f"{prose(k, 300)}\n" + textwrap.fill(text, 72, initial_indent=" * ", subsequent_indent=" * ") + f"\n{prose(k, 9)}"
+        for k, (_, text) in enumerate(long)
+    ]
+    # The words of a notice, but far apart.
+    texts.append("\n".join(f"{word} {prose(k, 9)}" for k, word in enumerate(long[0][1].split())))
+    rows = scan_licenses(documents(spark, texts)).collect()
+    # A single line can hold enough of a template too, with a lower score.
+    found = {r["doc_id"]: {hit["label"]: hit["score"] for hit in sorted(r["templates"])} for r in rows}
+    assert len(long) >= 4 and not found.pop(len(long))
+    assert found == {k: {label: 1.0} for k, (label, _) in enumerate(long)}
+
+
 def test_personal_data_matches_plain_search(spark):
     texts = [*ODD_TEXTS, *PRIVATE]
     for row in find_personal_data(documents(spark, texts)).collect():

@@ -7,6 +7,10 @@ rarest in the corpus first, and only blocks that share a word of a template's
 short prefix are candidates.  A block with too few template words is skipped
 before that (length filter), and so is a pair whose first shared word stands
 too far back for enough others to follow (positional filter).
+
+A notice may be wrapped over several lines.  A template is therefore also held by
+any run of words, across line breaks, that is at most ``1 / CONTAINMENT`` times
+as long as the template and contains as many of its words.
 """
 
 from __future__ import annotations
@@ -58,6 +62,34 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
+def _wrapped_score(template: str, containment: float) -> Column:
+    """The largest share of the template's words in a run of ``words``; null
+    where no run holds enough."""
+    parts = re.findall(WORD, template.lower())
+    kinds = sorted(set(parts))
+    needed, length = math.ceil(containment * len(kinds) - 1e-9), math.ceil(len(parts) / containment - 1e-9)
+    whole = F.array(*map(F.lit, kinds))
+
+    def best(places: Column) -> Column:
+        """Most template words in a run that starts at one of their ``places``."""
+        starts = F.filter(places, lambda at, k: F.get(places, k + (needed - 1)) - at < length)
+        runs = F.transform(starts, lambda at: F.slice("words", at + 1, length))
+        return F.array_max(F.transform(runs, lambda run: F.size(F.array_intersect(whole, run))))
+
+    places = F.array_compact(F.transform("words", lambda word, at: F.when(F.array_contains(whole, word), at)))
+    # An array of one element names the places, so that they are computed once.
+    most = F.transform(F.array(places), best)[0]
+    candidate = F.size(F.array_intersect(whole, F.col("held"))) >= needed
+    return F.when(candidate & (most >= needed), most / len(kinds))
+
+
+def _wrapped_hits(templates: dict[str, tuple[str, ...]], containment: float) -> Column:
+    """(label, score) of the templates that a run of ``words`` contains well enough."""
+    scores = [(label, _wrapped_score(text, containment)) for label, texts in templates.items() for text in texts]
+    hits = F.array(*(F.struct(F.lit(label).alias("label"), score.alias("score")) for label, score in scores))
+    return F.filter(hits, lambda hit: hit["score"].isNotNull())
+
+
 def _template_sets(templates: dict[str, tuple[str, ...]]) -> list[tuple[str, frozenset[str]]]:
     return [(label, frozenset(re.findall(WORD, text.lower()))) for label, texts in templates.items() for text in texts]
 
@@ -116,7 +148,7 @@ def scan_licenses(
     """Per row of ``docs`` (doc_id, text) the license notices in its text:
     ``n_words``, ``phrase_starts`` (per phrase the word places, from 0),
     ``phrase_labels``, ``templates`` (label and score of each template found in
-    a line) and ``score``, 1 for a phrase, else the best template's containment,
+    a line, and of each found better across lines) and ``score``, 1 for a phrase, else the best template's containment,
     0 for neither.
 
     A null or empty text has no words and no labels.  Repeated rows are scanned
@@ -135,12 +167,19 @@ def scan_licenses(
     any_template = F.size(_template_scores(F.col("held"), order, sets, containment)) > 0
     rows = rows.withColumn("blocks", F.when(any_template, long_enough).otherwise(F.array().cast("array<array<string>>")))
     hits = F.flatten(F.transform("blocks", lambda block: _template_scores(block, order, sets, containment)))
+    none = F.array().cast("array<struct<label:string,score:double>>")
+    wrapped = F.when(any_template & F.contains("lower", F.lit("\n")), _wrapped_hits(templates, containment))
     places = [
         F.when(F.contains("lower", F.lit(phrase.split()[0])), _phrase_starts(F.col("words"), phrase)).alias(label)
         for phrase, label in phrases.items()
     ]
     empty = F.array().cast("array<int>")
-    rows = rows.select("doc_id", "n_words", hits.alias("templates"), *places)
+    rows = rows.select("doc_id", "n_words", hits.alias("hits"), F.coalesce(wrapped, none).alias("wrapped"), *places)
+
+    def better(hit: Column) -> Column:
+        return ~F.exists("hits", lambda line: (line["label"] == hit["label"]) & (line["score"] >= hit["score"]))
+
+    rows = rows.withColumn("templates", F.concat("hits", F.filter("wrapped", better)))
     starts = F.struct(*(F.coalesce(F.col(f"`{label}`"), empty).alias(label) for label in phrases.values()))
     rows = rows.select("doc_id", "n_words", "templates", starts.alias("phrase_starts"))
     labels = F.array(
