@@ -16,23 +16,27 @@ from tripstream.llm.language_id import identify_language
 from tripstream.llm.license_scan import scan_licenses
 from tripstream.llm.personal_data import KINDS, find_personal_data
 from tripstream.llm.quality import score_quality
+from tripstream.llm.sequence_packing import pack_documents
 from tripstream.llm.simhash_dedup import simhash_groups
+from tripstream.llm.source_divergence import audit_sources
 from tripstream.llm.source_mixing import sample_mixture
 from tripstream.llm.token_records import read_token_records, write_token_records
 from tripstream.llm.web_archive import read_records, reassemble, write_archives
 from tripstream.session import run_dir
 from tripstream.sources.tables import table_path
 
-#: Tokenizer file of the token records, in the folder named by TOKENIZER_DIR.
+#: Tokenizer files of the token records and of packed sequences, in the folder
+#: named by TOKENIZER_DIR.
 TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def good_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -137,3 +141,14 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality scores of every document from text, metadata and both."""
     scored = score_quality(_table(spark, base, "documents"), good_labels(spark, base))
     return scored.select("doc.doc_id", "score", "text_view_score", "metadata_view_score", "accepted")
+
+
+def source_divergences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return audit_sources(_table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document, in pieces where it is long, in the training
+    sequences packed from all documents."""
+    return pack_documents(_table(spark, base, "documents"), tokenizer_path(PACKING_TOKENIZER)).drop("ids")
