@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripstream.operators.upsert import SCHEMA, WindowCountTable
@@ -30,6 +31,18 @@ def test_merge_sums_and_inserts(spark, scratch):
     assert spark_rows(table.read()) == [(_h(1), _h(2), 5), (_h(2), _h(3), 5), (_h(3), _h(4), 2)]
 
 
+def test_repeated_or_failed_merges_change_nothing(spark, scratch):
+    table = WindowCountTable(spark, f"{scratch}/counts")
+    five, seven = (spark.createDataFrame([(_h(1), _h(2), n)], SCHEMA) for n in (5, 7))
+    breaks = seven.withColumn("count", F.raise_error(F.lit("lost")).cast("bigint"))
+    with pytest.raises(Exception, match="lost"):
+        table.merge(breaks, "a")
+    assert table.read().count() == 0
+    assert table.merge(five, "a")
+    assert not table.merge(seven, "a") and not table.merge(breaks, "a")
+    assert spark_rows(table.read()) == [(_h(1), _h(2), 5)]
+
+
 def test_writers_of_different_batches_lose_nothing(spark, scratch):
     batches = [spark.createDataFrame([(_h(1), _h(2), n)], SCHEMA) for n in range(1, 7)]
     with ThreadPoolExecutor(6) as pool:

@@ -53,10 +53,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Make ``path`` unless it exists, so that it can be read while it is empty."""
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder ``path`` unless it exists, so that it can be read while it
+    is empty.  Returns its full address.
+
+    Spark takes a path without a scheme as one of its default filesystem, other
+    libraries as one of the machine's own disk.  With the full address both mean
+    the same folder.
+    """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(folder)
+    address = store.resolvePath(folder).toUri()
+    return f"file://{address.getRawPath()}" if address.getScheme() == "file" else address.toString()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstream.operators.windows import hour_label, window_date
+from tripstream.session import ensure_folder
 
 
 def write_folders(df: DataFrame, path: str, keys: Sequence[str], fmt: str) -> None:
@@ -64,8 +65,10 @@ def write_window_zone_lines(report: DataFrame, path: str) -> None:
     files again.
     """
 
+    address = ensure_folder(report.sparkSession, path)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(path)
+        store, root = fs.FileSystem.from_uri(address)
         made: set[str] = set()
         for batch in batches:
             for time, zone_id, line in batch.itertuples(index=False):
