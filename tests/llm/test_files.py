@@ -34,6 +34,17 @@ def test_records_take_odd_and_missing_rows(spark, scratch):
     assert read_token_records(spark, write_token_records(docs.limit(0), f"{scratch}/none", TOKENIZER)).count() == 0
 
 
+def test_special_names_are_tokens_on_request(spark, scratch):
+    texts = ["a <|endoftext|> b", "x<|endoftext|>  <|endoftext|>"]
+    for special in (False, True):
+        folder = write_token_records(documents(spark, texts), f"{scratch}/{special}", TOKENIZER, special_names=special)
+        tokenizer = load_tokenizer(TOKENIZER, special)
+        for row in read_token_records(spark, folder).collect():
+            ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+            assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids, 0]
+            assert (50256 in ids) == special
+
+
 def test_damaged_record_is_noticed():
     record = frame(b"some ids")
     assert unframe(record) == b"some ids"
@@ -58,6 +69,18 @@ def test_archives_give_back_every_payload(spark, scratch):
     assert all(r["payload"] == (htmls[k] or "").encode() for k, r in found.items() if r["type"] == "response")
 
 
+def test_archives_from_elsewhere_are_read(spark, scratch):
+    """Headers of the same names may hold anything there."""
+    folder = write_archives(_pages(spark, ["<p>a</p>", "<p>b</p>"]), f"{scratch}/w")
+    name = next(f for f in os.listdir(folder) if f.endswith(".warc") and os.path.getsize(f"{folder}/{f}"))
+    with open(f"{folder}/{name}", "rb+") as archive:
+        data = archive.read().replace(b"X-Page-ID: ", b"X-Crawler: abc\r\nX-Page-ID: page ", 1)
+        archive.seek(0)
+        archive.write(data)
+    pages = [r["page_id"] for r in reassemble(read_records(spark, folder)).collect()]
+    assert len(pages) == 2 and None in pages
+
+
 def test_missing_segment_is_noticed(spark, scratch):
     records = read_records(spark, write_archives(_pages(spark, [prose(4, 900)]), f"{scratch}/w", segment_bytes=1000))
     with pytest.raises(Exception, match="not complete"):

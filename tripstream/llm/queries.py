@@ -106,7 +106,8 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def token_records(spark: SparkSession, base: str) -> DataFrame:
     """Place, length and checksum of each document's token ids, read back from
     the record files written for them."""
-    folder = write_token_records(_table(spark, base, "documents"), run_dir(spark, "tokens"), tokenizer_path())
+    docs = _table(spark, base, "documents")
+    folder = write_token_records(docs, run_dir(spark, "tokens"), tokenizer_path(), special_names=True)
     return token_digests(spark, folder)
 
 

@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripstream.session import ensure_folder
+
 #: Id that ends each document.
 END_ID = 0
 
@@ -48,6 +50,15 @@ MAX_WORDS = 500_000
 #: Letters, then an ASCII character that is none, and the rest.
 LETTERS_AND_TAIL = re.compile(r"([^\W\d_]+)([\0-@\[-`{-\x7f].*)", re.DOTALL)
 
+#: Short words of Latin letters.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}")
+
+#: The characters by which byte-level vocabularies write the bytes 0 to 255:
+#: visible Latin-1 characters as themselves, the others from 256 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
+BYTE_CHARS = "".join(chr(b if b in _VISIBLE else 256 + _HIDDEN.index(b)) for b in range(256))
+
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S) ")
 
@@ -85,7 +96,7 @@ class WordEncoder(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
-        self.tokenizer, self.id_type = tokenizer, id_type
+        self.tokenizer, self.model, self.id_type = tokenizer, tokenizer.model, id_type
         self.code = np.dtype(id_type).char
         self.tails: dict[str, bytes] = {}
 
@@ -106,7 +117,13 @@ class WordEncoder(dict):
         parts = LETTERS_AND_TAIL.fullmatch(word)
         if parts and parts[1].isalpha():
             return self[parts[1]] + self._tail(parts[2])
-        ids = self._ids(" " + word)
+        if LATIN.fullmatch(word):
+            # The tokenizer keeps a space and letters together, so its model can take them at once.
+            letters = (" " + word).encode().decode("latin-1").translate(BYTE_CHARS)
+            numbers = [token.id for token in self.model.tokenize(letters)]
+            ids = struct.pack(f"<{len(numbers)}{self.code}", *numbers)
+        else:
+            ids = self._ids(" " + word)
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -121,40 +138,43 @@ class WordEncoder(dict):
         return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that takes the names of special tokens in a text as ordinary text."""
+def load_tokenizer(path: str, special_names: bool = False) -> Tokenizer:
+    """A tokenizer that takes the names of special tokens in a text as ordinary
+    text or, with ``special_names``, as those tokens."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_names
     return tokenizer
 
 
 @lru_cache(maxsize=1)
-def load_encoder(path: str) -> WordEncoder:
+def load_encoder(path: str, special_names: bool) -> WordEncoder:
     """The encoder of a Python worker.  Spark reuses its workers, so words that
     one task has encoded are known to the next."""
-    tokenizer = load_tokenizer(path)
+    tokenizer = load_tokenizer(path, special_names)
     return WordEncoder(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
-def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> str:
+def write_token_records(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID, special_names: bool = False
+) -> str:
     """Encode every text of ``docs`` (doc_id, text), end it with ``end_id`` and
     write the shards, their indexes and the manifest into ``folder``.
 
     A null or empty text is a record of the end id alone.  Rows without doc_id
     come first; rows that share one follow each other in any order.  An empty
     table gives an empty manifest.  ``tokenizer_path`` must exist on every
-    executor.
+    executor.  A text that holds the name of a special token can't smuggle it in,
+    unless ``special_names`` allows that.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root)
+    address = ensure_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(tokenizer_path)
+        encoder = load_encoder(tokenizer_path, special_names)
         end = np.array([end_id], encoder.id_type).tobytes()
         shard = TaskContext.get().partitionId()
         path, index, offset = f"{shard:06d}-{uuid.uuid4().hex}", [], 0
-        to, at = fs.FileSystem.from_uri(folder)
+        to, at = fs.FileSystem.from_uri(address)
         with to.open_output_stream(f"{at}/{path}.tokens") as out:
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -176,8 +196,10 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per record of ``folder`` its doc_id, ``start`` (ids in all records before
     it) and ``ids`` (little-endian, 4 bytes each), with checksums verified."""
 
+    address = ensure_folder(spark, folder)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(address)
         for batch in batches:
             for shard in batch.itertuples():
                 with store.open_input_stream(f"{root}/{shard.path}.index") as data:

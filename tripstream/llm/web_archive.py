@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstream.session import checkpoint
+from tripstream.session import checkpoint, ensure_folder
 
 #: Longest block of a record, and longest chunk of a response.
 SEGMENT_BYTES = 32 * 1024
@@ -32,6 +33,13 @@ RECORD_DATE = "1970-01-01T00:00:00Z"
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
+#: What a revisit record says about the payload it leaves out.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+#: Header fields that hold whole numbers here; archives from elsewhere may use their names for anything.
+NUMBERS = ("warc-segment-number", "warc-segment-total-length", "x-page-id", "x-refers-to-page-id", "x-payload-length")
+_WHOLE = re.compile("-?[0-9]{1,18}")
+
 MANIFEST = "path string, records long"
 RECORD = (
     "origin string, segment int, total long, page_id long, type string, refers_to long,"
@@ -65,18 +73,28 @@ def _record(kind: str, identifier: str, fields: dict[str, object], block: bytes)
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _address(url: str | None) -> str | None:
+    return quote(url or "", safe=":/?#[]@!$&'()*+,;=%~") or None
+
+
 def _page_records(page, segment_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response with its continuations."""
     payload = page.html or b""
     identifier = f"urn:uuid:{uuid.uuid4()}"
     fields = {
-        "WARC-Target-URI": quote(page.url or "", safe=":/?#[]@!$&'()*+,;=%~") or None,
+        "WARC-Target-URI": _address(page.url),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
         "X-Page-ID": None if pd.isna(page.page_id) else int(page.page_id),
         "X-Payload-Length": len(payload),
     }
     if not pd.isna(page.refers_to):
-        yield _record("revisit", identifier, fields | {"X-Refers-To-Page-ID": int(page.refers_to)}, b"")
+        refers = {
+            "WARC-Profile": SAME_PAYLOAD,
+            "WARC-Refers-To-Target-URI": _address(page.refers_url),
+            "WARC-Refers-To-Date": RECORD_DATE,
+            "X-Refers-To-Page-ID": int(page.refers_to),
+        }
+        yield _record("revisit", identifier, fields | refers, b"")
         return
     block = _HTTP + chunked(payload)
     if len(block) <= segment_bytes:
@@ -99,19 +117,19 @@ def write_archives(pages: DataFrame, folder: str, min_shared: int = 0, segment_b
     repeat that page_id are responses too.  A null html is an empty payload.
     A page without page_id is a response, unless another page has its payload.
     """
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root)
+    address = ensure_folder(pages.sparkSession, folder)
     html = F.encode(F.coalesce(F.col("html"), F.lit("")), "utf-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
     digest = F.when(F.length("html") >= min_shared, F.sha1("html"))
     rows = rows.withColumn("digest", digest)
     keys = rows.filter("digest is not null").groupBy("digest")
-    shared = checkpoint(keys.agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    rows = rows.join(shared, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
+    first = F.max(F.struct("page_id", F.col("url").alias("refers_url"))).alias("first")
+    shared = checkpoint(keys.agg(first, F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    refers = F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first.page_id"))
+    rows = rows.join(shared, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"), "first.refers_url")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        to, at = fs.FileSystem.from_uri(folder)
+        to, at = fs.FileSystem.from_uri(address)
         path, count = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc", 0
         with to.open_output_stream(f"{at}/{path}", buffer_size=1 << 20) as out:
             for batch in batches:
@@ -136,7 +154,7 @@ def _parse(data) -> Iterator[tuple]:
             head[name.lower()] = value.strip()
         block = data.read(int(head["content-length"]))
         data.read(4)
-        number = {k: int(v) for k, v in head.items() if k.startswith("x-") or k.startswith("warc-segment-") and v.isdigit()}
+        number = {k: int(head[k]) for k in NUMBERS if _WHOLE.fullmatch(head.get(k, ""))}
         yield (
             head.get("warc-segment-origin-id", head["warc-record-id"]),
             number.get("warc-segment-number"),
@@ -152,10 +170,10 @@ def _parse(data) -> Iterator[tuple]:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in ``folder``, one row each."""
-    columns = [part.split()[0] for part in RECORD.split(",")]
+    columns, address = [part.split()[0] for part in RECORD.split(",")], ensure_folder(spark, folder)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(address)
         for path in (p for batch in batches for p in batch["path"]):
             held = []
             with store.open_input_file(f"{root}/{path}") as raw:
