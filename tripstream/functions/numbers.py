@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
+#: A decimal number without a fractional part other than zeros.
+WHOLE_PATTERN = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
 
 #: White space stripped around numbers: space, tab, newline, vertical tab,
 #: form feed and carriage return.
 WHITE_SPACE = " \t\n\u000b\f\r"
 
 
-def _stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def decimal_number(text: Column) -> Column:
     """The decimal number in a text field as double, surrounding white space
     ignored; null for null, empty or any other text (``abc``, ``1e5``,
@@ -30,6 +25,5 @@ def decimal_number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """A decimal number that has no fractional part, as int; null otherwise
     (``2`` and ``2.0`` give 2, ``2.5`` and out-of-range values give null)."""
-    s = _stripped(text)
-    exact = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,9)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("int"))
+    s = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(s.rlike(WHOLE_PATTERN), s.try_cast("decimal(38,0)").try_cast("int"))

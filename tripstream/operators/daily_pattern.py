@@ -55,3 +55,17 @@ def forecast_day(pattern: DataFrame, zones: DataFrame, first: Column) -> DataFra
     grid = zones.select("zone_id", hours.alias("window_start")).withColumn("clock_hour", _clock_hour(F.col("window_start")))
     known = grid.join(pattern, ["zone_id", "clock_hour"], "left")
     return known.select("window_start", "zone_id", F.coalesce("expected", F.lit(0.0)).alias("forecast"))
+
+
+def share_of_feed(counts: DataFrame) -> DataFrame:
+    """Each zone's hourly count beside the whole feed's, its ``share`` of that and
+    ``prev_share``, its share the hour before: 0 if only others had arrivals then,
+    null if there were none at all."""
+    feed = counts.groupBy("window_start").agg(F.sum("count").alias("feed_count"))
+    shares = counts.join(feed, "window_start").withColumn("share", F.col("count") / F.col("feed_count"))
+    hour_later = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start")
+    before = shares.select(hour_later, "zone_id", F.col("share").alias("zone_before"))
+    heard = feed.select(hour_later, F.lit(0.0).alias("heard"))
+    rows = shares.join(before, ["window_start", "zone_id"], "left").join(heard, "window_start", "left")
+    columns = ["window_start", "window_end", "zone_id", "count", "feed_count", "share"]
+    return rows.select(*columns, F.coalesce("zone_before", "heard").alias("prev_share"))

@@ -17,13 +17,14 @@ from tripstream.operators import (
     feed_load,
     lateness,
     lines,
+    nearest,
     quality,
     trends,
     windows,
     words,
     zones,
 )
-from tripstream.session import checkpoint, run_dir, stored, use_utc
+from tripstream.session import checkpoint, run_dir, use_utc
 from tripstream.sources import read_table
 
 
@@ -153,6 +154,14 @@ def trip_zone_polygon(spark: SparkSession, base: str) -> DataFrame:
     return zoned.select("file_name", "dropoff_ts", "dropoff_lon", "dropoff_lat", "zone_id")
 
 
+def trip_nearest_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Each drop-off that lies in no zone with the zone whose outline is nearest,
+    and the distance: passengers get out at the kerb."""
+    outside = _zoned(spark, base, "polygon").where(F.col("zone_id") == zones.OTHERS)
+    points = outside.select("file_name", "dropoff_ts", "dropoff_lon", "dropoff_lat")
+    return nearest.nearest_zone(points, read_table(spark, base, "zones"))
+
+
 def zone_hourly_box_count(spark: SparkSession, base: str) -> DataFrame:
     """Drop-offs per hour and zone by bounding box, with the output line."""
     zoned = _zoned(spark, base, "box")
@@ -217,15 +226,24 @@ def zone_surge_vs_usual(spark: SparkSession, base: str) -> DataFrame:
     return daily_pattern.surge_vs_usual(_zone_hours(spark, base))
 
 
-def zone_arrival_forecast(spark: SparkSession, base: str) -> DataFrame:
+def zone_hourly_share_of_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Each zone's share of all drop-offs per hour, beside its share the hour
+    before, to tell a local surge from a busier feed."""
+    return daily_pattern.share_of_feed(_zone_hours(spark, base))
+
+
+def zone_arrival_forecast(spark: SparkSession, base: str, pattern_path: str | None = None) -> DataFrame:
     """Every zone's arrivals in each of the feed's last 24 hours, beside what the
-    days before let expect.  The learned pattern is kept as a table."""
+    days before let expect.  The learned pattern is kept as a table at
+    ``pattern_path``, by default in the shared work folder, for later forecasts."""
     counts = _zone_hours(spark, base)
     last = counts.agg(F.max("window_start")).first()[0]
     if last is None:
         return spark.createDataFrame([], "window_start timestamp, zone_id string, actual bigint, forecast double")
     first = F.lit(last) - F.expr("INTERVAL 23 HOURS")
-    pattern = stored(daily_pattern.learn_pattern(counts, first), "zone-pattern")
+    pattern_path = pattern_path or run_dir(spark, "zone-pattern")
+    daily_pattern.learn_pattern(counts, first).write.mode("overwrite").parquet(pattern_path)
+    pattern = spark.read.parquet(pattern_path)
     forecast = daily_pattern.forecast_day(pattern, read_table(spark, base, "zones"), first)
     actual = F.coalesce("count", F.lit(0)).alias("actual")
     return forecast.join(counts, ["window_start", "zone_id"], "left").select("window_start", "zone_id", actual, "forecast")
