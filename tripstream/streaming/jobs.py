@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream import sinks
-from tripstream.operators import action_load, actions, dropoffs, lateness, lines, trends, windows, words, zones
+from tripstream.operators import action_load, actions, dropoffs, lateness, lines, surges, trends, windows, words, zones
 from tripstream.operators.lateness import WATERMARK_DELAY
 from tripstream.schema import FIELD_NAMES
 from tripstream.session import checkpoint as checkpoint_table
 from tripstream.session import ensure_folder, use_utc
 from tripstream.sources import feed
+from tripstream.streaming.memory import Memory
 from tripstream.streaming.runner import RunReport, run
 
 DROPOFF_SCHEMA = "file_name string, kind string, dropoff_ts timestamp, dropoff_lon double, dropoff_lat double"
@@ -41,6 +42,9 @@ TREND_REPORT_SCHEMA = (
     " message string"
 )
 FIRST_SEEN_SCHEMA = ", ".join(f"{c} string" for c in (*FIELD_NAMES, "file_name")) + ", arrival timestamp"
+SURGE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, zone_id string, cur bigint, expected double, score double, surge boolean"
+)
 TREND_ROW_SCHEMA = (
     "window_start timestamp, window_end timestamp, zone_id string, cur bigint, prev bigint, ratio double"
 )
@@ -320,6 +324,44 @@ def read_trend_rows(spark: SparkSession, output: str) -> DataFrame:
     return _read_table(spark, f"{output}/table", TREND_ROW_SCHEMA)
 
 
+def surge_stream(
+    spark: SparkSession,
+    input_path: str,
+    zones_path: str,
+    checkpoint: str,
+    output: str,
+    max_files: int | None = None,
+    delay: str = WATERMARK_DELAY,
+    fmt: str = "parquet",
+    **kw,
+) -> RunReport:
+    """Ten-minute arrivals per zone scored against its usual ones as windows close
+    (see :mod:`tripstream.operators.surges`): all rows in ``table``, and one text line
+    for each surge in ``alerts``.  What is usual is kept in the checkpoint folder."""
+    zones_df, pairs = _pair_stream(spark, input_path, zones_path, max_files, delay, fmt)
+    memory = Memory(spark, f"{checkpoint}/usual-arrivals", surges.MEMORY_SCHEMA)
+    ensure_folder(spark, f"{output}/table")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        scored = surges.score_surges(trends.dense_pairs(batch, zones_df), memory.before(epoch_id)).persist()
+        sinks.write_part(scored.drop("hours"), f"{output}/table", epoch_id)
+        text = F.format_string("Arrivals at %s surge at %d!", "zone_id", F.unix_seconds("window_start"))
+        sinks.write_part(scored.where("surge").select(text.alias("value")), f"{output}/alerts", epoch_id, "text")
+        known = surges.new_memory(scored)
+        if not known.isEmpty():
+            memory.keep(known, epoch_id)
+        scored.unpersist()
+        batch.unpersist()
+
+    writer = pairs.writeStream.outputMode("append").foreachBatch(write)
+    return run(writer, "zone_surges", checkpoint, **kw)
+
+
+def read_surges(spark: SparkSession, output: str) -> DataFrame:
+    return _read_table(spark, f"{output}/table", SURGE_SCHEMA)
+
+
 # --- running, fully restated results ---------------------------------------------
 
 
@@ -365,6 +407,32 @@ def action_count_complete(
     return run(_restated(counts, output), "action_hourly_count", checkpoint, **kw)
 
 
+def burst_stream(
+    spark: SparkSession,
+    input_path: str,
+    zones_path: str,
+    checkpoint: str,
+    output: str,
+    max_files: int | None = None,
+    pause_seconds: int = 600,
+    fmt: str = "parquet",
+    **kw,
+) -> RunReport:
+    """Bursts of arrivals per zone: those less than ``pause_seconds`` apart belong
+    together.  No watermark, so every record counts however late it comes; it may
+    join two bursts.  The table is restated whole after each update."""
+    grid = zones.ZoneGrid.build(spark.read.parquet(zones_path))
+    arrivals = _dropoff_stream(spark, input_path, max_files, fmt).where(F.col("dropoff_ts").isNotNull())
+    zoned = grid.assign(arrivals, {"zone_id": "polygon"}).where(F.col("zone_id") != zones.OTHERS)
+    # Spark joins sessions that touch; a pause of exactly the given length parts them.
+    gap = f"{pause_seconds * 1_000_000 - 1} microseconds"
+    bursts = zoned.groupBy("zone_id", F.session_window("dropoff_ts", gap)).agg(
+        F.min("dropoff_ts").alias("burst_start"), F.max("dropoff_ts").alias("burst_end"), F.count(F.lit(1)).alias("arrivals")
+    )
+    columns = ["zone_id", "burst_start", "burst_end", "arrivals"]
+    return run(_restated(bursts.select(*columns), output), "zone_bursts", checkpoint, **kw)
+
+
 def register_latest(spark: SparkSession, output: str, name: str) -> DataFrame:
     """Expose the newest version as the temporary view ``name``."""
     df = read_latest(spark, output)
