@@ -4,7 +4,7 @@ Zones are entered into grids of growing cells, in every cell within one cell's
 width of their box.  For each small cell that holds points, a zone found in the
 smallest grid around it gives an upper bound of the distance.  The grid whose cells
 are at least that wide then names every zone that can be nearest to some point of
-the small cell, and those farther than the bound are left out.  Points are joined
+the small cell, and those farther than others surely are get left out.  Points are joined
 with this list and measure their distance to the few zones on it.
 
 So no point meets all zones, and no distance is too large: the cells of the last
@@ -13,6 +13,8 @@ grid are wider than the globe.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,19 +90,38 @@ def nearby_zones(cells: DataFrame, catalog: DataFrame, width: float) -> DataFram
     found = bounds.withColumn("size", wide).select("*", *at(F.col("size"))).join(entries, ["size", "cx", "cy"])
     gap_x = _gap(F.col("west"), F.col("west") + width, F.col("zone.x0"), F.col("zone.x1")) * F.col("shrink")
     gap_y = _gap(F.col("south"), F.col("south") + width, F.col("zone.y0"), F.col("zone.y1"))
-    close = found.where(gap_x * gap_x + gap_y * gap_y <= F.col("bound") * F.col("bound"))
-    return close.groupBy("px", "py").agg(F.collect_list("zone").alias("zones"))
+    # All candidates together bound the distance better than the one zone did.
+    first = F.element_at("zone.edges", 1)
+    far_x, far_y = (F.abs(first[c] - middle[m]) + width for c, m in (("ax", "cx"), ("ay", "cy")))
+    near = F.struct(F.hypot(gap_x, gap_y).alias("gap"), "zone")
+    lists = found.groupBy("px", "py").agg(F.collect_list(near).alias("found"), F.min(F.hypot(far_x, far_y)).alias("bound"))
+    zones = F.transform(F.filter("found", lambda one: one["gap"] <= F.col("bound")), lambda one: one["zone"])
+    return lists.select("px", "py", zones.alias("zones"))
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
 
+def distance_to_edge(lon: Column, lat: Column, scale: Column, e: Column) -> Column:
+    """Metres from a point to an edge, on a plane where a degree of longitude has
+    ``scale`` metres."""
+    # The edge's start as seen from the point, and the way to its end.
+    line = F.struct(
+        ((e["ax"] - lon) * scale).alias("x"),
+        ((e["ay"] - lat) * METRES).alias("y"),
+        ((e["bx"] - e["ax"]) * scale).alias("dx"),
+        ((e["by"] - e["ay"]) * METRES).alias("dy"),
+    )
 
-def distance_to_edge(lon: Column, lat: Column, e: Column) -> Column:
-    """Metres from a point to an edge, on a plane with the scale of the point's latitude."""
-    scale = F.cos(F.radians(lat)) * METRES
-    # The edge's ends as seen from the point.
-    ax, ay = (e["ax"] - lon) * scale, (e["ay"] - lat) * METRES
-    dx, dy = (e["bx"] - e["ax"]) * scale, (e["by"] - e["ay"]) * METRES
-    length = dx * dx + dy * dy
-    share = F.when(length > 0, F.least(F.greatest(-(ax * dx + ay * dy) / length, F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
-    return F.hypot(ax + share * dx, ay + share * dy)
+    def measure(line: Column) -> Column:
+        length = line["dx"] * line["dx"] + line["dy"] * line["dy"]
+        share = -(line["x"] * line["dx"] + line["y"] * line["dy"]) / F.when(length > 0, length)
+        foot = F.coalesce(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
+        return _named(foot, lambda t: F.hypot(line["x"] + t * line["dx"], line["y"] + t * line["dy"]))
+
+    return _named(line, measure)
 
 
 def nearest_zone(points: DataFrame, zones: DataFrame, lon: str = "dropoff_lon", lat: str = "dropoff_lat") -> DataFrame:
@@ -112,16 +133,29 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lon: str = "dropoff_lon",
     are left out; without any zone all are.
     """
     catalog = stored(zone_catalog(zones).where(F.size("edges") > 0), "outlines")
-    width = cell_size_for(catalog) * GROWTH
+    width = cell_size_for(catalog)
     x, y = F.col(lon), F.col(lat)
     on = points.where(on_globe(x, y)).withColumn("px", F.floor(x / width)).withColumn("py", F.floor(y / width))
     near = nearby_zones(on.select("px", "py").distinct(), catalog, width)
 
+    scale = F.col("scale")
+
+    def to_first_corner(zone: Column) -> Column:
+        corner = F.element_at(zone["edges"], 1)
+        return F.hypot((corner["ax"] - x) * scale, (corner["ay"] - y) * METRES)
+
+    def to_box(zone: Column) -> Column:
+        return F.hypot(_gap(x, x, zone["x0"], zone["x1"]) * scale, _gap(y, y, zone["y0"], zone["y1"]) * METRES)
+
     def measured(zone: Column) -> Column:
-        metres = F.array_min(F.transform(zone["edges"], lambda e: distance_to_edge(x, y, e)))
+        metres = F.array_min(F.transform(zone["edges"], lambda e: distance_to_edge(x, y, scale, e)))
         return F.struct(zone["priority"].alias("priority"), zone["zone_id"].alias("zone_id"), metres.alias("metres"))
 
-    found = on.join(near, ["px", "py"]).withColumn("zones", F.transform("zones", measured))
+    found = on.join(near, ["px", "py"]).withColumn("scale", F.cos(F.radians(y)) * METRES)
+    found = found.withColumn("bound", F.array_min(F.transform("zones", to_first_corner)) + SAME)
+    # Only zones whose box is near enough have their edges measured.
+    close = F.filter("zones", lambda zone: to_box(zone) <= F.col("bound"))
+    found = found.withColumn("zones", F.transform(close, measured))
     least = F.array_min("zones.metres")
     best = F.array_min(F.filter("zones", lambda zone: zone["metres"] < F.col("distance_m") + SAME))
     rows = found.withColumn("distance_m", least).withColumn("best", best)
