@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import textwrap
+import time
 
 from made_up import ODD_TEXTS, documents, prose, with_odd_rows
 from plain import personal_spans, phrase_places, words_of
@@ -83,6 +84,28 @@ def test_secrets_are_learned_from_votes(spark):
     assert with_secret == {k for k, text in enumerate(PRIVATE) if "token" in text}
 
 
+def test_short_secrets_are_found_behind_telling_words(spark):
+    """All passwords are made up."""
+    secrets = ['login password = "hunter2024" ok', "api_key: k9-x7z2", "my_token=ab12cd"]
+    plain_texts = ["the monkey: swing2 free", "the key: practice", "passwords are hard", "keys = ", *(f"chapter-{k}-of-the-story {prose(k, 9)}" for k in range(40))]
+    rows = find_personal_data(documents(spark, [*secrets, *plain_texts, *PRIVATE])).collect()
+    found = {r["doc_id"]: [s["found"] for s in r["secret"]] for r in rows if r["secret"]}
+    assert [found.get(k) for k in range(3)] == [["hunter2024"], ["k9-x7z2"], ["ab12cd"]]
+    assert not found.keys() & set(range(3, 3 + len(plain_texts)))
+
+
+def test_texts_with_many_matches_take_time_in_proportion(spark):
+    def seconds(n):
+        text = " ".join(f"u{k}@mail.example" for k in range(n))
+        start = time.monotonic()
+        spans = find_personal_data(documents(spark, [text])).first()["email"]
+        assert [(s["start"], s["end"]) for s in spans] == personal_spans(text)["email"] and len(spans) == n
+        return time.monotonic() - start
+
+    seconds(5000)
+    assert seconds(40_000) < 10 * seconds(5000) + 1
+
+
 def test_agreement_trusts_labelers_that_agree():
     belief = agreement({(1, 1, 1): 50, (0, 0, 0): 100, (1, 1, 0): 5, (0, 0, 1): 5})
     assert belief[1, 1, 0] > 0.5 > belief[0, 0, 1]

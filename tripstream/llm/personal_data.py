@@ -1,8 +1,8 @@
 """Personal data in texts: validated patterns, and weak supervision for secrets.
 
 E-mail and IP addresses, card and phone numbers are found by pattern.  Access
-keys and the like have no fixed form.  For them every long word with a digit is
-a candidate, on which three labelers vote: its shape, a gazetteer of words in
+keys and the like have no fixed form.  For them every long word with a digit, and
+a short value assigned to a telling word, is a candidate, on which three labelers vote: its shape, a gazetteer of words in
 front of it, and the punctuation around it.  Expectation-maximisation estimates
 how reliable each labeler is from how they agree over the whole corpus, and the
 resulting soft labels train a naive Bayes classifier that makes the decision,
@@ -12,6 +12,7 @@ also where the labelers were silent.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,43 +28,74 @@ CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CANDIDATE = r"(?:(?<![A-Za-z0-9_-])|\G)(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"
 
-#: Kinds in the order in which they are listed.
-KINDS = ("email", "ip", "card", "phone", "secret")
-
 #: Words that announce a secret.
 SECRET_WORDS = ("token", "secret", "password", "passwd", "api_key", "apikey", "key", "auth", "credential", "bearer")
 
+#: A telling word and a sign of assignment, and the value behind them: short too, but
+#: not of letters alone, as in "the key: practice".
+TOLD = rf"(?<![A-Za-z])(?i:{'|'.join(SECRET_WORDS)})[\"']?[\x20\t]{{0,3}}[:=][\x20\t]{{0,3}}[\"']?"
+TOLD_VALUE = TOLD + r"((?=[A-Za-z]*+[^A-Za-z\s\"',;<>])[^\s\"',;<>]{6,64}+)"
+
+#: Kinds in the order in which they are listed.
+KINDS = ("email", "ip", "card", "phone", "secret")
+
 #: Characters in front of a candidate that its labelers see.
 CONTEXT = 24
 
 EM_ROUNDS = 50
 
+#: Matches whose places are summed up together.
+BLOCK_MATCHES = 128
+
 _SPANS = "array<struct<start:int,end:int,found:string,before:string>>"
 
 
-def pattern_spans(text: Column, pattern: str) -> Column:
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def pattern_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern``, leftmost first, without overlaps: start and
-    end (exclusive) in code points, the matched text and what stands before it."""
-    pieces = F.zip_with(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        F.split(text, pattern, -1),
-        lambda found, gap: F.struct(found.alias("found"), gap.alias("gap")),
-    )
+    end (exclusive) in code points, the matched text and what stands before it.
+
+    With a ``group``, which must end where the match does, only that part counts.
+    Places are summed up in blocks, so the work grows with the number of matches.
+    """
+    parts = [F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)]
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else parts[0]
+    zipped = F.arrays_zip(parts[0].alias("match"), parts[1].alias("gap"), values.alias("found"))
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.length(piece["match"])
 
     def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["found"])
+        end = done["at"] + length(piece)
+        before = F.concat(piece["gap"], F.substring(piece["match"], F.lit(1), F.length(piece["match"]) - F.length(piece["found"])))
         span = F.struct(
-            start.alias("start"),
+            (end - F.length(piece["found"])).alias("start"),
             end.alias("end"),
             piece["found"].alias("found"),
-            F.substring(piece["gap"], -CONTEXT, CONTEXT).alias("before"),
+            F.substring(before, -CONTEXT, CONTEXT).alias("before"),
         )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    matched = F.filter(pieces, lambda piece: piece["found"].isNotNull())
-    return F.aggregate(matched, begin, add, lambda done: done["spans"])
+    def spans(block: Column, at: Column) -> Column:
+        begin = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.aggregate(block, begin, add, lambda done: done["spans"])
+
+    def in_blocks(pieces: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK_MATCHES).cast("int"))
+        return F.transform(numbers, lambda k: F.slice(pieces, k * BLOCK_MATCHES + 1, BLOCK_MATCHES))
+
+    def placed(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, piece: n + length(piece)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), spans))
+
+    matched = F.filter(zipped, lambda piece: piece["match"].isNotNull())
+    none = F.array().cast(_SPANS)
+    return _named(matched, lambda pieces: F.when(F.size(pieces) > 0, _named(in_blocks(pieces), placed)).otherwise(none))
 
 
 def _valid_ip(span: Column) -> Column:
@@ -176,6 +208,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "card": F.when(digit, F.filter(pattern_spans(text, CARD), _valid_card)),
         "phone": F.when(F.contains(text, F.lit("+")), F.filter(pattern_spans(text, PHONE), _valid_phone)),
         "candidates": F.when(digit, pattern_spans(text, CANDIDATE)),
+        "told": F.when(text.rlike(TOLD), pattern_spans(text, TOLD_VALUE, 1)),
     }
     rows = docs.select("doc_id", *(F.coalesce(spans, none).alias(kind) for kind, spans in found.items()))
 
@@ -194,6 +227,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         )
 
     # The spans are small beside the texts; kept, so that texts are read once.
+    told = F.filter("told", lambda s: ~F.exists("candidates", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    every = F.when(F.size("told") > 0, F.array_sort(F.concat("candidates", told))).otherwise(F.col("candidates"))
+    rows = rows.withColumn("candidates", every).drop("told")
     rows = checkpoint(rows.withColumn("candidates", F.transform(F.filter("candidates", apart), judged)))
     learned = _weights(rows)
     kept = F.lit(False)
