@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from made_up import CLASHING, ODD_TEXTS, documents, prose, with_odd_rows
 from tripstream.llm.decontamination import alignment, drop_contaminated, find_benchmark_passages
-from tripstream.llm.language_id import DISCOUNT, identify_language, kneser_ney
+from tripstream.llm.language_id import DISCOUNT, fit_languages, identify_language, kneser_ney
 from tripstream.llm.quality import score_quality
 from tripstream.llm.source_mixing import DIMENSIONS, cell_chances, fit_cells, sample_mixture, tempered_targets
 
@@ -33,10 +33,23 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert np.mean([r["lang_pred"] == want[r["doc_id"] - 1000] for r in found]) >= 0.95
 
 
+def test_every_ngram_keeps_its_own_count(spark):
+    """Over more than a million n-grams, in three scripts, against a plain count."""
+    texts = ["".join(chr(0x4E00 + (k * k * 7 + j * j * 3 + j) % 20_000) for j in range(3000)) for k in range(400)]
+    rows = [(text, "zh") for text in texts] + [("हिन्दी में ½ ²", "hi"), ("abc abd", "en")]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    want = {f" {text} "[max(0, at - 3) : at + 1] for text in texts for at in range(1, 3002)}
+    want |= {f" {text} "[max(0, at - 3) : at + 1] for text in ("हिन्दी में", "abc abd") for at in range(1, len(text) + 2)}
+    packed = {sum(ord(c) << 16 * k for k, c in enumerate(reversed(gram))) for gram in want}
+    assert len(packed) > 1_000_000 and model.languages == ["en", "hi", "zh"]
+    assert set(model.grams.tolist()) == packed and (np.diff(model.grams.astype(float)) >= 0).all()
+    assert model.entropies(texts[0])[0].argmin() == 2 and model.entropies("में हिन्दी")[0].argmin() == 1
+
+
 def test_language_of_odd_texts(spark):
-    docs = with_odd_rows(documents(spark, [*ODD_TEXTS, "123 456"]))
+    docs = with_odd_rows(documents(spark, [*ODD_TEXTS, "123 456", "½ ²", "\u0301"]))
     found = {r["doc_id"]: r for r in identify_language(docs, F.col("doc_id") >= 0).collect()}
-    for k, text in enumerate([*ODD_TEXTS, "123 456"]):
+    for k, text in enumerate([*ODD_TEXTS, "123 456", "½ ²", "\u0301"]):
         assert (found[k]["lang_pred"] == "und") == (not any(c.isalpha() for c in text or ""))
         assert 0 <= found[k]["score"] <= 1
     assert {r["lang_pred"] for r in identify_language(docs, F.lit(False)).collect()} == {"und"}

@@ -1,10 +1,11 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Texts are read as lower-case letters with one space between words.  Character
-n-grams are hashed to ``SLOTS`` numbers, which bounds the model whatever the
-corpus; Spark counts them per language over all training rows.  The model keeps
-the sorted numbers of all n-grams seen and beside them each language's smoothed
-log probability.  The language with the lowest cross-entropy per character wins.
+Texts are read as lower-case letters with one space between words.  Spark counts
+the character n-grams of each language over all training rows, and smooths the
+counts of each language in a task of its own.  The model keeps all n-grams seen as
+sorted numbers and beside them each language's smoothed log probability, so it
+grows with the corpus.  The language with the lowest cross-entropy per character
+wins.
 """
 
 from __future__ import annotations
@@ -12,19 +13,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstream.session import checkpoint
 
-#: Longest n-gram, and the number of values n-grams are hashed to.
+#: Longest n-gram.
 ORDER = 4
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
 
 #: Share taken from each seen n-gram for the unseen ones.
 DISCOUNT = 0.75
@@ -38,16 +37,23 @@ UNDETERMINED = "und"
 #: Longest piece of text turned into numbers at once.
 PIECE = 1 << 14
 
-#: Languages whose counts a task holds at once, 8 MB each.
-HELD_LANGUAGES = 16
+#: N-grams that a task counts before it passes them on.
+HELD_GRAMS = 1 << 21
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Text within the Latin blocks is read with a plain pattern, other text with Unicode's
+#: letters and the marks that belong to them.
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+_NOT_LATIN_LETTERS = re.compile("[^A-Za-zªµºÀ-ÖØ-öø-\u024f]+")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str | None) -> str:
     """The text's lower-case words between single spaces; empty without a letter."""
-    words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
+    if _BEYOND_LATIN.search(text or ""):
+        words = _NOT_LETTERS.sub(" ", text).strip().lower() if _LETTER.search(text) else ""
+    else:
+        words = _NOT_LATIN_LETTERS.sub(" ", text or "").strip().lower()
     return f" {words} " if words else ""
 
 
@@ -61,38 +67,48 @@ def _grams(text: str) -> np.ndarray:
     return packed[1:]
 
 
-def _slots(packed: np.ndarray) -> np.ndarray:
-    """A number below ``SLOTS`` for each packed n-gram."""
-    mixed = packed * _MULTIPLIER
-    return ((mixed ^ (mixed >> np.uint64(32))) * _MULTIPLIER) >> np.uint64(64 - SLOT_BITS)
+def _parts(letters: str) -> Iterator[np.ndarray]:
+    """The packed n-grams of a text, piece by piece."""
+    for at in range(0, len(letters) - 1, PIECE):
+        start = max(0, at + 1 - ORDER)
+        yield _grams(letters[start : at + PIECE + 1])[at - start :]
+
+
+def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram once, with the sum of its counts."""
+    kinds, place = np.unique(grams, return_inverse=True)
+    return kinds, np.bincount(place, n, len(kinds)).astype(np.int64)
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts of n-grams by language and slot, with one n-gram of each slot."""
-    grams = np.zeros(SLOTS, np.uint64)
-    held: dict[str, np.ndarray] = {}
+    """Partial counts of n-grams by language."""
+    read: dict[str, list[np.ndarray]] = {}
+    sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    size = 0
+
+    def add_up() -> None:
+        for lang, parts in read.items():
+            grams, n = np.unique(np.concatenate(parts), return_counts=True)
+            known = sums.get(lang, (grams[:0], n[:0]))
+            sums[lang] = _summed(np.append(known[0], grams), np.append(known[1], n))
+        read.clear()
 
     def flush() -> Iterator[pd.DataFrame]:
-        for lang, counts in held.items():
-            slots = np.flatnonzero(counts)
-            yield pd.DataFrame(
-                {"lang": lang, "slot": slots, "gram": grams[slots].view(np.int64), "n": counts[slots]}
-            )
-        held.clear()
+        for lang, (grams, n) in sums.items():
+            yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+        sums.clear()
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"], strict=True):
-            letters = _letters(text)
-            for at in range(0, len(letters) - 1, PIECE):
-                start = max(0, at + 1 - ORDER)
-                packed = _grams(letters[start : at + PIECE + 1])[at - start :]
-                slots = _slots(packed)
-                grams[slots] = packed
-                if lang not in held:
-                    if len(held) == HELD_LANGUAGES:
+            for part in _parts(_letters(text)):
+                read.setdefault(lang, []).append(part)
+                size += len(part)
+                if size > HELD_GRAMS:
+                    add_up()
+                    size = 0
+                    if sum(len(grams) for grams, _ in sums.values()) > HELD_GRAMS:
                         yield from flush()
-                    held[lang] = np.zeros(SLOTS, np.int64)
-                np.add.at(held[lang], slots, 1)
+    add_up()
     yield from flush()
 
 
@@ -123,12 +139,11 @@ def kneser_ney(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray, order:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``slots``: sorted numbers of the n-grams seen; ``costs``: per n-gram and
-    language the bits its last character takes, with a last row for n-grams
-    never seen in any."""
+    """``grams``: all n-grams seen, sorted; ``costs``: per n-gram and language the
+    bits its last character takes, with a last row for n-grams never seen in any."""
 
     languages: list[str]
-    slots: np.ndarray
+    grams: np.ndarray
     costs: np.ndarray
 
     def entropies(self, text: str | None) -> tuple[np.ndarray | None, int]:
@@ -137,38 +152,37 @@ class LanguageModel:
         if not letters or not self.languages:
             return None, 0
         total = np.zeros(len(self.languages))
-        for at in range(0, len(letters) - 1, PIECE):
-            start = max(0, at + 1 - ORDER)
-            slots = _slots(_grams(letters[start : at + PIECE + 1])[at - start :])
-            total += self.costs[self._rows[slots]].sum(axis=0)
+        for grams in _parts(letters):
+            row = np.searchsorted(self.grams, grams)
+            row[self.grams[np.minimum(row, len(self.grams) - 1)] != grams] = len(self.grams)
+            total += self.costs[row].sum(axis=0)
         return total / (len(letters) - 1), len(letters) - 1
 
-    @cached_property
-    def _rows(self) -> np.ndarray:
-        """The row of ``costs`` for each slot."""
-        rows = np.full(SLOTS, len(self.slots), np.int32)
-        rows[self.slots] = np.arange(len(self.slots), dtype=np.int32)
-        return rows
-
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from every row of ``docs`` (text, lang) with a lang.
 
-    The counts are added up by Spark; at most ``SLOTS`` n-grams a language
-    reach the driver.
+    The driver receives what scoring needs: each n-gram once, and per language one
+    number for each of them.
     """
-    parts = docs.filter("lang is not null").select("lang", "text")
-    counted = parts.mapInPandas(_counts, "lang string, slot long, gram long, n long")
-    table = counted.groupBy("lang", "slot").agg(F.min("gram").alias("gram"), F.sum("n").alias("n")).toPandas()
-    table = table.sort_values("slot")
-    table["gram"] = table.groupby("slot")["gram"].transform("min").to_numpy().view(np.uint64)
-    slots = table.drop_duplicates("slot")
-    wanted, languages = slots["gram"].to_numpy(), sorted(table["lang"].unique())
-    costs = np.full((len(slots) + 1, len(languages)), 16, np.float32)
-    for k, lang in enumerate(languages):
-        own = table[table["lang"] == lang].sort_values("gram")
-        costs[:-1, k] = -np.log2(kneser_ney(wanted, own["gram"].to_numpy(), own["n"].to_numpy()))
-    return LanguageModel(languages, slots["slot"].to_numpy(), costs)
+    spark = docs.sparkSession
+    parts = docs.filter("lang is not null").select("lang", "text").mapInPandas(_counts, "lang string, gram long, n long")
+    counts = checkpoint(parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    grams = np.sort(counts.select("gram").distinct().toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+    wanted = spark.sparkContext.broadcast(grams)
+
+    def smooth(own: pd.DataFrame) -> pd.DataFrame:
+        order = np.argsort(own["gram"].to_numpy().view(np.uint64))
+        seen, n = own["gram"].to_numpy().view(np.uint64)[order], own["n"].to_numpy()[order]
+        costs = -np.log2(kneser_ney(wanted.value, seen, n)).astype(np.float32)
+        return pd.DataFrame({"lang": [own["lang"].iat[0]], "costs": [costs.tobytes()]})
+
+    rows = sorted(counts.groupBy("lang").applyInPandas(smooth, "lang string, costs binary").collect())
+    wanted.unpersist()
+    costs = np.full((len(grams) + 1, len(rows)), 16, np.float32)
+    for k, row in enumerate(rows):
+        costs[:-1, k] = np.frombuffer(row["costs"], np.float32)
+    return LanguageModel([row["lang"] for row in rows], grams, costs)
 
 
 def identify_language(docs: DataFrame, trains: Column) -> DataFrame:
