@@ -25,6 +25,13 @@ def test_exact_duplicates_match_plain_grouping(spark, filter_bytes):
     assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in found)
 
 
+def test_exact_duplicates_over_several_ranges_of_digests(spark):
+    """More rows than one small filter serves."""
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('text ', id % 9000) AS text")
+    found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_duplicates(docs, 1 << 13).collect()}
+    assert found == {k: (k % 9000, 1 + (k % 9000 < 3000)) for k in range(12_000)}
+
+
 def test_exact_duplicates_keep_repeated_and_empty_rows(spark):
     rows = exact_duplicates(with_odd_rows(documents(spark, ["one", "two", "three", "four"]))).collect()
     assert len(rows) == 6

@@ -5,8 +5,8 @@ and bits hit again.  A digest that occurs twice has all its bits in the second
 filter, so a digest missing there is certainly single: those rows pass straight
 through.  Only the possibly repeated rows are shuffled and grouped exactly.
 
-The filters grow with the number of rows up to ``max_filter_bytes``.  Beyond
-that more single rows take the shuffled way; the result stays the same.
+A filter has up to ``max_filter_bytes``.  Where the rows need more, the digests are
+cut into ranges, each with a filter of its own, so filters never fill up.
 """
 
 from __future__ import annotations
@@ -101,14 +101,23 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = 1 << 27) -> DataFr
     """
     spark = docs.sparkSession
     rows = checkpoint(docs.select("doc_id", text_digest(F.col("text")).alias("digest")))
-    bits, n_bits = repeat_filter(rows, max_filter_bytes)
-    shared = spark.sparkContext.broadcast(bits)
+    ranges = max(1, -(-BITS_PER_ROW * rows.count() // (max_filter_bytes * 8)))
 
-    @F.pandas_udf("boolean")
-    def may_repeat(digest: pd.Series) -> pd.Series:
-        return pd.Series(_has(shared.value, _bits(digest, n_bits)).all(axis=1))
+    def mark(part: DataFrame) -> DataFrame:
+        bits, n_bits = repeat_filter(part, max_filter_bytes)
+        shared = spark.sparkContext.broadcast(bits)
 
-    marked = rows.withColumn("may_repeat", may_repeat("digest"))
+        @F.pandas_udf("boolean")
+        def may_repeat(digest: pd.Series) -> pd.Series:
+            return pd.Series(_has(shared.value, _bits(digest, n_bits)).all(axis=1))
+
+        return part.withColumn("may_repeat", may_repeat("digest"))
+
+    # The last four bytes of a digest choose its range; the filters use the ones before.
+    place = F.conv(F.hex(F.substring("digest", 29, 4)), 16, 10).cast("long") % ranges
+    marked = mark(rows.filter(place == 0) if ranges > 1 else rows)
+    for k in range(1, ranges):
+        marked = marked.unionByName(mark(rows.filter(place == k)))
     single = marked.filter(~F.col("may_repeat")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
