@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripstream.llm.token_records import BYTE_CHARS
 from tripstream.session import checkpoint, run_dir
 
 #: Tokens in a sequence.
@@ -46,62 +48,50 @@ FAN_IN = 16
 TASK_BITS = 40
 
 #: Pieces of text remembered by a Python worker.
-MAX_PIECES = 600_000
+MAX_PIECES = 1_000_000
 
 #: Rows handed on at once.
 BATCH_ROWS = 2000
 
 _LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([^A-Za-z'\u0080-\U0010ffff]*)")
 
-#: The characters by which byte-level vocabularies write the bytes 0 to 255:
-#: visible Latin-1 characters as themselves, the others from 256 on.
-_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
-BYTE_CHARS = "".join(chr(b if b in _VISIBLE else 256 + _HIDDEN.index(b)) for b in range(256))
-
 
 class PieceEncoder(dict):
     """Encodes texts with a tokenizer that drops white space, so that a text can
-    be cut at its spaces; each distinct piece between them is encoded once."""
+    be cut at its spaces; what stands between them is encoded once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def _word(self, letters: str) -> list[int]:
         """The ids of Latin letters, which the tokenizer lower-cases and keeps together."""
-        ids = self.words.get(word)
-        if ids is None:
-            letters = word.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(BYTE_CHARS)
-            ids = self.words[word] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-        return ids
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_CHARS)
+        return [token.id for token in self.model.tokenize(letters)]
 
     def __missing__(self, piece: str) -> bytes:
-        parts = _LATIN.fullmatch(piece)
-        if parts and len(piece) <= 64:
-            tail = self.tails.get(parts[2])
-            if tail is None:
-                tail = self.tails[parts[2]] = self._ids(parts[2])
-            ids = self._word(parts[1]) + tail
-        else:
-            ids = self._ids(piece)
+        parts = _LATIN.fullmatch(piece) if len(piece) <= 64 else None
+        if parts and parts[2]:
+            word, tail = parts.groups()
+            seen = word in self
+            ids = self[word] + self[tail]
+            # Most words that are new here never come again.
+            if seen:
+                self[piece] = ids
+            return ids
+        numbers = self._word(piece) if parts else self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(numbers)}I", *numbers)
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each, little-endian."""
-        if len(self) + len(self.words) + len(self.tails) > MAX_PIECES:
-            for known in (self, self.words, self.tails):
-                known.clear()
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        if len(self) > MAX_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
