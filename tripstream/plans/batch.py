@@ -13,6 +13,7 @@ from tripstream import sinks
 from tripstream.operators import (
     actions,
     daily_pattern,
+    distinct,
     dropoffs,
     feed_load,
     lateness,
@@ -108,6 +109,16 @@ def watermark_delay_profile(spark: SparkSession, base: str) -> DataFrame:
     return lateness.delay_profile(_records(spark, base))
 
 
+def trip_distinct_by_span(spark: SparkSession, base: str, summaries_path: str | None = None) -> DataFrame:
+    """How many rows, and how many different records, arrived in the last hour, day
+    and week before each hour's end, despite files sent again.  The hourly summaries
+    are kept as a table at ``summaries_path``, by default in the shared work folder,
+    and answer other spans too (``distinct.distinct_by_span``)."""
+    path = summaries_path or run_dir(spark, "hourly-summaries")
+    distinct.hourly_summaries(_records(spark, base)).write.mode("overwrite").parquet(path)
+    return distinct.distinct_by_span(spark.read.parquet(path))
+
+
 def trip_file_arrival_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Minutes between consecutive feed files in arrival order."""
     return lateness.arrival_gaps(_records(spark, base))
