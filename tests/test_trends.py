@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tripstream.operators import trends
 from tripstream.plans import batch
 from tripstream.sources import read_table
 
@@ -48,3 +49,25 @@ def test_report_covers_every_zone_and_window(spark, small):
             assert r["message"] is None
     flagged = sorted(((r["window_start"], r["zone_id"]) for r in rows if r["is_trend"]), key=repr)
     assert flagged == spark_rows(batch.trend_rows(spark, small), ["window_start", "zone_id"])
+
+
+def test_alerts_of_a_live_run_beside_those_of_all_records(spark):
+    """Made-up arrivals: one alert stands, one is hidden and one raised by late records."""
+    start = dt.datetime(2031, 4, 6, 8)
+    late = start + dt.timedelta(hours=3)
+
+    def arrivals(zone, window, n, watermark=None):
+        return [(start + dt.timedelta(minutes=10 * window), zone, watermark)] * n
+
+    rows = arrivals("a", 0, 5) + arrivals("a", 1, 10) + arrivals("a", 1, 2, start)
+    rows += arrivals("b", 0, 5) + arrivals("b", 1, 9) + arrivals("b", 1, 3, late)
+    rows += arrivals("c", 0, 5) + arrivals("c", 0, 5, late) + arrivals("c", 1, 12) + arrivals("others", 1, 50) + arrivals("others", 0, 5)
+    zoned = spark.createDataFrame(rows, "dropoff_ts timestamp, zone_id string, watermark timestamp")
+    found = {r["zone_id"]: tuple(r)[3:] for r in trends.alert_accuracy(zoned).collect()}
+    assert found == {"a": (12, 5, 12, 5, "kept"), "b": (12, 5, 9, 5, "missed"), "c": (12, 10, 12, 5, "false")}
+
+
+def test_kept_and_missed_alerts_are_those_of_all_records(spark, small):
+    found = batch.trend_alert_accuracy(spark, small).where("outcome != 'false'")
+    columns = ["window_start", "window_end", "zone_id", "cur", "prev"]
+    assert spark_rows(found, columns) == spark_rows(batch.trend_rows(spark, small), columns)

@@ -149,3 +149,39 @@ def trend_rows_lag(
         "prev",
         (F.col("cur") / F.col("prev")).alias("ratio"),
     )
+
+
+def alert_accuracy(
+    zoned: DataFrame,
+    width_minutes: int = TREND_WIDTH_MINUTES,
+    min_count: int = MIN_COUNT,
+    min_ratio: int = MIN_RATIO,
+    others: str = OTHERS,
+) -> DataFrame:
+    """Trends of all records beside those of the records that a live run still counts.
+
+    ``zoned`` has ``dropoff_ts``, ``zone_id`` and the ``watermark`` when the record
+    came (null before the first).  A record is on time while its window ends after
+    that.  One row for each trend either way, with the ``outcome`` kept, missed (late
+    records hide it) or false (only their lack makes it).
+    """
+    width = F.expr(f"INTERVAL {width_minutes} minutes")
+    window = F.window("dropoff_ts", f"{width_minutes} minutes")
+    rows = zoned.where(F.col("dropoff_ts").isNotNull() & (F.col("zone_id") != others)).withColumn("window", window)
+    on_time = F.coalesce(F.col("window.end") > F.col("watermark"), F.lit(True))
+    counts = rows.groupBy("window", "zone_id").agg(F.count(F.lit(1)).alias("cur"), F.count_if(on_time).alias("live_cur"))
+    names, none = ["cur", "prev", "live_cur", "live_prev"], F.lit(0).cast("bigint")
+
+    def side(start: str, *values: Column | str) -> Column:
+        named = (F.col(v).alias(n) if isinstance(v, str) else v.alias(n) for n, v in zip(names, values, strict=True))
+        return F.struct(F.col(start).alias("window_start"), *named)
+
+    # Each window's counts also stand beside those of the next one.
+    own, next_one = side("window.start", "cur", none, "live_cur", none), side("window.end", none, "cur", none, "live_cur")
+    sides = F.explode(F.array(own, next_one))
+    pairs = counts.select("zone_id", sides.alias("side")).groupBy("zone_id", "side.window_start")
+    both = pairs.agg(*(F.sum(f"side.{name}").cast("bigint").alias(name) for name in names))
+    full, live = (is_trend(F.col(f"{a}cur"), F.col(f"{a}prev"), min_count, min_ratio) for a in ("", "live_"))
+    outcome = F.when(full & live, "kept").when(full, "missed").when(live, "false")
+    found = both.withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
+    return found.select("window_start", (F.col("window_start") + width).alias("window_end"), "zone_id", *names, "outcome")

@@ -318,6 +318,15 @@ def trend_rows(spark: SparkSession, base: str) -> DataFrame:
     return trends.trend_rows(_polygon_pairs(spark, base))
 
 
+def trend_alert_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Doubled-arrivals alerts of a live run against those of the full data, to see
+    which ones late records hide or falsely raise."""
+    files = lateness.watermark_before(lateness.file_arrivals(_records(spark, base)))
+    watermark = F.col("prior_max") - F.expr(f"INTERVAL {lateness.WATERMARK_DELAY}")
+    zoned = _zoned(spark, base, "polygon").join(files.select("file_name", watermark.alias("watermark")), "file_name")
+    return trends.alert_accuracy(zoned)
+
+
 def trend_rows_by_lag(spark: SparkSession, base: str) -> DataFrame:
     """The alert table computed with ``lag`` over per-window counts."""
     counts = zone_10min_polygon_count(spark, base)
