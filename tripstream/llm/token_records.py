@@ -45,7 +45,7 @@ NO_ID = np.iinfo(np.int64).min
 MASK_DELTA = 0xA282EAD8
 
 #: Words remembered by a Python worker; their encodings take some 100 bytes each.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 
 #: Letters, then an ASCII character that is none, and the rest.
 LETTERS_AND_TAIL = re.compile(r"([^\W\d_]+)([\0-@\[-`{-\x7f].*)", re.DOTALL)
@@ -116,7 +116,12 @@ class WordEncoder(dict):
         # Letters and what follows them are encoded apart in any case.
         parts = LETTERS_AND_TAIL.fullmatch(word)
         if parts and parts[1].isalpha():
-            return self[parts[1]] + self._tail(parts[2])
+            seen = parts[1] in self
+            ids = self[parts[1]] + self._tail(parts[2])
+            # Most words that are new here never come again.
+            if seen and len(word) <= 64:
+                self[word] = ids
+            return ids
         if LATIN.fullmatch(word):
             # The tokenizer keeps a space and letters together, so its model can take them at once.
             letters = (" " + word).encode().decode("latin-1").translate(BYTE_CHARS)
