@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import numpy as np
@@ -72,13 +73,13 @@ def test_archives_give_back_every_payload(spark, scratch):
 def test_archives_from_elsewhere_are_read(spark, scratch):
     """Headers of the same names may hold anything there."""
     folder = write_archives(_pages(spark, ["<p>a</p>", "<p>b</p>"]), f"{scratch}/w")
-    name = next(f for f in os.listdir(folder) if f.endswith(".warc") and os.path.getsize(f"{folder}/{f}"))
-    with open(f"{folder}/{name}", "rb+") as archive:
-        data = archive.read().replace(b"X-Page-ID: ", b"X-Crawler: abc\r\nX-Page-ID: page ", 1)
-        archive.seek(0)
-        archive.write(data)
+    for name in (name for name in os.listdir(folder) if name.endswith(".warc.gz")):
+        with gzip.open(f"{folder}/{name}") as archive:
+            data = archive.read().replace(b"X-Page-ID: 0", b"X-Crawler: abc\r\nX-Page-ID: page 0")
+        with gzip.open(f"{folder}/{name}", "wb") as archive:
+            archive.write(data)
     pages = [r["page_id"] for r in reassemble(read_records(spark, folder)).collect()]
-    assert len(pages) == 2 and None in pages
+    assert sorted(pages, key=str) == [1, None]
 
 
 def test_missing_segment_is_noticed(spark, scratch):

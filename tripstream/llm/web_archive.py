@@ -2,7 +2,8 @@
 
 Writing: a payload that several pages share is stored once, the other pages
 revisit it.  Responses use chunked transfer framing; one that is longer than a
-segment is cut into continuation records.  Reading: continuation records are
+segment is cut into continuation records.  Records are compressed one by one, as
+is usual.  Reading: continuation records are
 grouped by the identifier of their first record, put in order of their segment
 number, checked against the total length, and their chunks decoded.
 """
@@ -10,6 +11,7 @@ number, checked against the total length, and their chunks decoded.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -130,12 +132,12 @@ def write_archives(pages: DataFrame, folder: str, min_shared: int = 0, segment_b
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         to, at = fs.FileSystem.from_uri(address)
-        path, count = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc", 0
-        with to.open_output_stream(f"{at}/{path}", buffer_size=1 << 20) as out:
+        path, count = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz", 0
+        with to.open_output_stream(f"{at}/{path}", compression=None, buffer_size=1 << 20) as out:
             for batch in batches:
                 for page in batch.itertuples(index=False):
                     for record in _page_records(page, segment_bytes):
-                        out.write(record)
+                        out.write(gzip.compress(record, 1))
                         count += 1
         yield pd.DataFrame({"path": [path], "records": [count]})
 
@@ -176,8 +178,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         store, root = fs.FileSystem.from_uri(address)
         for path in (p for batch in batches for p in batch["path"]):
             held = []
-            with store.open_input_file(f"{root}/{path}") as raw:
-                for record in _parse(_Lines(raw)):
+            with store.open_input_file(f"{root}/{path}") as raw, gzip.open(raw) as data:
+                for record in _parse(_Lines(data)):
                     held.append(record)
                     if len(held) == 500:
                         yield pd.DataFrame(held, columns=columns)
