@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from made_up import CLASHING, ODD_TEXTS, documents, prose, with_odd_rows
-from tripstream.llm.decontamination import alignment, drop_contaminated, find_benchmark_passages
+from tripstream.llm.decontamination import alignment, drop_contaminated, find_benchmark_passages, rarest_seeds
 from tripstream.llm.language_id import DISCOUNT, fit_languages, identify_language, kneser_ney
 from tripstream.llm.quality import score_quality
 from tripstream.llm.source_mixing import DIMENSIONS, cell_chances, fit_cells, sample_mixture, tempered_targets
@@ -177,3 +177,33 @@ def test_heavily_edited_passages_are_found(spark):
     # A changed or added word costs half a point; changed last words are not part of the copy.
     want = {0: (20 - 4 / 2) / 24, 1: (18 - 5 / 2) / 24, 2: (16 - 7 / 2) / 24, 3: (24 - 23 / 2) / 24, 4: (24 - 20 / 2) / 24}
     assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(want)
+
+
+def test_no_edited_copy_is_lost(spark):
+    """Against an alignment of every document with every item, over random edits."""
+    pick = random.Random(11)
+    items = [prose(k, pick.choice([1, 2, 4, 6, 9, 15, 30, 50])) for k in range(40)]
+    frequent = " ".join(items[5].split()[:3])
+    texts = [f"{frequent} {prose(700 + k, 5)} {frequent}" for k in range(60)]
+    for k in range(300):
+        words = []
+        for word in pick.choice(items).split():
+            edit = pick.random() / pick.choice([0.2, 0.4, 0.6])
+            words += [word] if edit > 1 else [["changed"], [], [word, "added"]][int(edit * 3)]
+        texts.append(" ".join([prose(1000 + k, 12), *words, prose(2000 + k, 12)]))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in find_benchmark_passages(documents(spark, texts), benchmark).collect()}
+    numbers: dict[str, int] = {}
+    as_numbers = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in t.split()]) for t in [*items, *texts]]
+    want = {}
+    for item_id, item in enumerate(as_numbers[: len(items)]):
+        for doc_id, text in enumerate(as_numbers[len(items) :]):
+            if np.isin(item, text).mean() >= 0.5 and (score := alignment(item, text)[0] / len(item)) >= 0.5:
+                want[doc_id, item_id] = score
+    assert len(want) > 150 and found == pytest.approx(want)
+
+
+def test_only_the_rarest_pairs_are_seeds():
+    pairs = pd.DataFrame({"pair": [1, 2, 3, 4, 1], "item": [0, 0, 0, 0, 1], "times": [1, 2, 1, 1, 1], "needed": [3, 3, 3, 3, 1]})
+    seeds = rarest_seeds(pairs, pd.Series({1: 900, 3: 50, 2: 7}))
+    assert sorted(zip(seeds["item"], seeds["pair"])) == [(0, 2), (0, 4), (1, 1)]

@@ -1,18 +1,19 @@
 """Benchmark passages inside training documents, edited copies included.
 
 Documents are aligned with test items by Smith-Waterman over words, so changed,
-missing and added words only lower the score.  An item is aligned only where
-enough of its pairs of neighbouring words stand close together, at most one word
-between the two of a pair.  How many an alignment of the least score must have
-follows from the points that each edit costs, so no copy is missed.
+missing and added words only lower the score.  What is aligned with what follows
+from rare seeds.  A seed is a pair of neighbouring words of an item, and an
+alignment of the least score must leave a known number of an item's pairs
+standing.  So all but that number, less one, are seeds: those that are rarest in
+the documents.  Every copy then holds at least one, and other text hardly any.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,105 +28,118 @@ MATCH, CHANGED, GAP = 1.0, -0.5, -0.5
 #: Least alignment score as a share of the item's words.
 MIN_SCORE = 0.5
 
-#: Characters of test items searched for in one pass over the documents.
+#: Characters of test items searched for at once; this bounds what is broadcast.
 BLOCK_CHARS = 8_000_000
 
+#: Passages that a task hands on at once.
+BATCH_PASSAGES = 10_000
+
 _WORD = re.compile(r"\w+")
 
 
-class _Items:
-    """Test items as word numbers, with the marks by which copies are noticed.
+def _added(length: int, min_score: float) -> int:
+    """Most words that a copy can have on top of the ``length`` words of its item."""
+    return math.floor((1 - min_score) * length * MATCH / -GAP + 1e-9)
 
-    A mark is a pair of neighbouring words, or a single word in items too short
-    for pairs.  ``marks`` are sorted; mark ``i`` belongs to the items
-    ``owners[firsts[i]:firsts[i + 1]]``, where it stands from ``places[0]`` to
-    ``places[1]``.
-    """
 
-    def __init__(self, items: list[tuple[int, str]], min_score: float):
-        self.numbers: dict[str, int] = {}
-        self.items = []
-        for item_id, text in items:
-            words = _WORD.findall(text.lower())
-            if words:
-                ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-                self.items.append((item_id, np.array(ids, np.int64)))
-        self.base = len(self.numbers) + 1
-        lengths = np.array([len(words) for _, words in self.items], np.int64)
-        #: Most words that a copy can have on top of the item's own.
-        self.added = np.floor((1 - min_score) * lengths * MATCH / -GAP + 1e-9).astype(np.int64)
-        self.reach = lengths + self.added
-        self._index(min_score)
-
-    def _index(self, min_score: float) -> None:
-        own, needed = [], []
-        for _, words in self.items:
-            # A word changed or left out costs this many points and two pairs; no edit costs more pairs a point.
-            lost = 2 * (1 - min_score) * len(words) * MATCH / (MATCH - max(CHANGED, GAP))
-            least, marks = math.ceil(len(words) - 1 - lost - 1e-9), words[:-1] * self.base + words[1:]
-            if least < 1:
-                least, marks = max(1, math.ceil(min_score * len(words) - 1e-9)), words
-            own.append(marks)
-            needed.append(least)
-        holders = Counter(mark for marks in own for mark in set(marks.tolist()))
-        rows = []
-        for k, marks in enumerate(own):
-            kinds, first, times = np.unique(marks, return_index=True, return_counts=True)
-            last = len(marks) - 1 - np.unique(marks[::-1], return_index=True)[1]
-            spare = needed[k] // 2
-            # Marks that many items share are left out as long as others must be met too.
-            for i in sorted(range(len(kinds)), key=lambda i: -holders[int(kinds[i])]):
-                if times[i] <= spare and holders[int(kinds[i])] > 1:
-                    spare -= times[i]
-                    needed[k] -= int(times[i])
-                else:
-                    rows.append((int(kinds[i]), k, int(first[i]), int(last[i])))
-        table = np.array(sorted(rows), np.int64).reshape(-1, 4)
-        self.needed = np.array(needed, np.int64)
-        self.marks, firsts = np.unique(table[:, 0], return_index=True)
-        self.firsts = np.append(firsts, len(table))
-        self.owners, self.places = table[:, 1], table[:, 2:].T
+def _item_pairs(items: list[np.ndarray], base: int, min_score: float) -> pd.DataFrame:
+    """The different pairs of each item: ``pair``, ``item``, how many ``times`` it
+    stands there, from which ``first`` to which ``last`` word, and how many of the
+    item's pairs are ``needed`` in a copy.  Of items too short for pairs, single words."""
+    parts = []
+    for k, words in enumerate(items):
+        # A word changed or left out costs this many points and two pairs; no edit costs more pairs a point.
+        lost = 2 * (1 - min_score) * len(words) * MATCH / (MATCH - max(CHANGED, GAP))
+        needed, pairs = math.ceil(len(words) - 1 - lost - 1e-9), words[:-1] * base + words[1:]
+        if needed < 1:
+            needed, pairs = max(1, math.ceil(min_score * len(words) - 1e-9)), words
+        kinds, first, times = np.unique(pairs, return_index=True, return_counts=True)
+        last = len(pairs) - 1 - np.unique(pairs[::-1], return_index=True)[1]
+        parts.append(np.column_stack([kinds, np.full_like(kinds, k), times, first, last, np.full_like(kinds, needed)]))
+    return pd.DataFrame(np.concatenate(parts), columns=["pair", "item", "times", "first", "last", "needed"])
+
+
+def rarest_seeds(pairs: pd.DataFrame, found: pd.Series) -> pd.DataFrame:
+    """The rows of ``pairs`` without each item's most frequent ones, as many as a
+    copy can do without.  ``found`` tells how often a pair stands in the documents."""
+    pairs = pairs.assign(found=pairs["pair"].map(found).fillna(0))
+    pairs = pairs.sort_values(["item", "found", "pair"], ascending=[True, False, True])
+    return pairs[pairs.groupby("item")["times"].cumsum() >= pairs["needed"]]
+
+
+class _Search:
+    """Finds the given pairs in texts, also with one more word between the two."""
+
+    def __init__(self, numbers: dict[str, int], pairs: np.ndarray):
+        self.numbers, self.base, self.pairs = numbers, len(numbers) + 1, np.unique(pairs)
 
     def words_of(self, text: str) -> np.ndarray:
         """The text's words as numbers, 0 for words in no item."""
         words = _WORD.findall(text.lower())
-        number = self.numbers.get
-        return np.fromiter((number(w, 0) for w in words), np.int64, len(words))
+        return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
 
-    def regions(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, end) of the parts of a document that can hold a copy."""
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs start, and their places in ``pairs``."""
         at = np.flatnonzero(words)
-        found = [(at, words[at])] if self.marks[0] < self.base else []
+        found = [(at, words[at])] if self.pairs[0] < self.base else []
         for step in (1, 2):
             here = at[: np.searchsorted(at, len(words) - step)]
+            here = here[words[here + step] > 0]
             found.append((here, words[here] * self.base + words[here + step]))
-        at, marks = (np.concatenate(parts) for parts in zip(*found, strict=True))
-        slot = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
-        known = self.marks[slot] == marks
-        at, slot = at[known], slot[known]
-        # One row for each item that has the mark.
-        times = self.firsts[slot + 1] - self.firsts[slot]
-        row = np.arange(times.sum()) + np.repeat(self.firsts[slot] - np.cumsum(times) + times, times)
-        at, item = np.repeat(at, times), self.owners[row]
-        order = np.lexsort((at, item))
-        at, item, row = at[order], item[order], row[order]
-        # The marks of a copy stand within its reach.
-        last = np.arange(len(at)) + self.needed[item] - 1
-        inside = np.minimum(last, len(at) - 1)
-        enough = (last < len(at)) & (item[inside] == item) & (at[inside] - at < self.reach[item])
-        at, item, row = at[enough], item[enough], row[enough]
-        starts = np.maximum(at - self.places[1][row] - self.added[item], 0)
-        ends = np.minimum(at - self.places[0][row] + self.reach[item], len(words))
-        held = None
-        for k, start, end in sorted(zip(item.tolist(), starts.tolist(), ends.tolist(), strict=True)):
-            if held and held[0] == k and start <= held[2]:
-                held = k, held[1], max(end, held[2])
-                continue
-            if held:
-                yield held
-            held = k, start, end
-        if held:
-            yield held
+        at, pairs = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        slot = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        known = self.pairs[slot] == pairs
+        return at[known], slot[known]
+
+
+def _count_pairs(docs: DataFrame, search: _Search) -> pd.Series:
+    """How often each pair stands in the texts of ``docs``; pairs never found are left out."""
+    shared = docs.sparkSession.sparkContext.broadcast(search)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        search = shared.value
+        total = np.zeros(len(search.pairs), np.int64)
+        for batch in batches:
+            slots = [search.places(search.words_of(text))[1] for text in batch["text"] if text]
+            if slots:
+                total += np.bincount(np.concatenate(slots), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": search.pairs[seen], "found": total[seen]})
+
+    counts = docs.select("text").mapInPandas(count, "pair long, found long")
+    # At most one row for each pair of a block of items.
+    rows = counts.groupBy("pair").agg(F.sum("found").alias("found")).toPandas()
+    return rows.set_index("pair")["found"]
+
+
+def _seeded_passages(docs: DataFrame, search: _Search, seeds: pd.DataFrame) -> DataFrame:
+    """The passage around each seed in ``docs``, wide enough for a copy of any item
+    that has the seed: ``pair``, ``start`` and the ``words`` as numbers."""
+    wide = seeds.groupby("pair").agg({"before": "max", "after": "max"})  # in the order of search.pairs
+    shared = docs.sparkSession.sparkContext.broadcast((search, wide["before"].to_numpy(), wide["after"].to_numpy()))
+    columns = ["doc_id", "text_id", "pair", "start", "words"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        search, before, after = shared.value
+        rows = []
+        for batch in batches:
+            for doc_id, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"], strict=True):
+                words = search.words_of(text)
+                at, slot = search.places(words)
+                starts, ends = np.maximum(at - before[slot], 0), at + after[slot]
+                for pair, start, end in zip(search.pairs[slot].tolist(), starts.tolist(), ends.tolist(), strict=True):
+                    rows.append((doc_id, text_id, pair, start, words[start:end]))
+                    if len(rows) == BATCH_PASSAGES:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    # As text, a missing doc_id doesn't turn the others into floating-point numbers.
+    texts = docs.filter("text is not null").select(
+        F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text"
+    )
+    return texts.mapInPandas(cut, "doc_id string, text_id long, pair long, start long, words array<long>")
 
 
 def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
@@ -143,64 +157,101 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _find(words: np.ndarray, items: _Items, min_score: float) -> Iterator[tuple]:
-    """(item_id, score, start word, end word) of the best copy of each item in one document."""
-    best: dict[int, tuple[float, int, int]] = {}
-    for k, lo, hi in items.regions(words):
-        item, part = items.items[k][1], words[lo:hi]
-        # No alignment can score more than the item's words present here.
-        if np.isin(item, part).sum() < min_score * len(item):
+def _joined(rows: pd.DataFrame) -> Iterator[tuple]:
+    """((doc_id, text_id, item), start, words, item's words); passages of a
+    document that overlap and are meant for the same item become one."""
+    held = None
+    rows = rows.sort_values(["text_id", "doc_id", "item", "start"])
+    for *key, start, words, own in rows.itertuples(index=False, name=None):
+        if held and held[0] == key and start <= held[1] + len(held[2]):
+            more = words[held[1] + len(held[2]) - start :]
+            held = key, held[1], np.concatenate([held[2], more]), own
             continue
-        score, end = alignment(item, part)
-        if score >= min_score * len(item) and score / len(item) > best.get(k, (0.0,))[0]:
-            length = alignment(item[::-1], part[max(0, end - items.reach[k]) : end][::-1])[1]
-            best[k] = score / len(item), lo + end - length, lo + end
-    for k, copy in best.items():
-        yield items.items[k][0], *copy
+        if held:
+            yield held
+        held = key, start, words, own
+    if held:
+        yield held
+
+
+def _align(passages: DataFrame, min_score: float) -> DataFrame:
+    """The best copy of the item in each passage, where there is one."""
+
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hits = []
+            for (doc_id, _, item), start, words, own in _joined(batch):
+                # No alignment can score more than the item's words present here.
+                if np.isin(own, words).sum() < min_score * len(own):
+                    continue
+                score, end = alignment(own, words)
+                if score >= min_score * len(own):
+                    reach = len(own) + _added(len(own), min_score)
+                    length = alignment(own[::-1], words[max(0, end - reach) : end][::-1])[1]
+                    hits.append((doc_id, item, score / len(own), start + end - length, start + end))
+            if hits:
+                yield pd.DataFrame(hits)
+
+    rows = passages.select("doc_id", "text_id", "item", "start", "words", "item_words")
+    return rows.mapInPandas(align, "doc_id string, item long, score double, start_word long, end_word long")
+
+
+def _search_block(docs: DataFrame, block: list[tuple], item_type: str, min_score: float) -> DataFrame | None:
+    """Copies in ``docs`` of the items of ``block`` (item_id, text)."""
+    spark, numbers, ids, items = docs.sparkSession, {}, [], []
+    for item_id, text in block:
+        words = _WORD.findall(text.lower())
+        if words:
+            ids.append(item_id)
+            items.append(np.array([numbers.setdefault(w, len(numbers) + 1) for w in words], np.int64))
+    if not items:
+        return None
+    pairs = _item_pairs(items, len(numbers) + 1, min_score)
+    seeds = rarest_seeds(pairs, _count_pairs(docs, _Search(numbers, pairs["pair"].to_numpy())))
+    lengths = np.array([len(words) for words in items])[seeds["item"]]
+    added = np.array([_added(len(words), min_score) for words in items])[seeds["item"]]
+    seeds = seeds.assign(before=seeds["last"] + added, after=lengths + added - seeds["first"])
+    passages = _seeded_passages(docs, _Search(numbers, seeds["pair"].to_numpy()), seeds)
+    # Both tables are as small as the block of items.
+    owners = spark.createDataFrame(seeds[["pair", "item"]].values.tolist(), "pair long, item long")
+    rows = [(k, item_id, words.tolist()) for k, (item_id, words) in enumerate(zip(ids, items, strict=True))]
+    texts = F.broadcast(spark.createDataFrame(rows, f"item long, item_id {item_type}, item_words array<long>"))
+    found = _align(passages.join(F.broadcast(owners), "pair").join(texts, "item"), min_score)
+    return found.join(texts.select("item", "item_id"), "item").drop("item")
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """One row for each document of ``docs`` (doc_id, text) and item of
-    ``benchmark`` (item_id, text) copied in it: ``score`` (1 for an unchanged
-    copy) and the copy's words from ``start_word`` up to ``end_word``.
+    """One row for each doc_id of ``docs`` (doc_id, text) and item_id of
+    ``benchmark`` (item_id, text) copied there, with its best copy: ``score`` (1
+    for an unchanged copy) and the copy's words from ``start_word`` up to
+    ``end_word``.
 
     Words are compared in lower case, without punctuation.  Null texts and
-    texts without words match nothing.  Repeated documents and items are
-    reported each time.  Items are searched for in blocks of ``BLOCK_CHARS``
-    characters, one pass over the documents each, so their number is free.
+    texts without words match nothing.  Rows that share a doc_id, or have none,
+    are reported together, as are items that share an item_id.  Items are
+    searched for in blocks of ``BLOCK_CHARS`` characters, two passes over the
+    documents each (one counts pairs, one searches), so their number is free.
     """
-    spark = docs.sparkSession
-    doc_id, item_id = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    schema = f"doc_id {doc_id}, item_id {item_id}, score double, start_word long, end_word long"
-    found = spark.createDataFrame([], schema)
-
-    def search(block: list[tuple[int, str]]) -> DataFrame:
-        items = _Items(block, min_score)
-        if not items.items:
-            return spark.createDataFrame([], schema)
-        shared = spark.sparkContext.broadcast(items)
-
-        def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            items = shared.value
-            for batch in batches:
-                hits = [
-                    (doc, *hit)
-                    for doc, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    if text
-                    for hit in _find(items.words_of(text), items, min_score)
-                ]
-                if hits:
-                    yield pd.DataFrame(hits)
-
-        return docs.select("doc_id", "text").mapInPandas(align, schema)
-
-    block, size = [], 0
+    doc_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
+    schema = f"doc_id string, item_id {item_type}, score double, start_word long, end_word long"
+    found, block, size = docs.sparkSession.createDataFrame([], schema), [], 0
+
+    def with_block(found: DataFrame) -> DataFrame:
+        hits = _search_block(docs, block, item_type, min_score)
+        return found if hits is None else found.unionByName(hits)
+
     for row in benchmark.filter("text is not null").select("item_id", "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])
         if size >= BLOCK_CHARS:
-            found, block, size = found.unionByName(search(block)), [], 0
-    return found.unionByName(search(block)) if block else found
+            found, block, size = with_block(found), [], 0
+    best = F.max(F.struct("score", (-F.col("start_word")).alias("back"), "start_word", "end_word")).alias("best")
+    return (
+        with_block(found)
+        .groupBy(F.col("doc_id").cast(doc_type).alias("doc_id"), "item_id")
+        .agg(best)
+        .select("doc_id", "item_id", "best.score", "best.start_word", "best.end_word")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
