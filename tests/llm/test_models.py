@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from made_up import CLASHING, ODD_TEXTS, documents, prose, with_odd_rows
+from plain import fit_cells as plain_fit
+from plain import tempered_targets
 from tripstream.llm.decontamination import alignment, drop_contaminated, find_benchmark_passages, rarest_seeds
 from tripstream.llm.language_id import DISCOUNT, fit_languages, identify_language, kneser_ney
 from tripstream.llm.quality import score_quality
-from tripstream.llm.source_mixing import DIMENSIONS, cell_chances, fit_cells, sample_mixture, tempered_targets
+from tripstream.llm.source_mixing import DIMENSIONS, TEMPER, fit_cells, sample_mixture
 
 SYLLABLES = {"en": "tha ing ough sto wer ly", "fr": "eau ois que é ment lle", "fi": "ää kka yö sta nen lli"}
 
@@ -89,20 +91,44 @@ def test_quality_accepts_all_where_nothing_can_be_learned(spark):
     assert score_quality(docs.limit(0), none).count() == 0
 
 
-def test_fitted_cells_meet_every_target():
-    pick = random.Random(5)
-    cells = pd.DataFrame(
-        [(s, c, t, pick.randrange(1, 2000)) for s in "abcdef" for c in "xyz" for t in "pq"], columns=[*DIMENSIONS, "tokens"]
-    )
-    cells.loc[cells["source"] == "a", "tokens"] *= 20
-    targets = tempered_targets(cells)
-    chance = fit_cells(cells, targets)
-    assert ((chance > 0) & (chance <= 1)).all()
+def _cells(seed: int) -> pd.DataFrame:
+    pick = random.Random(seed)
+    rows = [(s, c, t, pick.randrange(1, 2000) * (1 + 19 * (s == "a"))) for s in "abcdef" for c in "xyz" for t in "pq"]
+    return pd.DataFrame(rows, columns=[*DIMENSIONS, "tokens"])
+
+
+def test_fitted_cells_meet_every_target(spark):
+    cells = _cells(5)
+    targets = tempered_targets(cells, TEMPER)
+    fitted = fit_cells(spark.createDataFrame(cells)).toPandas()
+    held = cells.merge(fitted, on=[*DIMENSIONS])
+    assert len(held) == len(cells) and ((held["probability"] > 0) & (held["probability"] <= 1)).all()
     for name, target in targets.items():
-        reached = (cells["tokens"] * chance).groupby(cells[name]).sum()
+        reached = (held["tokens"] * held["probability"]).groupby(held[name]).sum()
         assert np.allclose(reached / target, 1, atol=0.02)
 
 
+def test_mixture_meets_given_weights(spark):
+    rows = [(k, "a word", ["en", "fr"][k % 2], [None, "unknown", "web", "left out"][k // 2 % 4]) for k in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    weights = {
+        "source": spark.createDataFrame([(None, 1.0), ("unknown", 2.0), ("web", 5.0), ("none", 9.0)], "value string, weight double"),
+        "lang": spark.createDataFrame([("en", 0.25), ("fr", 0.75)], "value string, weight double"),
+    }
+    mixed = sample_mixture(docs, weights)
+    expected = {
+        name: {r[0]: r[1] for r in mixed.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability"))).collect()}
+        for name in ("source", "lang")
+    }
+    whole = sum(expected["lang"].values())
+    assert mixed.count() == 8000 and whole > 1000
+    shares = {name: {k: v / whole for k, v in found.items()} for name, found in expected.items()}
+    assert shares["source"] == pytest.approx({None: 1 / 8, "unknown": 2 / 8, "web": 5 / 8, "left out": 0}, abs=0.01)
+    assert shares["lang"] == pytest.approx({"en": 0.25, "fr": 0.75}, abs=0.01)
+    nothing = {"lang": weights["lang"].limit(0)}
+    assert sample_mixture(docs, nothing).filter("sampled").count() == 0
+
+
 def test_mixture_samples_by_probability(spark):
     docs = documents(spark, [*ODD_TEXTS, *(prose(k, 20) for k in range(3000))])
     mixed = sample_mixture(docs)
@@ -122,15 +148,13 @@ def test_small_sources_have_targets_of_their_own(spark):
     assert min(chances.values()) > 0.98
 
 
-def test_large_cell_tables_are_fitted_alike(spark):
-    pick = random.Random(6)
-    rows = [(s, c, t, pick.randrange(1, 900) * (1 + 9 * (s == "a"))) for s in "abcdef" for c in "xyz" for t in "pq"]
-    cells = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in DIMENSIONS) + ", tokens long")
-    held, spread = (
-        {tuple(r[c] for c in DIMENSIONS): r["probability"] for r in cell_chances(cells, held_cells=n).collect()}
-        for n in (len(rows), 0)
-    )
-    assert spread == pytest.approx(held)
+def test_cells_are_fitted_as_in_memory(spark, monkeypatch):
+    cells = _cells(6)
+    want = dict(zip(cells[[*DIMENSIONS]].itertuples(index=False, name=None), plain_fit(cells, tempered_targets(cells, TEMPER))))
+    for cells_a_task in (1000, 10):  # in one task, in several
+        monkeypatch.setattr("tripstream.llm.source_mixing.CELLS_A_TASK", cells_a_task)
+        rows = fit_cells(spark.createDataFrame(cells)).collect()
+        assert {tuple(r[c] for c in DIMENSIONS): r["probability"] for r in rows} == pytest.approx(want)
 
 
 def _plain_alignment(a: list[int], b: list[int]) -> float:

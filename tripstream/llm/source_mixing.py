@@ -5,30 +5,30 @@ sampling probabilities are then scaled to the target of each source, each
 language and each topic in turn until all three agree, and documents are
 sampled by the probability of their cell.
 
-Every source and language has a target of its own.  A cell table of up to
-``HELD_CELLS`` rows is fitted in memory, a larger one in the same way by Spark.
+A caller can name the target weights; without them, every source, language and
+topic gets a target that follows from its supply.  The cells stay in Spark, so
+there can be as many sources as there are web hosts.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstream.session import checkpoint
+from tripstream.session import checkpoint, stored
 
 DIMENSIONS = ("source", "lang", "topic")
 
-#: Most cells that are fitted in the driver's memory.
-HELD_CELLS = 100_000
+#: Cells that one task scales in a round of fitting.
+CELLS_A_TASK = 500_000
 
 #: Values larger than the mean keep this power of their excess over it.
 TEMPER = 0.7
 
-#: Fitting ends when every target is met within this share, or after so many rounds.
+#: Fitting ends when every target is met within this share, when a round comes no
+#: nearer to them, or after so many rounds.
 TOLERANCE = 0.005
-MAX_ROUNDS = 200
+MAX_ROUNDS = 50
 
 #: Text marks that put a document into a topic, the first topic that fits.
 TOPIC_MARKS = {
@@ -38,9 +38,6 @@ TOPIC_MARKS = {
 }
 OTHER_TOPIC = "general"
 
-#: Name of the cell value for null.
-UNKNOWN = "unknown"
-
 
 def topic_of(text: Column) -> Column:
     """The first topic of ``TOPIC_MARKS`` with a mark in the text."""
@@ -58,105 +55,100 @@ def token_count(text: Column) -> Column:
     return F.size(F.split(F.coalesce(text, F.lit("")), r"\s+")).cast("long")
 
 
-def tempered_targets(cells: pd.DataFrame, temper: float = TEMPER) -> dict[str, pd.Series]:
-    """Per dimension the target tokens of each value: values up to the mean
-    size keep all their tokens, larger ones fewer the larger they are.  All
-    dimensions are scaled to the same total, so no target exceeds its supply."""
-    targets = {}
-    for name in DIMENSIONS:
-        supply = cells.groupby(name)["tokens"].sum()
-        targets[name] = supply * np.minimum(1.0, (supply.mean() / supply) ** (1 - temper))
-    least = min(target.sum() for target in targets.values())
-    return {name: target * (least / target.sum()) for name, target in targets.items()}
+def _key(value: Column) -> Column:
+    """``value`` as a join key in which null differs from every text."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def fit_cells(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
-    """The sampling probability of each row of ``cells`` (the dimensions and
-    their ``tokens``) at which every dimension's expected tokens meet
-    ``targets``.
+def _targets(cells: DataFrame, weights: dict[str, DataFrame], temper: float) -> dict[str, DataFrame]:
+    """Per dimension the ``target`` tokens of each value, none above its supply.
 
-    Targets that contradict each other can't all be met; fitting then stops
-    after ``MAX_ROUNDS`` with the last probabilities.
+    Where ``weights`` has no table for a dimension, values up to the mean size keep
+    all their tokens, larger ones fewer the larger they are.  The dimensions are
+    scaled to the same total.
     """
-    weight = np.ones(len(cells))
-    for _ in range(MAX_ROUNDS):
-        off = 0.0
-        for name, target in targets.items():
-            reached = (cells["tokens"] * np.minimum(weight, 1.0)).groupby(cells[name]).sum()
-            ratio = target / reached
-            weight *= cells[name].map(ratio).to_numpy()
-            off = max(off, (ratio - 1).abs().max())
-        if off <= TOLERANCE:
-            break
-    return np.minimum(weight, 1.0)
-
-
-def _spread_targets(cells: DataFrame, temper: float) -> dict[str, DataFrame]:
-    """``tempered_targets`` as tables of each dimension's values and ``target``."""
     targets, totals = {}, {}
     for name in DIMENSIONS:
-        supply = checkpoint(cells.groupBy(name).agg(F.sum("tokens").alias("supply")))
-        mean = supply.agg(F.avg("supply")).first()[0]
-        kept = F.least(F.lit(1.0), F.pow(F.lit(mean) / F.col("supply"), F.lit(1 - temper)))
-        targets[name] = supply.select(name, (F.col("supply") * kept).alias("target"))
-        totals[name] = targets[name].agg(F.sum("target")).first()[0]
+        supply = cells.groupBy(name).agg(F.sum("tokens").alias("supply"))
+        if name in weights:
+            given = weights[name].groupBy(_key(F.col("value")).alias(name)).agg(F.sum("weight").alias("weight"))
+            supply = checkpoint(supply.join(given, name, "left").fillna(0.0, "weight"))
+            scale = supply.filter("weight > 0").agg(F.min(F.col("supply") / F.col("weight"))).first()[0] or 0.0
+            target = F.col("weight") * scale
+        else:
+            supply = checkpoint(supply)
+            mean = supply.agg(F.avg("supply")).first()[0]
+            target = F.col("supply") * F.least(F.lit(1.0), F.pow(F.lit(mean) / F.col("supply"), F.lit(1 - temper)))
+        targets[name] = supply.select(name, target.alias("target"))
+        totals[name] = targets[name].agg(F.sum("target")).first()[0] or 0.0
     least = min(totals.values())
     return {
-        name: target.withColumn("target", F.col("target") * (least / totals[name])) for name, target in targets.items()
+        name: target.withColumn("target", F.col("target") * (least / totals[name] if least else 0.0))
+        for name, target in targets.items()
     }
 
 
-def _fit_spread(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """``cells`` with the ``probability`` that ``fit_cells`` gives them."""
-    cells = cells.withColumn("weight", F.lit(1.0))
+def fit_cells(cells: DataFrame, weights: dict[str, DataFrame] | None = None, temper: float = TEMPER) -> DataFrame:
+    """The sampling ``probability`` of each row of ``cells`` (keys of the dimensions
+    and their ``tokens``) at which every dimension's expected tokens meet its targets.
+
+    With ``weights`` the shares are met and the total follows from them: the cell
+    in shortest supply is taken whole.  Targets that contradict each other can't
+    all be met; the last probabilities then hold.
+    """
+    most = float("inf") if weights else 1.0
+    cells = checkpoint(cells)
+    # Rows of one task need no shuffle to be added up or joined.
+    tasks = 1 + cells.count() // CELLS_A_TASK
+    targets = {name: target.coalesce(tasks) for name, target in _targets(cells, weights or {}, temper).items()}
+    cells, last = cells.withColumn("weight", F.lit(1.0)), float("inf")
     for _ in range(MAX_ROUNDS):
-        cells = cells.withColumn("off", F.lit(0.0))
+        cells = cells.coalesce(tasks).withColumn("off", F.lit(0.0))
         for name, target in targets.items():
-            reached = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.least("weight", F.lit(1.0))).alias("reached"))
-            ratio = reached.join(target, name).select(name, (F.col("target") / F.col("reached")).alias("ratio"))
-            cells = cells.join(ratio, name).select(
-                *DIMENSIONS,
-                "tokens",
-                (F.col("weight") * F.col("ratio")).alias("weight"),
-                F.greatest("off", F.abs(F.col("ratio") - 1)).alias("off"),
+            reached = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.least("weight", F.lit(most))).alias("reached"))
+            # Where other targets leave nothing to sample, there is nothing to scale.
+            ratio = F.when(F.col("reached") > 0, F.col("target") / F.col("reached")).otherwise(1.0)
+            ratios = reached.join(target, name).select(name, "target", ratio.alias("ratio"))
+            off = F.when(F.col("target") > 0, F.abs(F.col("ratio") - 1)).otherwise(0.0)
+            cells = cells.join(ratios, name).select(
+                *DIMENSIONS, "tokens", (F.col("weight") * F.col("ratio")).alias("weight"), F.greatest("off", off).alias("off")
             )
         cells = checkpoint(cells)
-        if cells.agg(F.max("off")).first()[0] <= TOLERANCE:
+        off, largest = cells.agg(F.max("off"), F.max("weight")).first()
+        if not off or off <= TOLERANCE or off > 0.999 * last:
             break
-    return cells.select(*DIMENSIONS, F.least("weight", F.lit(1.0)).alias("probability"))
+        last = off
+    whole = largest if weights and largest else 1.0
+    return cells.select(*DIMENSIONS, F.least(F.col("weight") / whole, F.lit(1.0)).alias("probability"))
 
 
-def cell_chances(cells: DataFrame, temper: float = TEMPER, held_cells: int = HELD_CELLS) -> DataFrame:
-    """The sampling ``probability`` of each cell (the dimensions and their ``tokens``)."""
-    if cells.count() > held_cells:
-        return _fit_spread(cells, _spread_targets(cells, temper))
-    held = cells.toPandas()
-    held["probability"] = fit_cells(held, tempered_targets(held, temper)) if len(held) else 0.0
-    schema = ", ".join(f"{name} string" for name in DIMENSIONS) + ", probability double"
-    rows = held[[*DIMENSIONS, "probability"]].values.tolist()
-    return F.broadcast(cells.sparkSession.createDataFrame(rows, schema))
-
-
-def sample_mixture(docs: DataFrame, temper: float = TEMPER, seed: int = 0) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame, weights: dict[str, DataFrame] | None = None, temper: float = TEMPER, seed: int = 0
+) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text, source, lang) as the
     struct ``doc``, with the ``source``, ``lang`` and ``topic`` they are mixed
     by, their ``tokens``, the ``probability`` of their cell and whether they
     are ``sampled``.
 
+    ``weights`` can hold a table (value, weight) for each of ``DIMENSIONS``: the
+    shares of the sampled tokens that its values shall have.  Values that such a
+    table leaves out are not sampled; those that no document has are ignored.
+
     A null source or lang is a value of its own, a null text has one token.
     The draw depends on doc_id and text only, so repeated rows share their fate
     and a rerun samples the same documents.  An empty table gives no rows.
     """
-    value = {c: F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit(UNKNOWN)) for c in ("source", "lang")}
     text = F.col("doc.text")
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc",
-        value["source"].alias("source"),
-        value["lang"].alias("lang"),
+        F.col("doc.source").cast("string").alias("source"),
+        F.col("doc.lang").cast("string").alias("lang"),
         F.coalesce(topic_of(text), F.lit(OTHER_TOPIC)).alias("topic"),
         token_count(text).alias("tokens"),
     )
-    cells = checkpoint(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
+    keys = [_key(F.col(name)).alias(name) for name in DIMENSIONS]
+    chances = fit_cells(rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), weights, temper)
+    chances = stored(chances.select(F.struct(*DIMENSIONS).alias("cell"), "probability"), "mixing")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), F.lit(1 << 40)) / float(1 << 40)
-    mixed = rows.join(cell_chances(cells, temper), list(DIMENSIONS))
+    mixed = rows.withColumn("cell", F.struct(*keys)).join(chances, "cell").drop("cell")
     return mixed.withColumn("sampled", draw < F.col("probability"))
