@@ -42,15 +42,20 @@ def _added(length: int, min_score: float) -> int:
     return math.floor((1 - min_score) * length * MATCH / -GAP + 1e-9)
 
 
+def _needed(length: int, min_score: float) -> int:
+    """How many of the pairs of an item of ``length`` words each copy must hold."""
+    # A word changed or left out costs this many points and two pairs; no edit costs more pairs a point.
+    lost = 2 * (1 - min_score) * length * MATCH / (MATCH - max(CHANGED, GAP))
+    return math.ceil(length - 1 - lost - 1e-9)
+
+
 def _item_pairs(items: list[np.ndarray], base: int, min_score: float) -> pd.DataFrame:
     """The different pairs of each item: ``pair``, ``item``, how many ``times`` it
     stands there, from which ``first`` to which ``last`` word, and how many of the
     item's pairs are ``needed`` in a copy.  Of items too short for pairs, single words."""
     parts = []
     for k, words in enumerate(items):
-        # A word changed or left out costs this many points and two pairs; no edit costs more pairs a point.
-        lost = 2 * (1 - min_score) * len(words) * MATCH / (MATCH - max(CHANGED, GAP))
-        needed, pairs = math.ceil(len(words) - 1 - lost - 1e-9), words[:-1] * base + words[1:]
+        needed, pairs = _needed(len(words), min_score), words[:-1] * base + words[1:]
         if needed < 1:
             needed, pairs = max(1, math.ceil(min_score * len(words) - 1e-9)), words
         kinds, first, times = np.unique(pairs, return_index=True, return_counts=True)
@@ -174,6 +179,15 @@ def _joined(rows: pd.DataFrame) -> Iterator[tuple]:
         yield held
 
 
+def _can_hold(own: list[int], words: list[int], min_score: float) -> bool:
+    """Whether ``words`` have as many words and pairs of the item as a copy must have."""
+    present = set(words)
+    if sum(word in present for word in own) < min_score * len(own):
+        return False
+    near = {*zip(words, words[1:]), *zip(words, words[2:])}
+    return sum(pair in near for pair in zip(own, own[1:])) >= _needed(len(own), min_score)
+
+
 def _align(passages: DataFrame, min_score: float) -> DataFrame:
     """The best copy of the item in each passage, where there is one."""
 
@@ -181,8 +195,7 @@ def _align(passages: DataFrame, min_score: float) -> DataFrame:
         for batch in batches:
             hits = []
             for (doc_id, _, item), start, words, own in _joined(batch):
-                # No alignment can score more than the item's words present here.
-                if np.isin(own, words).sum() < min_score * len(own):
+                if not _can_hold(own.tolist(), words.tolist(), min_score):
                     continue
                 score, end = alignment(own, words)
                 if score >= min_score * len(own):
