@@ -8,7 +8,6 @@ import re
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import xxhash
 
 UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -94,39 +93,3 @@ def archived(pages: list[tuple[int, str | None]]) -> dict[int, tuple[int, str, s
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         out[k] = (len(payload), digest, "response", None) if first == k else (len(payload), digest, "revisit", first)
     return out
-
-
-#: What mixing tells apart.
-MIXED_BY = ("source", "lang", "topic")
-
-
-def tempered_targets(cells: pd.DataFrame, temper: float) -> dict[str, pd.Series]:
-    """Per dimension the target tokens of each value: values up to the mean
-    size keep all their tokens, larger ones fewer the larger they are.  All
-    dimensions are scaled to the same total, so no target exceeds its supply."""
-    targets = {}
-    for name in MIXED_BY:
-        supply = cells.groupby(name)["tokens"].sum()
-        targets[name] = supply * np.minimum(1.0, (supply.mean() / supply) ** (1 - temper))
-    least = min(target.sum() for target in targets.values())
-    return {name: target * (least / target.sum()) for name, target in targets.items()}
-
-
-def fit_cells(cells: pd.DataFrame, targets: dict[str, pd.Series]) -> np.ndarray:
-    """The sampling probability of each row of ``cells`` (the dimensions and
-    their ``tokens``) at which every dimension's expected tokens meet
-    ``targets``.
-
-    The targets must not contradict each other.
-    """
-    weight = np.ones(len(cells))
-    for _ in range(200):
-        off = 0.0
-        for name, target in targets.items():
-            reached = (cells["tokens"] * np.minimum(weight, 1.0)).groupby(cells[name]).sum()
-            ratio = target / reached
-            weight *= cells[name].map(ratio).to_numpy()
-            off = max(off, (ratio - 1).abs().max())
-        if off <= 0.005:
-            break
-    return np.minimum(weight, 1.0)
