@@ -155,6 +155,20 @@ def test_records_sent_again_are_kept_once(spark, scratch, max_files):
     assert {",".join(filter(None, (r["col_1"], r["col_2"]))): r["file_name"] for r in rows} == first
 
 
+def test_first_seen_records_are_remembered_on_disk(spark, scratch):
+    row = ",".join(["yellow"] * 22)
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as file:
+        file.write(f"{row}\n{row}\n")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    jobs.dedup_stream(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out", fmt="csv")
+    assert jobs.read_first_seen(spark, f"{scratch}/out").count() == 1
+    kept = [name for _, _, names in os.walk(f"{scratch}/ck/state") for name in names]
+    assert any(name.endswith(".changelog") for name in kept)  # the heap's store writes .delta
+    assert spark.conf.get(store) == before
+
+
 def test_top_words(spark, scratch):
     landing, out, counts = f"{scratch}/in", f"{scratch}/out", Counter()
     os.makedirs(landing)

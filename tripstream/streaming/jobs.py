@@ -28,7 +28,7 @@ from tripstream.operators import action_load, actions, dropoffs, lateness, lines
 from tripstream.operators.lateness import WATERMARK_DELAY
 from tripstream.schema import FIELD_NAMES
 from tripstream.session import checkpoint as checkpoint_table
-from tripstream.session import ensure_folder, use_utc
+from tripstream.session import STATE_ON_DISK, ensure_folder, settings, use_utc
 from tripstream.sources import feed
 from tripstream.streaming.memory import Memory
 from tripstream.streaming.runner import RunReport, run
@@ -99,12 +99,13 @@ def dedup_stream(
     """Append each record (all 22 fields equal, null equal to null) to a trip
     table once, with the first file that holds it and that file's arrival.
 
-    Records may be sent again at any time, so all of them stay in the state:
-    set RocksDB as the session's state store for a long feed.
+    Records may be sent again at any time, so all of them stay in the state,
+    which therefore lies on disk.
     """
     use_utc(spark)
     records = feed.trip_record_stream(spark, input_path, max_files, fmt).withColumn("batch_time", F.current_timestamp())
-    seen = records.groupBy(*FIELD_NAMES).agg(
+    # Spark sorts records to group them; by a number first, that seldom compares their texts.
+    seen = records.groupBy(F.xxhash64(*FIELD_NAMES).alias("hash"), *FIELD_NAMES).agg(
         F.min(F.struct("arrived_at", "file_name")).alias("first"),
         F.min("batch_time").alias("first_batch"),
         F.max("batch_time").alias("last_batch"),
@@ -117,7 +118,8 @@ def dedup_stream(
         rows = new.select(*FIELD_NAMES, "first.file_name", F.col("first.arrived_at").alias("arrival"))
         sinks.write_part(rows, output, epoch_id)
 
-    return run(seen.writeStream.outputMode("update").foreachBatch(write), "trip_dedup", checkpoint, **kw)
+    with settings(spark, STATE_ON_DISK):
+        return run(seen.writeStream.outputMode("update").foreachBatch(write), "trip_dedup", checkpoint, **kw)
 
 
 def read_first_seen(spark: SparkSession, output: str) -> DataFrame:
