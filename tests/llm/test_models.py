@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from made_up import CLASHING, ODD_TEXTS, documents, prose, with_odd_rows
+from tripstream.llm import quality
 from tripstream.llm.decontamination import alignment, drop_contaminated, find_benchmark_passages, rarest_seeds
 from tripstream.llm.language_id import DISCOUNT, fit_languages, identify_language, kneser_ney
 from tripstream.llm.quality import score_quality
@@ -82,6 +83,18 @@ def test_quality_on_held_out_documents(spark):
     assert odd.count() == len(ODD_TEXTS) + 2
 
 
+def test_quality_vocabulary_is_counted_without_keeping_all_words_in_memory(spark, monkeypatch):
+    asked, vectorizer = [], quality.CountVectorizer
+    monkeypatch.setattr(quality, "CountVectorizer", lambda **params: asked.append(params["minDF"]) or vectorizer(**params))
+    monkeypatch.setattr(quality, "LEAST_SHARE", 0.5)
+    # Every text has "some", half of them "good", a quarter "rare".
+    texts = [f"some {'good' if k % 2 else ''} {'' if k % 4 else 'rare'}" for k in range(40)]
+    labels = spark.range(40).selectExpr("id AS doc_id", "id % 2 = 1 AS good")
+    model = quality.fit_quality(documents(spark, texts), labels)
+    assert asked == [20]  # a number of texts; Spark keeps all words to turn a share into one
+    assert set(model.features.stages[0].vocabulary) == {"", "some", "good"}
+
+
 def test_quality_accepts_all_where_nothing_can_be_learned(spark):
     docs = documents(spark, ["a", None])
     none = spark.createDataFrame([], "doc_id long, good boolean")

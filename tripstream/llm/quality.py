@@ -109,7 +109,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
         F.col("label").isNotNull() | (_part(F.col("doc_id"), 2) < rest)
     )
     raw = stored(_views(rows), "quality")
-    words = CountVectorizer(inputCol="words", outputCol="counts", binary=True, minDF=LEAST_SHARE, vocabSize=VOCABULARY)
+    # As a number of texts: given a share, Spark keeps the words of all texts in memory to count them.
+    least = max(1.0, LEAST_SHARE * raw.count())
+    words = CountVectorizer(inputCol="words", outputCol="counts", binary=True, minDF=least, vocabSize=VOCABULARY)
     features = PipelineModel(
         [
             words.fit(raw),
