@@ -164,3 +164,19 @@ def test_four_late_rows_of_one_window_count_four(spark, scratch):
     jobs.hourly_count_stream(spark, landing, ck, out, max_files=1)
     report = jobs.hourly_late_report(spark, landing, out, f"{scratch}/reports").first()
     assert report.asDict() == {"closed_rows": 5, "emitted": 1, "dropped": 4, "late_rows": 4}
+
+
+def test_counts_have_no_more_state_parts_than_cores(spark, scratch):
+    landing, ck, out, key = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out", "spark.sql.shuffle.partitions"
+    os.makedirs(landing)
+    arrived = dt.datetime(2031, 4, 6, tzinfo=dt.timezone.utc)
+    _land(landing, "f1", [_t(0, 5), _t(0, 50), _t(2, 0)], arrived, 1)
+    usual, cores = spark.conf.get(key), spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(cores + 3))
+    try:
+        jobs.hourly_count_stream(spark, landing, ck, out)
+        assert spark.conf.get(key) == str(cores + 3)
+    finally:
+        spark.conf.set(key, usual)
+    assert len([part for part in os.listdir(f"{ck}/state/0") if part.isdigit()]) == cores
+    assert [row[2] for row in spark_rows(jobs.read_hourly_counts(spark, out))] == [2]

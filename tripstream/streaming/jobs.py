@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripstream import sinks
 from tripstream.operators import action_load, actions, dropoffs, lateness, lines, surges, trends, windows, words, zones
@@ -60,6 +61,18 @@ def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def _run_counts(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str, **kw) -> RunReport:
+    """Run a job that keeps counts as its state.
+
+    Every micro-batch has a task and a file for each part of the state, however
+    little that holds.  Counts are few, so a new state has at most a part for each core.
+    """
+    key = "spark.sql.shuffle.partitions"
+    parts = min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)
+    with settings(spark, {key: str(parts)}):
+        return run(writer, name, checkpoint, **kw)
+
+
 # --- typed and raw tables ---------------------------------------------------
 
 
@@ -149,7 +162,7 @@ def hourly_count_stream(
         sinks.write_hourly_json(windows.as_text_bounds(batch), output)
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return run(writer, "trip_hourly_count", checkpoint, **kw)
+    return _run_counts(spark, writer, "trip_hourly_count", checkpoint, **kw)
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -212,7 +225,7 @@ def zone_box_stream(
             batch.unpersist()
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return run(writer, "zone_hourly_box_count", checkpoint, **kw)
+    return _run_counts(spark, writer, "zone_hourly_box_count", checkpoint, **kw)
 
 
 def read_zone_box_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -242,7 +255,7 @@ def polygon_10min_stream(
         sinks.write_part(batch, f"{output}/table", epoch_id)
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return run(writer, "zone_10min_polygon_count", checkpoint, **kw)
+    return _run_counts(spark, writer, "zone_10min_polygon_count", checkpoint, **kw)
 
 
 def read_polygon_10min(spark: SparkSession, output: str) -> DataFrame:
@@ -292,7 +305,7 @@ def trending_arrivals_stream(
         sinks.write_part(sinks.alert_messages(report), f"{output}/alerts", epoch_id, "text")
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write)
-    return run(writer, "trending_arrivals", checkpoint, **kw)
+    return _run_counts(spark, writer, "trending_arrivals", checkpoint, **kw)
 
 
 def read_trending_arrivals(spark: SparkSession, output: str) -> DataFrame:
@@ -319,7 +332,7 @@ def trend_rows_stream(
         sinks.write_part(trends.trend_rows(batch), f"{output}/table", epoch_id)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write)
-    return run(writer, "trend_rows", checkpoint, **kw)
+    return _run_counts(spark, writer, "trend_rows", checkpoint, **kw)
 
 
 def read_trend_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -357,7 +370,7 @@ def surge_stream(
         batch.unpersist()
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write)
-    return run(writer, "zone_surges", checkpoint, **kw)
+    return _run_counts(spark, writer, "zone_surges", checkpoint, **kw)
 
 
 def read_surges(spark: SparkSession, output: str) -> DataFrame:
@@ -432,7 +445,7 @@ def burst_stream(
         F.min("dropoff_ts").alias("burst_start"), F.max("dropoff_ts").alias("burst_end"), F.count(F.lit(1)).alias("arrivals")
     )
     columns = ["zone_id", "burst_start", "burst_end", "arrivals"]
-    return run(_restated(bursts.select(*columns), output), "zone_bursts", checkpoint, **kw)
+    return _run_counts(spark, _restated(bursts.select(*columns), output), "zone_bursts", checkpoint, **kw)
 
 
 def register_latest(spark: SparkSession, output: str, name: str) -> DataFrame:
