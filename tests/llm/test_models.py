@@ -95,6 +95,17 @@ def test_quality_vocabulary_is_counted_without_keeping_all_words_in_memory(spark
     assert set(model.features.stages[0].vocabulary) == {"", "some", "good"}
 
 
+def test_quality_looks_up_each_word_of_a_text_once(spark, monkeypatch):
+    asked, transform = [], quality.PipelineModel.transform
+    monkeypatch.setattr(quality.PipelineModel, "transform", lambda self, rows: asked.append(rows) or transform(self, rows))
+    docs = documents(spark, ["so so and so", "and", "so", ""])
+    score_quality(docs, spark.range(4).selectExpr("id AS doc_id", "id % 2 = 1 AS good"))
+    assert len(asked) == 2  # to fit and to score
+    for rows in asked:
+        words = [sorted(row["words"]) for row in rows.orderBy("doc.doc_id").collect()]
+        assert words == [["", "and", "so"], ["", "and"], ["", "so"], [""]]
+
+
 def test_quality_accepts_all_where_nothing_can_be_learned(spark):
     docs = documents(spark, ["a", None])
     none = spark.createDataFrame([], "doc_id long, good boolean")

@@ -52,6 +52,15 @@ def _views(docs: DataFrame) -> DataFrame:
     )
 
 
+def _features(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` of :func:`_views` with the features of both views.
+
+    They only tell whether a text has a word.  Spark makes an object of each word
+    to look it up, so repeats would take memory for nothing.
+    """
+    return model.transform(rows.withColumn("words", F.array_distinct("words")))
+
+
 def _part(key: Column, salt: int) -> Column:
     """A number from 0 to 1 that depends on ``key`` only."""
     return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(1 << 30)) / float(1 << 30)
@@ -77,7 +86,7 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as the struct ``doc``, the two views' scores and
         the combined ``score``."""
-        rows = self.view_scores(self.features.transform(_views(docs)))
+        rows = self.view_scores(_features(self.features, _views(docs)))
         rows = _chance(self.combined, _logits(rows), "score")
         return rows.select("doc", *(f"{name}_score" for name in VIEWS), "score")
 
@@ -119,7 +128,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
             FeatureHasher(inputCols=["source", "lang", "length"], outputCol=VIEWS[1], numFeatures=1 << 12),
         ]
     )
-    ready = features.transform(raw).select("doc.doc_id", F.col("doc.label").alias("label"), *VIEWS).cache()
+    ready = _features(features, raw).select("doc.doc_id", F.col("doc.label").alias("label"), *VIEWS).cache()
     kinds = ready.filter("label is not null").groupBy("label").count().collect()
     if len(kinds) < 2:
         return None
